@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeline.operators import analytics, cleaning, grouping
 from gradeline.schemas import GROUP_KEYS
-from gradeline.sources.tables import read_violations
+from gradeline.session import new_work_dir
+from gradeline.sources.tables import read_violations, write_and_read_back
 
 
 def _groups(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +24,10 @@ def clean_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows removed by cleaning, with the grading columns that were null."""
-    return cleaning.null_row_quarantine(read_violations(spark, root))
+    """Raw rows removed by cleaning, with the grading columns that were null,
+    written to a quarantine table."""
+    removed = cleaning.null_row_quarantine(read_violations(spark, root))
+    return write_and_read_back(spark, removed, new_work_dir(spark, "null_row_quarantine"))
 
 
 def critical_flag_profile(spark: SparkSession, root: str) -> DataFrame:

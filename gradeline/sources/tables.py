@@ -49,3 +49,13 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
+
+
+def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table as read back.
+
+    Used for side tables such as quarantines, and to cut a long lineage: the
+    returned frame depends only on the written files.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
