@@ -89,12 +89,7 @@ def csv_fields(line: str | Column) -> Column:
 def clean_field(raw: Column) -> Column:
     """Trim spaces around a field, then remove its opening double quote and,
     if present, its closing one. An empty result is null."""
-    trimmed = F.trim(raw)
-    unquoted = F.when(
-        trimmed.startswith('"'),
-        F.regexp_replace(F.regexp_replace(trimmed, r'^"', ""), r'"$', ""),
-    ).otherwise(trimmed)
-    return F.nullif(unquoted, F.lit(""))
+    return F.nullif(F.regexp_replace(F.trim(raw), r'^"(.*?)"?$', "$1"), F.lit(""))
 
 
 def csv_field(fields: Column, position: int) -> Column:

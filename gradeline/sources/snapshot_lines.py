@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeline.functions.columns import csv_field, csv_fields, decimal_text, integer_text
+from gradeline.functions.columns import clean_field, csv_field, csv_fields, decimal_text, integer_text
 from gradeline.sources.snapshots import SUCCESS_MARKER, NoCompleteRunError
 
 GRADED = "Graded"
@@ -85,20 +85,26 @@ def select_run(lines: DataFrame, which: str) -> int:
 
 
 def parse_fields(lines: DataFrame, numbers: str = "integer") -> DataFrame:
-    """Split each line at commas outside quotes into five cleaned fields.
+    """Split each line at commas outside quotes into five cleaned fields f1..f5.
 
     ``numbers`` is ``integer`` (sign and digits only) or ``decimal`` (an
-    optional fraction allowed, giving floats) for fields 3 and 4.
+    optional fraction allowed, giving floats) for fields 3 and 4. The split
+    runs once per line into an array column; each field is then cleaned from
+    that array, which keeps the generated code small.
     """
     parse_number = integer_text if numbers == "integer" else decimal_text
-    fields = csv_fields("line")
-    return lines.select(
-        "*",
-        csv_field(fields, 1).alias("f1"),
-        csv_field(fields, 2).alias("f2"),
-        parse_number(csv_field(fields, 3)).alias("f3"),
-        parse_number(csv_field(fields, 4)).alias("f4"),
-        csv_field(fields, 5).alias("f5"),
+    split = lines.withColumn("_fields", csv_fields("line"))
+    cleaned = split.select(
+        *lines.columns,
+        *[clean_field(F.try_element_at(F.col("_fields"), F.lit(i))).alias(f"_f{i}") for i in range(1, 6)],
+    )
+    return cleaned.select(
+        *lines.columns,
+        F.col("_f1").alias("f1"),
+        F.col("_f2").alias("f2"),
+        parse_number("_f3").alias("f3"),
+        parse_number("_f4").alias("f4"),
+        F.col("_f5").alias("f5"),
     )
 
 
