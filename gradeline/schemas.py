@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -148,3 +149,24 @@ TABLE_SCHEMAS = {
     "scored_rows": SCORED_ROWS_SCHEMA,
     "search_log": SEARCH_LOG_SCHEMA,
 }
+
+
+_SIMPLE_TYPES = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "float": FloatType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
+
+
+def simple_schema(columns: str) -> StructType:
+    """A flat schema from ``"name type, name type"`` with scalar types, built
+    without a running session (unlike ``StructType.fromDDL``)."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[type_name.lower()]))
+    return StructType(fields)
