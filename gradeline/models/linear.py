@@ -173,7 +173,11 @@ class LinearGradeModel:
             for cls in classes
         ]
         return (
-            staged.withColumn(prediction, F.element_at(labels, F.array_position("_raw", top).cast("int")))
+            # element_at with a null index on a literal array does not give null, so guard it.
+            staged.withColumn(
+                prediction,
+                F.when(F.col("_raw").isNotNull(), F.element_at(labels, F.array_position("_raw", top).cast("int"))),
+            )
             .withColumn(scores, F.when(F.col("_raw").isNotNull(), F.array(*[p.cast("float") for p in probs])))
             .drop("_raw")
         )

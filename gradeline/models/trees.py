@@ -54,7 +54,9 @@ def _finish(
         F.element_at("_p", labels.index(cls) + 1) if cls in labels else F.lit(0.0) for cls in classes
     ]
     return (
-        staged.withColumn(prediction, F.element_at(label_arr, F.array_position("_p", top).cast("int")))
+        staged.withColumn(
+            prediction, F.when(F.col("_p").isNotNull(), F.element_at(label_arr, F.array_position("_p", top).cast("int")))
+        )
         .withColumn(scores, F.when(F.col("_p").isNotNull(), F.array(*[x.cast("float") for x in out])))
         .drop("_p", "features", *drop)
     )

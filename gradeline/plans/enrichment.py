@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 from gradeline.models.linear import fit_naive_bayes
 from gradeline.models.persistence import load_model, save_model, saved_model_exists
 from gradeline.operators import cleaning, grouping
-from gradeline.plans.snapshots import parse_ungraded_lines
-from gradeline.plans.training import model_path, run_training, test_rows, train_rows
+from gradeline.plans.inspections import UNGRADED_WITH_MISSING_GRADES_SQL
+from gradeline.plans.snapshots import PARSE_UNGRADED_LINES_SQL, parse_ungraded_lines
+from gradeline.plans.training import (
+    TRAIN_TEST_SPLIT_SQL,
+    model_path,
+    naive_bayes_scores_sql,
+    run_training,
+    test_rows,
+    train_rows,
+)
 from gradeline.schemas import UNGRADED_DDL
 from gradeline.session import list_dir, new_work_dir, stable_work_dir
 from gradeline.sources import snapshot_lines as sl
@@ -164,3 +172,35 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     before = model.transform(test, prediction="BEFORE", scores="_before")
     after = reloaded.transform(before, prediction="AFTER", scores="_after")
     return after.select("FILE_NAME", "LINE_NO", "BEFORE", "AFTER")
+
+
+# Reference SQL (DuckDB dialect) for the naive Bayes predictions.
+
+_UNGRADED_ROWS_SQL = f"SELECT * FROM ({PARSE_UNGRADED_LINES_SQL}) u"
+_TRAIN_ROWS_SQL = f"SELECT * FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE NOT IS_TEST"
+
+_PREDICTIONS_SQL = naive_bayes_scores_sql(
+    _TRAIN_ROWS_SQL, _UNGRADED_ROWS_SQL, "FILE_NAME, LINE_NO", UNGRADED_INPUTS
+)
+
+PREDICT_GRADE_SQL = f"""
+SELECT FILE_NAME, LINE_NO, INSPECTIONTYPE, CODES, CRITICALFLAG, INSPECTIONSCORE,
+       PredictedLabel AS PREDICTEDGRADE, Scores AS SCORES
+FROM ({_PREDICTIONS_SQL}) p
+"""
+
+PREDICT_GRADE_SQL_FUNCTION_SQL = f"""
+SELECT FILE_NAME, LINE_NO, INSPECTIONTYPE, CODES, CRITICALFLAG, INSPECTIONSCORE, PREDICTEDGRADE
+FROM ({PREDICT_GRADE_SQL}) p
+"""
+
+ENRICHED_GRADE_SUMMARY_SQL = f"""
+SELECT INSPECTIONTYPE, PREDICTEDGRADE, count(*) AS ROWS FROM ({PREDICT_GRADE_SQL}) p GROUP BY ALL
+"""
+
+_MISSING_ROWS_SQL = f"SELECT row_number() OVER () AS rid, * FROM ({UNGRADED_WITH_MISSING_GRADES_SQL}) m"
+
+ENRICH_MISSING_GRADES_SQL = f"""
+SELECT INSPECTIONTYPE, CODES, CRITICALFLAG, SCORE AS INSPECTIONSCORE, GRADE, PredictedLabel AS PREDICTEDGRADE
+FROM ({naive_bayes_scores_sql(_TRAIN_ROWS_SQL, _MISSING_ROWS_SQL, "rid", ("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "SCORE"))}) p
+"""

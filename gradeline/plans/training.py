@@ -19,7 +19,7 @@ from gradeline.models.persistence import save_model
 from gradeline.models.search import DEFAULT_CANDIDATES, fit_candidate, run_search
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
 from gradeline.operators import evaluation as ev
-from gradeline.plans.snapshots import parse_graded_lines
+from gradeline.plans.snapshots import PARSE_GRADED_LINES_SQL, parse_graded_lines
 from gradeline.session import stable_work_dir
 
 SEARCH_BUDGET_SECONDS = 600.0
@@ -215,3 +215,159 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
         "BEST_TRAINER string, VALIDATION_LOG_LOSS double, TEST_MICRO_ACCURACY double, "
         "TEST_LOG_LOSS double, N_TRAIN bigint, N_TEST bigint",
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect). Naive Bayes has a closed form, so its
+# parameters, scores and metrics can be stated exactly in SQL.
+
+def _num_text_sql(c: str) -> str:
+    return f"CASE WHEN {c} = floor({c}) THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) ELSE CAST({c} AS VARCHAR) END"
+
+
+def _bucket_sql(salt: str) -> str:
+    text = (
+        f"'{salt}|' || InspectionType || '|' || Codes || '|' || {_num_text_sql('CriticalFlag')}"
+        f" || '|' || {_num_text_sql('InspectionScore')}"
+    )
+    return f"CAST(('0x' || substr(md5({text}), 1, 8))::BIGINT % 10000 AS INTEGER)"
+
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT FILE_NAME, LINE_NO, InspectionType, Codes, CriticalFlag, InspectionScore, Label,
+       {_bucket_sql('42')} AS BUCKET, {_bucket_sql('42')} < 2000 AS IS_TEST
+FROM ({PARSE_GRADED_LINES_SQL}) p
+WHERE Label IN ('A', 'B', 'C') AND InspectionType IS NOT NULL AND Codes IS NOT NULL
+  AND CriticalFlag IS NOT NULL AND InspectionScore IS NOT NULL
+"""
+
+_TRAIN_SQL = f"SELECT * FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE NOT IS_TEST"
+_TEST_SQL = f"SELECT * FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE IS_TEST"
+
+_CODES_SQL = "list_distinct(list_filter(list_transform(string_split(Codes, ','), lambda x: trim(x, ' ')), lambda x: x <> ''))"
+
+
+def _entries_sql(rows: str, extra: str = "Label") -> str:
+    """(extra columns, feature, value) entries of the rows of query ``rows``."""
+    return f"""
+SELECT {extra}, 'type=' || InspectionType AS feature, 1.0::DOUBLE AS v FROM ({rows}) r0
+UNION ALL SELECT {extra}, 'code=' || c AS feature, 1.0::DOUBLE AS v
+  FROM (SELECT {extra}, unnest({_CODES_SQL}) AS c FROM ({rows}) r1) r2
+UNION ALL SELECT {extra}, 'critical_flag' AS feature, CAST(CriticalFlag AS DOUBLE) AS v FROM ({rows}) r3
+UNION ALL SELECT {extra}, 'score' AS feature, CAST(InspectionScore AS DOUBLE) AS v FROM ({rows}) r4
+"""
+
+
+FEATURE_VOCABULARY_SQL = f"""
+SELECT feature AS FEATURE,
+       CASE WHEN starts_with(feature, 'type=') THEN 'type' WHEN starts_with(feature, 'code=') THEN 'code'
+            ELSE 'numeric' END AS KIND,
+       count(*) FILTER (WHERE v <> 0) AS ROWS
+FROM ({_entries_sql(_TRAIN_SQL)}) e GROUP BY feature
+"""
+
+LABEL_INDEX_SQL = f"""
+SELECT Label AS LABEL, CAST(row_number() OVER (ORDER BY Label) - 1 AS INTEGER) AS LABEL_INDEX, count(*) AS TRAIN_ROWS
+FROM ({_TRAIN_SQL}) t GROUP BY Label
+"""
+
+
+def naive_bayes_sql(train: str, smoothing: float) -> str:
+    """Naive Bayes parameters (LABEL, FEATURE, LOG_PRIOR, LOG_WEIGHT) fitted on query ``train``."""
+    a = repr(float(smoothing))
+    return f"""
+WITH e AS ({_entries_sql(train)}),
+     labels AS (SELECT Label, count(*) AS n FROM ({train}) t GROUP BY Label),
+     feats AS (SELECT DISTINCT feature FROM e),
+     agg AS (SELECT Label, feature, sum(v) AS s FROM e GROUP BY Label, feature),
+     grid AS (SELECT l.Label, f.feature, coalesce(a.s, 0) AS s
+              FROM labels l CROSS JOIN feats f LEFT JOIN agg a ON a.Label = l.Label AND a.feature = f.feature),
+     tot AS (SELECT Label, sum(s) AS total FROM grid GROUP BY Label)
+SELECT g.Label AS LABEL, g.feature AS FEATURE,
+       ln((l.n + {a}) / ((SELECT sum(n) FROM labels) + (SELECT count(*) FROM labels) * {a})) AS LOG_PRIOR,
+       ln((g.s + {a}) / (tot.total + (SELECT count(*) FROM feats) * {a})) AS LOG_WEIGHT
+FROM grid g JOIN labels l ON l.Label = g.Label JOIN tot ON tot.Label = g.Label
+"""
+
+
+def naive_bayes_scores_sql(train: str, rows: str, key: str, cols: tuple[str, str, str, str], smoothing: float = 1.0) -> str:
+    """Per row of ``rows`` (identified by ``key``): PredictedLabel and Scores (A, B, C) from
+    naive Bayes fitted on ``train``; rows with a null input get nulls."""
+    t, c, f, s = cols
+    renamed = f"SELECT {key}, {t} AS InspectionType, {c} AS Codes, {f} AS CriticalFlag, {s} AS InspectionScore FROM ({rows}) q"
+    return f"""
+WITH nb AS ({naive_bayes_sql(train, smoothing)}),
+     x AS ({_entries_sql(renamed, key)}),
+     sc AS (SELECT {', '.join('x.' + k.strip() for k in key.split(','))}, nb.LABEL,
+                   max(nb.LOG_PRIOR) + sum(x.v * nb.LOG_WEIGHT) AS score
+            FROM x JOIN nb ON nb.FEATURE = x.feature GROUP BY ALL),
+     mx AS (SELECT *, exp(score - max(score) OVER (PARTITION BY {key})) AS e FROM sc),
+     pr AS (SELECT *, e / sum(e) OVER (PARTITION BY {key}) AS p FROM mx),
+     out AS (SELECT {key}, first(LABEL ORDER BY score DESC, LABEL ASC) AS PredictedLabel,
+                    [CAST(coalesce(max(p) FILTER (WHERE LABEL = 'A'), 0) AS FLOAT),
+                     CAST(coalesce(max(p) FILTER (WHERE LABEL = 'B'), 0) AS FLOAT),
+                     CAST(coalesce(max(p) FILTER (WHERE LABEL = 'C'), 0) AS FLOAT)] AS Scores
+             FROM pr GROUP BY {key})
+SELECT r.*, CASE WHEN r.{t} IS NOT NULL AND r.{c} IS NOT NULL AND r.{f} IS NOT NULL AND r.{s} IS NOT NULL
+                 THEN out.PredictedLabel END AS PredictedLabel,
+            CASE WHEN r.{t} IS NOT NULL AND r.{c} IS NOT NULL AND r.{f} IS NOT NULL AND r.{s} IS NOT NULL
+                 THEN out.Scores END AS Scores
+FROM ({rows}) r LEFT JOIN out USING ({key})
+"""
+
+
+NAIVE_BAYES_MODEL_SQL = naive_bayes_sql(_TRAIN_SQL, 1.0)
+
+SCORE_TEST_SPLIT_SQL = f"""
+SELECT FILE_NAME, LINE_NO, Label, PredictedLabel, Scores FROM (
+{naive_bayes_scores_sql(_TRAIN_SQL, _TEST_SQL, "FILE_NAME, LINE_NO", ("InspectionType", "Codes", "CriticalFlag", "InspectionScore"))}
+) z
+"""
+
+_TEST_LOSS_SQL = f"""
+SELECT Label, PredictedLabel,
+       -ln(greatest(CASE Label WHEN 'A' THEN Scores[1] WHEN 'B' THEN Scores[2] WHEN 'C' THEN Scores[3] END::DOUBLE, 1e-15)) AS loss
+FROM ({SCORE_TEST_SPLIT_SQL}) s
+"""
+
+NAIVE_BAYES_TEST_METRICS_SQL = f"""
+WITH u AS ({_TEST_LOSS_SQL}),
+     r AS (SELECT Label, avg(CASE WHEN PredictedLabel = Label THEN 1.0 ELSE 0.0 END) AS recall FROM u GROUP BY Label)
+SELECT count(*) AS N_TEST, avg(CASE WHEN PredictedLabel = Label THEN 1.0 ELSE 0.0 END) AS MICRO_ACCURACY,
+       (SELECT avg(recall) FROM r) AS MACRO_ACCURACY, avg(loss) AS LOG_LOSS
+FROM u
+"""
+
+TEST_CLASS_REPORT_SQL = f"""
+WITH u AS ({_TEST_LOSS_SQL})
+SELECT Label AS LABEL, count(*) AS N_ROWS,
+       count(*) FILTER (WHERE PredictedLabel = 'A') AS PREDICTED_A,
+       count(*) FILTER (WHERE PredictedLabel = 'B') AS PREDICTED_B,
+       count(*) FILTER (WHERE PredictedLabel = 'C') AS PREDICTED_C,
+       avg(CASE WHEN PredictedLabel = Label THEN 1.0 ELSE 0.0 END) AS RECALL,
+       (SELECT CASE WHEN count(*) > 0 THEN avg(CASE WHEN v.Label = u.Label THEN 1.0 ELSE 0.0 END) END
+          FROM u v WHERE v.PredictedLabel = u.Label) AS PRECISION,
+       avg(loss) AS LOG_LOSS
+FROM u GROUP BY Label
+"""
+
+
+def _smoothing_loss_sql(a: float) -> str:
+    inner = f"SELECT * FROM ({_TRAIN_SQL}) t WHERE {_bucket_sql('7')} >= 2000"
+    validation = f"SELECT * FROM ({_TRAIN_SQL}) t WHERE {_bucket_sql('7')} < 2000"
+    scored = naive_bayes_scores_sql(
+        inner, validation, "FILE_NAME, LINE_NO", ("InspectionType", "Codes", "CriticalFlag", "InspectionScore"), a
+    )
+    return f"""
+SELECT {float(a)!r}::DOUBLE AS SMOOTHING,
+       avg(-ln(greatest(CASE Label WHEN 'A' THEN Scores[1] WHEN 'B' THEN Scores[2] WHEN 'C' THEN Scores[3] END::DOUBLE, 1e-15))) AS VALIDATION_LOG_LOSS
+FROM ({scored}) v
+"""
+
+
+NAIVE_BAYES_SMOOTHING_SEARCH_SQL = (
+    "WITH g AS ("
+    + " UNION ALL ".join(f"({_smoothing_loss_sql(a)})" for a in SMOOTHING_GRID)
+    + ") SELECT SMOOTHING, VALIDATION_LOG_LOSS, "
+    "row_number() OVER (ORDER BY VALIDATION_LOG_LOSS, SMOOTHING) = 1 AS IS_BEST FROM g"
+)
