@@ -203,35 +203,36 @@ class LinearGradeModel:
 # ------------------------------------------------------------------- fitting
 
 
-def naive_bayes_sums(train: DataFrame, labels: list[str], cols: tuple[str, ...] = INPUT_COLUMNS) -> DataFrame:
-    """Per feature, the sum of its values over the train rows of each label
-    (plus a row-count pseudo feature), in one aggregation with map-side combine."""
+def naive_bayes_sums(train: DataFrame, cols: tuple[str, ...] = INPUT_COLUMNS) -> DataFrame:
+    """Per label and feature, the sum of the feature over the label's train rows, plus a
+    row-count pseudo feature per label: one aggregation with map-side combine, whose
+    result is bounded by labels times features, not by rows."""
     entries = F.concat(
         feature_entries(cols), F.array(F.struct(F.lit(_ROWS).alias("feature"), F.lit(1.0).alias("value")))
     )
     exploded = train.select("Label", F.explode(entries).alias("e")).select("Label", "e.feature", "e.value")
-    return exploded.groupBy("feature").pivot("Label", labels).agg(F.sum("value"))
+    return exploded.groupBy("Label", "feature").agg(F.sum("value").alias("s"))
 
 
 def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0, cols: tuple[str, ...] = INPUT_COLUMNS) -> LinearGradeModel:
     """Multinomial naive Bayes with additive smoothing ``a``:
     prior(k) = ln((n_k + a) / (N + K a)), weight(k, j) = ln((s_kj + a) / (sum_j s_kj + D a))."""
-    labels = present_labels(train)
-    sums = {r["feature"]: [r[k] or 0.0 for k in labels] for r in naive_bayes_sums(train, labels, cols).collect()}
-    counts = sums.pop(_ROWS, [0.0] * len(labels))
+    sums: dict[str, dict[str, float]] = {}
+    for r in naive_bayes_sums(train, cols).collect():
+        sums.setdefault(r["feature"], {})[r["Label"]] = r["s"] or 0.0
+    counts = sums.pop(_ROWS, {})
+    labels = sorted(counts)
     vocab = sorted(f for f in sums if f not in (FLAG_FEATURE, SCORE_FEATURE))
     features = feature_names(vocab)
-    for numeric in (FLAG_FEATURE, SCORE_FEATURE):
-        sums.setdefault(numeric, [0.0] * len(labels))
     a = float(smoothing)
-    n_total = sum(counts)
+    n_total = sum(counts.values())
     k_count = len(labels)
     d_count = len(features)
     weights, priors = [], []
-    for k in range(k_count):
-        s_k = sum(sums[f][k] for f in features)
-        priors.append(math.log((counts[k] + a) / (n_total + k_count * a)))
-        weights.append([math.log((sums[f][k] + a) / (s_k + d_count * a)) for f in features])
+    for label in labels:
+        s_k = sum(sums.get(f, {}).get(label, 0.0) for f in features)
+        priors.append(math.log((counts[label] + a) / (n_total + k_count * a)))
+        weights.append([math.log((sums.get(f, {}).get(label, 0.0) + a) / (s_k + d_count * a)) for f in features])
     return LinearGradeModel("naive_bayes", labels, features, weights, priors, {"smoothing": a})
 
 
@@ -239,7 +240,7 @@ def fit_logistic_regression(
     train: DataFrame,
     l2: float = 0.005,
     max_iter: int = 1000,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     cols: tuple[str, ...] = INPUT_COLUMNS,
     vocabulary: list[str] | None = None,
 ) -> LinearGradeModel:

@@ -26,11 +26,11 @@ from gradeline.operators.evaluation import true_class_probability
 # Candidates in the order they are tried: cheap fits first, families alternating.
 DEFAULT_CANDIDATES: list[tuple[str, dict]] = [
     ("naive_bayes", {"smoothing": 1.0}),
-    ("logistic_regression", {"l2": 0.005}),
+    ("logistic_regression", {"l2": 0.005, "max_iter": 200, "tol": 1e-7}),
     ("random_forest", {"trees": 20, "depth": 6}),
     ("boosted_trees", {"iterations": 5, "depth": 3}),
     ("naive_bayes", {"smoothing": 0.5}),
-    ("logistic_regression", {"l2": 0.0005}),
+    ("logistic_regression", {"l2": 0.0005, "max_iter": 200, "tol": 1e-7}),
     ("random_forest", {"trees": 40, "depth": 8}),
     ("naive_bayes", {"smoothing": 2.0}),
 ]
