@@ -65,19 +65,37 @@ def model_metrics(cells: DataFrame) -> DataFrame:
 
 
 def class_report(cells: DataFrame) -> DataFrame:
-    """Per model and label: rows, recall, precision (null when never predicted) and log loss."""
-    predicted = cells.groupBy("MODEL_NAME", F.col("PREDICTED").alias("LABEL")).agg(F.sum("n").alias("npred"))
-    return (
-        _per_label(cells)
-        .join(predicted, ["MODEL_NAME", "LABEL"], "left")
-        .select(
-            "MODEL_NAME",
-            "LABEL",
-            F.col("n").cast("bigint").alias("N_ROWS"),
-            (F.col("correct") / F.col("n")).alias("RECALL"),
-            F.when(F.col("npred") > 0, F.col("correct") / F.col("npred")).alias("PRECISION"),
-            (F.col("loss") / F.col("n")).alias("LOG_LOSS"),
-        )
+    """Per model and label: rows, recall, precision (null when never predicted) and log loss.
+
+    Each confusion cell is counted twice, once under its true label and once
+    under its predicted label, so one aggregation over the (small) cells gives
+    both the label's rows and the rows predicted as it, without a join.
+    """
+    correct = F.when(F.col("PREDICTED") == F.col("LABEL"), F.col("n")).otherwise(F.lit(0))
+    roles = F.array(
+        F.struct(
+            F.col("LABEL").alias("label"), F.col("n").alias("n"), F.col("loss").alias("loss"),
+            correct.alias("correct"), F.lit(0).cast("bigint").alias("npred"),
+        ),
+        F.struct(
+            F.col("PREDICTED").alias("label"), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("loss"),
+            F.lit(0).cast("bigint").alias("correct"), F.col("n").alias("npred"),
+        ),
+    )
+    per_label = (
+        cells.select("MODEL_NAME", F.inline(roles))
+        .where(F.col("label").isNotNull())
+        .groupBy("MODEL_NAME", F.col("label").alias("LABEL"))
+        .agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"), F.sum("correct").alias("correct"), F.sum("npred").alias("npred"))
+        .where(F.col("n") > 0)
+    )
+    return per_label.select(
+        "MODEL_NAME",
+        "LABEL",
+        F.col("n").cast("bigint").alias("N_ROWS"),
+        (F.col("correct") / F.col("n")).alias("RECALL"),
+        F.when(F.col("npred") > 0, F.col("correct") / F.col("npred")).alias("PRECISION"),
+        (F.col("loss") / F.col("n")).alias("LOG_LOSS"),
     )
 
 
@@ -111,9 +129,13 @@ def single_model_summary(cells: DataFrame) -> DataFrame:
 
 def single_model_class_report(cells: DataFrame, classes: list[str] = GRADED_LABELS) -> DataFrame:
     """Per-label report of one model with the confusion counts folded in as columns."""
+    cells = cells.persist()
     report = class_report(cells)
     folded = cells.groupBy("MODEL_NAME", "LABEL").agg(
-        *[F.sum(F.when(F.col("PREDICTED") == c, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(f"PREDICTED_{c}") for c in classes]
+        *[
+            F.sum(F.when(F.col("PREDICTED") == c, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(f"PREDICTED_{c}")
+            for c in classes
+        ]
     )
     return report.join(folded, ["MODEL_NAME", "LABEL"]).select(
         "LABEL", "N_ROWS", *[f"PREDICTED_{c}" for c in classes], "RECALL", "PRECISION", "LOG_LOSS"

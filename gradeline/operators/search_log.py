@@ -21,8 +21,14 @@ def _number(text):
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
-    """One row per (experiment, time, text), at the smallest log id."""
-    return log.groupBy("experiment_id", "logged_at", "line").agg(F.min("log_id").alias("log_id"))
+    """One row per (experiment, time, text), at the smallest log id.
+
+    The lines are hash-partitioned by experiment first; the de-duplication,
+    the per-experiment window and the per-experiment aggregation that follow
+    all reuse that partitioning, so the whole report shuffles once.
+    """
+    by_experiment = log.repartition("experiment_id")
+    return by_experiment.groupBy("experiment_id", "logged_at", "line").agg(F.min("log_id").alias("log_id"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -71,18 +77,22 @@ def trial_leaderboard(log: DataFrame) -> DataFrame:
 
 def summarize_experiments(parsed: DataFrame) -> DataFrame:
     """Per experiment: trial count, best trial by log loss (ties to the earlier
-    trial) and the last reported micro accuracy."""
-    trials = number_trials(parsed)
-    best = trials.groupBy("experiment_id").agg(
-        F.count(F.lit(1)).alias("n_trials"),
+    trial) and the last reported micro accuracy.
+
+    Trials are numbered by a window per experiment over all its lines (trial
+    lines first in their own ordering), and the final aggregation groups by
+    the same key, so it reuses the window's partitioning: one scan, one
+    shuffle after the de-duplication.
+    """
+    order = Window.partitionBy("experiment_id").orderBy(F.col("is_trial").desc(), F.col("log_id"))
+    numbered = parsed.withColumn("trial", F.when(F.col("is_trial"), F.row_number().over(order)))
+    return numbered.groupBy("experiment_id").agg(
+        F.count_if("is_trial").alias("N_TRIALS"),
         F.min(F.when(F.col("log_loss").isNotNull(), F.struct("log_loss", "trial", "trainer"))).alias("best"),
-    )
-    experiments = parsed.groupBy("experiment_id").agg(
-        F.max(F.when(F.col("accuracy").isNotNull(), F.struct("log_id", "accuracy"))).alias("acc")
-    )
-    return experiments.join(best, "experiment_id", "left").select(
+        F.max(F.when(F.col("accuracy").isNotNull(), F.struct("log_id", "accuracy"))).alias("acc"),
+    ).select(
         F.col("experiment_id").alias("EXPERIMENT_ID"),
-        F.coalesce(F.col("n_trials"), F.lit(0)).cast("bigint").alias("N_TRIALS"),
+        F.col("N_TRIALS").cast("bigint").alias("N_TRIALS"),
         F.col("best.trial").cast("int").alias("BEST_TRIAL"),
         F.col("best.trainer").alias("TRAINER"),
         F.col("best.log_loss").alias("LOG_LOSS"),
