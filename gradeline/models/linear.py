@@ -228,6 +228,8 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0, cols: tuple[str, .
     n_total = sum(counts.values())
     k_count = len(labels)
     d_count = len(features)
+    if any(v + a <= 0 for per_label in sums.values() for v in per_label.values()):
+        raise ValueError("naive Bayes needs non-negative feature values (a score or flag sum is negative)")
     weights, priors = [], []
     for label in labels:
         s_k = sum(sums.get(f, {}).get(label, 0.0) for f in features)
