@@ -13,6 +13,9 @@ JVM.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -155,14 +158,22 @@ def fit_boosted_trees(
 ) -> BoostedGradeModel:
     labels = present_labels(train)
     vocab = vocabulary if vocabulary is not None else indicator_vocabulary(train)
-    data = vectorize(train, vocab)
-    models = []
-    for label in labels:
+    data = vectorize(train, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_one(label: str) -> GBTClassificationModel:
         one = data.withColumn("is_label", (F.col("Label") == label).cast("double"))
         gbt = GBTClassifier(
             featuresCol="features", labelCol="is_label", maxIter=iterations, maxDepth=depth, seed=seed
         )
-        models.append(gbt.fit(one))
+        return gbt.fit(one)
+
+    # The per-label fits are independent Spark jobs; submitting them from
+    # separate driver threads lets the scheduler run them side by side.
+    try:
+        with ThreadPoolExecutor(max_workers=len(labels) or 1) as pool:
+            models = list(pool.map(fit_one, labels))
+    finally:
+        data.unpersist()
     return BoostedGradeModel(models, labels, vocab, {"iterations": iterations, "depth": depth, "seed": seed})
 
 

@@ -71,17 +71,24 @@ def complete_runs(lines: DataFrame) -> DataFrame:
 def select_run(lines: DataFrame, which: str) -> int:
     """The latest or earliest complete run id; raises when no run is complete.
 
-    Only the marker rows are read (the filter reaches the Parquet scan) and a
-    single number comes back to the driver, which then prunes every data
-    read to that run.
+    Only the marker rows are read: the filter reaches the Parquet scan, and
+    the rows that come back number two per run at most. The chosen id then
+    prunes every data read to that run.
     """
-    agg = F.max("run_id") if which == "latest" else F.min("run_id")
     if which not in ("latest", "earliest"):
         raise ValueError(f"unknown run choice {which!r}; use 'latest' or 'earliest'")
-    found = complete_runs(lines).agg(agg.alias("run_id")).collect()[0]["run_id"]
-    if found is None:
+    markers = (
+        lines.where((F.col("file_name") == SUCCESS_MARKER) & F.col("table_name").isin(GRADED, UNGRADED))
+        .select("run_id", "table_name")
+        .collect()
+    )
+    folders: dict[int, set] = {}
+    for r in markers:
+        folders.setdefault(r["run_id"], set()).add(r["table_name"])
+    complete = [run for run, tables in folders.items() if run is not None and len(tables) == 2]
+    if not complete:
         raise NoCompleteRunError("no complete snapshot run: no run has _SUCCESS in both Graded and Ungraded")
-    return int(found)
+    return int(max(complete) if which == "latest" else min(complete))
 
 
 def parse_fields(lines: DataFrame, numbers: str = "integer") -> DataFrame:
