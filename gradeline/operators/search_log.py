@@ -8,9 +8,11 @@ experiment, time and text) count once, at their smallest log id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeline.operators.ranking import position_in_group
+
 _NUMBER = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
 _TRIAL = rf"^Trained (\S+) with Log Loss ({_NUMBER}|NaN|∞|Infinity) in ({_NUMBER}) seconds$"
 _ACCURACY = rf"^MicroAccuracy: ({_NUMBER})$"
@@ -21,14 +23,8 @@ def _number(text):
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
-    """One row per (experiment, time, text), at the smallest log id.
-
-    The lines are hash-partitioned by experiment first; the de-duplication,
-    the per-experiment window and the per-experiment aggregation that follow
-    all reuse that partitioning, so the whole report shuffles once.
-    """
-    by_experiment = log.repartition("experiment_id")
-    return by_experiment.groupBy("experiment_id", "logged_at", "line").agg(F.min("log_id").alias("log_id"))
+    """One row per (experiment, time, text), at the smallest log id."""
+    return log.groupBy("experiment_id", "logged_at", "line").agg(F.min("log_id").alias("log_id"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -55,11 +51,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def number_trials(parsed: DataFrame) -> DataFrame:
     """Trials with their 1-based position by log id within the experiment.
 
-    The window is per experiment; one search prints a few dozen lines within
-    its time budget, so each window partition stays small.
+    Positions are computed per log-id range and offset by the counts of the
+    earlier ranges, so one very long search does not land in one task.
     """
-    order = Window.partitionBy("experiment_id").orderBy("log_id")
-    return parsed.where("is_trial").withColumn("trial", F.row_number().over(order))
+    return position_in_group(parsed.where("is_trial"), "experiment_id", "log_id", "trial")
 
 
 def trial_leaderboard(log: DataFrame) -> DataFrame:
@@ -77,22 +72,19 @@ def trial_leaderboard(log: DataFrame) -> DataFrame:
 
 def summarize_experiments(parsed: DataFrame) -> DataFrame:
     """Per experiment: trial count, best trial by log loss (ties to the earlier
-    trial) and the last reported micro accuracy.
-
-    Trials are numbered by a window per experiment over all its lines (trial
-    lines first in their own ordering), and the final aggregation groups by
-    the same key, so it reuses the window's partitioning: one scan, one
-    shuffle after the de-duplication.
-    """
-    order = Window.partitionBy("experiment_id").orderBy(F.col("is_trial").desc(), F.col("log_id"))
-    numbered = parsed.withColumn("trial", F.when(F.col("is_trial"), F.row_number().over(order)))
-    return numbered.groupBy("experiment_id").agg(
-        F.count_if("is_trial").alias("N_TRIALS"),
+    trial) and the last reported micro accuracy. Every aggregate is a
+    mergeable minimum, maximum or count, so it is pre-aggregated map-side."""
+    trials = number_trials(parsed)
+    best = trials.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("n_trials"),
         F.min(F.when(F.col("log_loss").isNotNull(), F.struct("log_loss", "trial", "trainer"))).alias("best"),
-        F.max(F.when(F.col("accuracy").isNotNull(), F.struct("log_id", "accuracy"))).alias("acc"),
-    ).select(
+    )
+    accuracy = parsed.groupBy("experiment_id").agg(
+        F.max(F.when(F.col("accuracy").isNotNull(), F.struct("log_id", "accuracy"))).alias("acc")
+    )
+    return accuracy.join(best, "experiment_id", "left").select(
         F.col("experiment_id").alias("EXPERIMENT_ID"),
-        F.col("N_TRIALS").cast("bigint").alias("N_TRIALS"),
+        F.coalesce(F.col("n_trials"), F.lit(0)).cast("bigint").alias("N_TRIALS"),
         F.col("best.trial").cast("int").alias("BEST_TRIAL"),
         F.col("best.trainer").alias("TRAINER"),
         F.col("best.log_loss").alias("LOG_LOSS"),
