@@ -20,7 +20,10 @@ from gradeline.models.search import DEFAULT_CANDIDATES, fit_candidate, run_searc
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
 from gradeline.operators import evaluation as ev
 from gradeline.plans.snapshots import PARSE_GRADED_LINES_SQL, parse_graded_lines
+from gradeline.schemas import MODEL_INPUT_DDL
 from gradeline.session import stable_work_dir
+from gradeline.sources.csv_io import read_training_csv
+from gradeline.sources.snapshots import select_run, table_folder
 
 SEARCH_BUDGET_SECONDS = 600.0
 SMOOTHING_GRID = [0.1, 0.5, 1.0, 2.0, 5.0]
@@ -168,12 +171,44 @@ def run_training(
     max_trials: int | None = None,
     on_trial=None,
 ) -> dict:
-    """Search, refit the winner on all train rows, evaluate on test and save the model.
+    """Train on the earliest complete Graded run of the ``snapshot_lines`` table of ``root``."""
+    return train_from_rows(
+        spark, fe.training_rows(parse_graded_lines(spark, root)), path or model_path(spark, root),
+        candidates, budget_seconds, max_trials, on_trial,
+    )
+
+
+def train_from_snapshot_files(
+    spark: SparkSession,
+    snapshot_root: str,
+    path: str,
+    candidates: list[tuple[str, dict]] = DEFAULT_CANDIDATES,
+    budget_seconds: float = SEARCH_BUDGET_SECONDS,
+    max_trials: int | None = None,
+    on_trial=None,
+) -> dict:
+    """Train on the Graded files of the earliest complete run of a snapshot store."""
+    run = select_run(spark, snapshot_root, "earliest")
+    rows = read_training_csv(spark, table_folder(snapshot_root, run, "Graded"), MODEL_INPUT_DDL)
+    return train_from_rows(spark, fe.training_rows(rows), path, candidates, budget_seconds, max_trials, on_trial)
+
+
+def train_from_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    candidates: list[tuple[str, dict]] = DEFAULT_CANDIDATES,
+    budget_seconds: float = SEARCH_BUDGET_SECONDS,
+    max_trials: int | None = None,
+    on_trial=None,
+) -> dict:
+    """Split, search, refit the winner on all train rows, evaluate on test and save it.
 
-    Returns the summary (best trainer, validation and test metrics, split
-    sizes), the trial leaderboard rows and the saved model's path.
+    ``rows`` are training rows (model input fields and Label). Returns the
+    summary (best trainer, validation and test metrics, split sizes), the
+    trials and the saved model's path.
     """
-    split = split_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    split = fe.train_test_split(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(~F.col("IS_TEST"))
         test = split.where(F.col("IS_TEST"))
@@ -188,7 +223,6 @@ def run_training(
         counts = split.groupBy("IS_TEST").count().collect()
         n_test = sum(r["count"] for r in counts if r["IS_TEST"])
         n_train = sum(r["count"] for r in counts if not r["IS_TEST"])
-        path = path or model_path(spark, root)
         save_model(spark, model, path)
         best = result.trials[result.best_index - 1]
         return {

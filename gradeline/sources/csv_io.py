@@ -80,3 +80,22 @@ def read_headerless_csv(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.csv(path)
+
+
+def read_training_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a Graded snapshot folder as typed model input.
+
+    Only files whose names end in ``csv`` are read (markers, checksums and
+    notes are skipped); fields are comma-separated with optional double
+    quotes, surrounding spaces are trimmed, and a malformed number becomes
+    null. Columns bind by position to ``ddl``.
+    """
+    return (
+        spark.read.schema(ddl)
+        .option("header", "false")
+        .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*csv")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .csv(path)
+    )

@@ -12,7 +12,12 @@ from gradeline.plans.enrichment import enrich_snapshot_files
 from gradeline.plans.etl import read_snapshot_rows, run_etl
 from gradeline.schemas import MODEL_INPUT_DDL, UNGRADED_DDL
 from gradeline.sources import snapshots
-from gradeline.sources.csv_io import read_headerless_csv, read_raw_violations_csv, write_headerless_csv
+from gradeline.sources.csv_io import (
+    read_headerless_csv,
+    read_raw_violations_csv,
+    read_training_csv,
+    write_headerless_csv,
+)
 from gradeline.models.linear import LinearGradeModel
 
 # Invented raw rows covering the cleaning and grouping edge cases.
@@ -94,13 +99,7 @@ def test_training_read_skips_other_files_and_trims(spark, scratch):
     _write(os.path.join(folder, "part-0.csv"), ' t , "a,b" , 1 , 7 , A \n')
     _write(os.path.join(folder, "_SUCCESS"), "")
     _write(os.path.join(folder, "notes.txt"), "not data\n")
-    reader = (
-        spark.read.schema(MODEL_INPUT_DDL)
-        .option("pathGlobFilter", "*csv")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-    )
-    rows = reader.csv(folder).collect()
+    rows = read_training_csv(spark, folder, MODEL_INPUT_DDL).collect()
     assert [tuple(r) for r in rows] == [("t", "a,b", 1.0, 7.0, "A")]
 
 
