@@ -34,6 +34,7 @@ from gradeline.models.features import (
     present_labels,
     vectorize,
 )
+from gradeline.models.sql_function import register, sql_double, sql_string
 from gradeline.schemas import GRADED_LABELS
 
 _ROWS = "__rows__"
@@ -42,18 +43,6 @@ _ROWS = "__rows__"
 MAX_INLINE_WEIGHTS = 2_000_000
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_double(x: float) -> str:
-    if math.isnan(x):
-        return "CAST('NaN' AS DOUBLE)"
-    if math.isinf(x):
-        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
-    return f"{x!r}D"
-
-
 class LinearGradeModel:
     """A fitted linear classifier over the inspection features."""
 
@@ -119,17 +108,17 @@ class LinearGradeModel:
             entries = [(n[len(prefix):], j) for j, n in enumerate(self.features) if n.startswith(prefix)]
             if not entries:
                 return "CAST(map() AS MAP<STRING, ARRAY<DOUBLE>>)"
-            keys = ", ".join(_sql_string(name) for name, _ in entries)
+            keys = ", ".join(sql_string(name) for name, _ in entries)
             vals = ", ".join(
-                "array(" + ", ".join(_sql_double(self.weights[k][j]) for k in range(k_count)) + ")"
+                "array(" + ", ".join(sql_double(self.weights[k][j]) for k in range(k_count)) + ")"
                 for _, j in entries
             )
             return f"map_from_arrays(array({keys}), array({vals}))"
 
         zeros = "array(" + ", ".join(["0D"] * k_count) + ")"
         base = "array(" + ", ".join(
-            f"{_sql_double(self.biases[k])} + {_sql_double(self.weights[k][fi])} * CAST({f} AS DOUBLE)"
-            f" + {_sql_double(self.weights[k][si])} * CAST({s} AS DOUBLE)"
+            f"{sql_double(self.biases[k])} + {sql_double(self.weights[k][fi])} * CAST({f} AS DOUBLE)"
+            f" + {sql_double(self.weights[k][si])} * CAST({s} AS DOUBLE)"
             for k in range(k_count)
         ) + ")"
         codes = f"array_distinct(filter(transform(split({c}, ','), x -> trim(x)), x -> x <> ''))"
@@ -144,7 +133,7 @@ class LinearGradeModel:
         """SQL for the predicted label: the highest score, ties to the first label in
         code-point order; null when any input is null. The score array is bound
         once through a lambda variable so it is computed once per row."""
-        labels = "array(" + ", ".join(_sql_string(x) for x in self.labels) + ")"
+        labels = "array(" + ", ".join(sql_string(x) for x in self.labels) + ")"
         pick = f"element_at(transform(array({self.raw_scores_sql(t, c, f, s)}), r -> element_at({labels}, CAST(array_position(r, array_max(r)) AS INT))), 1)"
         return f"CASE WHEN {t} IS NULL OR {c} IS NULL OR {f} IS NULL OR {s} IS NULL THEN CAST(NULL AS STRING) ELSE {pick} END"
 
@@ -184,11 +173,7 @@ class LinearGradeModel:
 
     def register(self, spark: SparkSession, name: str = "PredictGrade") -> None:
         """Register the model as a session SQL function ``name(type, codes, flag, score)``."""
-        body = self.predicted_label_sql("t", "c", "f", "s")
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(t STRING, c STRING, f DOUBLE, s DOUBLE) "
-            f"RETURNS STRING RETURN {body}"
-        )
+        register(spark, self, name)
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """The weights as a table: LABEL, FEATURE, BIAS, WEIGHT."""

@@ -27,7 +27,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeline.models.features import INPUT_COLUMNS, indicator_vocabulary, present_labels, vectorize
+from gradeline.models.features import INPUT_COLUMNS, feature_names, indicator_vocabulary, present_labels, vectorize
+from gradeline.models.sql_function import argmax_label_sql, codes_sql, register, sql_double, tree_sql
 from gradeline.schemas import GRADED_LABELS
 
 
@@ -88,6 +89,28 @@ class ForestGradeModel:
         probs = vector_to_array(F.col("_prob"), "float64")
         return _finish(scored, probs, self.labels, cols, prediction, scores, classes, ["_prob", "_raw", "_pred"])
 
+    def raw_scores_sql(self, t: str, c: str, f: str, s: str) -> str:
+        """SQL for the summed per-tree class distributions (the forest's raw votes)."""
+        names = feature_names(self.vocabulary)
+        k = len(self.labels)
+
+        def leaf(node) -> str:
+            stats = list(node.impurityStats().stats())
+            total = sum(stats)
+            probs = [x / total if total else 0.0 for x in stats] + [0.0] * (k - len(stats))
+            return "array(" + ", ".join(sql_double(p) for p in probs[:k]) + ")"
+
+        codes = codes_sql(c)
+        trees = [tree_sql(tr._java_obj, names, leaf, t, codes, f, s) for tr in self.model.trees]
+        zeros = "array(" + ", ".join(["0D"] * k) + ")"
+        return f"aggregate(array({', '.join(trees)}), {zeros}, (acc, x) -> zip_with(acc, x, (a, b) -> a + b))"
+
+    def predicted_label_sql(self, t: str, c: str, f: str, s: str) -> str:
+        return argmax_label_sql(self.raw_scores_sql(t, c, f, s), self.labels, (t, c, f, s))
+
+    def register(self, spark, name: str = "PredictGrade") -> None:
+        register(spark, self, name)
+
     def metadata(self) -> dict:
         return {"kind": "forest", "family": self.family, "labels": self.labels, "vocabulary": self.vocabulary, "settings": self.settings}
 
@@ -128,6 +151,27 @@ class BoostedGradeModel:
         probs = F.transform(pos, lambda x: x / total)
         return _finish(scored, probs, self.labels, cols, prediction, scores, classes, drop)
 
+    def raw_scores_sql(self, t: str, c: str, f: str, s: str) -> str:
+        """SQL for the per-label boosting margins (weighted sums of tree outputs)."""
+        names = feature_names(self.vocabulary)
+        codes = codes_sql(c)
+        margins = []
+        for model in self.models:
+            terms = [
+                f"{sql_double(w)} * ({tree_sql(tr._java_obj, names, lambda n: sql_double(n.prediction()), t, codes, f, s)})"
+                for tr, w in zip(model.trees, model.treeWeights)
+            ]
+            margins.append("(" + " + ".join(terms) + ")")
+        return "array(" + ", ".join(margins) + ")"
+
+    def predicted_label_sql(self, t: str, c: str, f: str, s: str) -> str:
+        # The positive-class probability rises with the margin, so the largest
+        # margin is the largest normalised probability.
+        return argmax_label_sql(self.raw_scores_sql(t, c, f, s), self.labels, (t, c, f, s))
+
+    def register(self, spark, name: str = "PredictGrade") -> None:
+        register(spark, self, name)
+
     def metadata(self) -> dict:
         return {"kind": "boosted", "family": self.family, "labels": self.labels, "vocabulary": self.vocabulary, "settings": self.settings}
 

@@ -108,7 +108,8 @@ def test_logistic_regression_reaches_the_optimum(spark, split):
 
 def test_sql_function_agrees_with_transform(spark, split):
     train, test = split
-    for model in (fit_naive_bayes(train, 1.0), fit_logistic_regression(train)):
+    families = (fit_naive_bayes(train, 1.0), fit_logistic_regression(train), fit_random_forest(train), fit_boosted_trees(train))
+    for model in families:
         model.register(spark, "PredictGradeCheck")
         scored = model.transform(test).withColumn(
             "sql", F.call_function("PredictGradeCheck", "InspectionType", "Codes", "CriticalFlag", "InspectionScore")
