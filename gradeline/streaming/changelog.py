@@ -1,10 +1,16 @@
-"""An upsert table kept as a log of versions.
+"""An upsert table kept as a log of versions plus periodic compacted bases.
 
 Without a table format that supports MERGE, an upsert is written as the
-changed rows of each micro-batch under ``batch=<id>``; the current table is,
-per key, the version from the newest batch. Writing a batch replaces only its
-own partition (dynamic partition overwrite), so a replayed batch is
-idempotent. Readers pay for the versions they scan.
+changed rows of each micro-batch under ``log/batch=<id>``; the current table
+is, per key, the version from the newest batch. Writing a batch replaces only
+its own partition (dynamic partition overwrite), so a replayed batch is
+idempotent.
+
+Every ``compact_every`` batches the current table is written as a base
+``base/v=<id>``; a base counts once its ``_SUCCESS`` marker exists. Readers
+start from the newest complete base and read only the log partitions after
+it (partition pruning), so the cost of reading stays bounded by the table
+size plus the recent changes, not by the whole history.
 """
 
 from __future__ import annotations
@@ -13,14 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeline.session import list_dir
+from gradeline.session import list_dir, path_exists
 
 
 class ChangeLog:
-    def __init__(self, path: str, keys: list[str], schema: StructType):
+    def __init__(self, path: str, keys: list[str], schema: StructType, compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Record the rows of one micro-batch (one row per changed key)."""
@@ -30,18 +41,42 @@ class ChangeLog:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
-            .parquet(self.path)
+            .parquet(self.log_path)
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
 
-    def has_data(self, spark: SparkSession) -> bool:
-        return any(n.startswith("batch=") for n in list_dir(spark, self.path))
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        versions = [
+            int(n.split("=", 1)[1])
+            for n in list_dir(spark, f"{self.path}/base")
+            if n.startswith("v=") and path_exists(spark, f"{self.path}/base/{n}/_SUCCESS")
+        ]
+        return max(versions) if versions else None
+
+    def _versions(self, spark: SparkSession) -> DataFrame | None:
+        with_batch = StructType([*self.schema.fields]).add("batch", "long")
+        base = self._latest_base(spark)
+        parts = []
+        if base is not None:
+            rows = spark.read.schema(self.schema).parquet(f"{self.path}/base/v={base}")
+            parts.append(rows.withColumn("batch", F.lit(base).cast("long")))
+        if any(n.startswith("batch=") for n in list_dir(spark, self.log_path)):
+            log = spark.read.schema(with_batch).parquet(self.log_path)
+            parts.append(log if base is None else log.where(F.col("batch") > base))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table now: per key, the row of the newest batch."""
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        if not self.has_data(spark):
+        versions = self._versions(spark)
+        if versions is None:
             return spark.createDataFrame([], self.schema)
-        with_batch = StructType([*self.schema.fields]).add("batch", "long")
-        log = spark.read.schema(with_batch).parquet(self.path)
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the current table as the base of version ``batch_id``."""
+        self.current(spark).write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")

@@ -169,30 +169,39 @@ def start_latest_citation(violations: DataFrame, out_dir: str, available_now: bo
 # ------------------------------------------------------------ search logs
 
 
-def start_best_trial(search_log: DataFrame, out_dir: str, available_now: bool = True) -> StreamJob:
+def start_best_trial(
+    search_log: DataFrame, out_dir: str, available_now: bool = True, buckets: int = 64
+) -> StreamJob:
     """Each experiment's best trial so far, as progress lines arrive.
 
-    Lines are stored by micro-batch; for the experiments touched by a batch,
-    the summary is recomputed from all their stored lines with the batch
-    logic, so a late repeated line still counts once and the result does not
-    depend on arrival order.
+    Lines are stored partitioned by a hash bucket of the experiment and by
+    micro-batch. For the experiments a batch touches, the summary is
+    recomputed with the batch logic from all their stored lines, reading only
+    the touched buckets, so a late repeated line still counts once and the
+    result does not depend on arrival order.
     """
     lines_path = f"{out_dir}/lines"
     table = ChangeLog(f"{out_dir}/table", ["EXPERIMENT_ID"], BEST_TRIAL_SCHEMA)
     spark = search_log.sparkSession
+    bucket = F.pmod(F.xxhash64("experiment_id"), F.lit(buckets))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = batch.select("log_id", "experiment_id", "logged_at", "line").withColumn("bucket", bucket)
         (
-            batch.select("log_id", "experiment_id", "logged_at", "line")
-            .withColumn("batch", F.lit(batch_id).cast("long"))
+            staged.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy("bucket", "batch")
             .parquet(lines_path)
         )
-        stored = spark.read.parquet(lines_path).where(F.col("batch") <= batch_id).drop("batch")
+        touched_buckets = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
+        if not touched_buckets:
+            return
+        stored = spark.read.parquet(lines_path).where(
+            F.col("bucket").isin(touched_buckets) & (F.col("batch") <= batch_id)
+        )
         touched = batch.select("experiment_id").distinct()
-        mine = stored.join(touched, "experiment_id", "left_semi")
+        mine = stored.join(touched, "experiment_id", "left_semi").drop("bucket", "batch")
         table.write_batch(sg.best_trial(mine), batch_id)
 
     query = search_log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -115,3 +115,18 @@ def test_latest_citation_reverse_arrival(spark, scratch):
     job = jobs.start_latest_citation(stream_table(spark, landing, "violations", 1), os.path.join(scratch, "out"))
     job.wait()
     assert_matches_sql(job.result(spark), root, jobs.STREAM_LATEST_CITATION_UPSERT_SQL)
+
+
+def test_changelog_compaction_keeps_the_current_table(spark, scratch):
+    from gradeline.streaming.changelog import ChangeLog
+    from gradeline.schemas import simple_schema
+
+    schema = simple_schema("k string, v bigint")
+    log = ChangeLog(os.path.join(scratch, "t"), ["k"], schema, compact_every=2)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+    assert os.path.exists(os.path.join(scratch, "t", "base", "v=4", "_SUCCESS"))
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 4), ("c", 3)]
+    # Replaying the last batch changes nothing.
+    log.write_batch(spark.createDataFrame([("a", 5)], schema), 4)
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 4), ("c", 3)]
