@@ -10,6 +10,8 @@ has no output yet, all pending runs in one job.
 
 from __future__ import annotations
 
+import hashlib
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,11 @@ ENRICHED_COLUMNS = ["INSPECTIONTYPE", "CODES", "CRITICALFLAG", "INSPECTIONSCORE"
 ENRICHED_DDL = "INSPECTIONTYPE string, CODES string, CRITICALFLAG int, INSPECTIONSCORE int, PREDICTEDGRADE string"
 
 
+def _model_tag(model) -> str:
+    """A short folder name per model, so outputs of different models never mix."""
+    return "model_" + hashlib.md5(model.name.encode("utf-8")).hexdigest()[:10]
+
+
 def trained_model(spark: SparkSession, root: str):
     """The model saved by the training job for ``root``; trains and saves it if absent."""
     path = model_path(spark, root)
@@ -70,7 +77,7 @@ def enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_snapshot_lines(spark, root)
     run_id = sl.select_run(lines, "latest")
     rows = sl.parse_ungraded(lines, run_id)
-    enriched_root = stable_work_dir(spark, "enriched", root)
+    enriched_root = stable_work_dir(spark, "enriched", root, _model_tag(model))
     path = write_derived(enrich(model, rows, keep=ENRICHED_COLUMNS[:-1]), enriched_root, run_id)
     return read_headerless_csv(spark, path, ENRICHED_DDL)
 
@@ -111,7 +118,7 @@ def backfill(spark: SparkSession, model, lines: DataFrame, out_root: str) -> lis
 def enrichment_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Enrich all complete runs lacking output, each under its own run id; return all outputs."""
     model = trained_model(spark, root)
-    out_root = stable_work_dir(spark, "enriched_backfill", root)
+    out_root = stable_work_dir(spark, "enriched_backfill", root, _model_tag(model))
     backfill(spark, model, read_snapshot_lines(spark, root), out_root)
     written = read_headerless_csv(spark, out_root, ENRICHED_DDL, file_glob="*.csv")
     return written.select(F.col("RUN_ID").cast("bigint").alias("RUN_ID"), *ENRICHED_COLUMNS)

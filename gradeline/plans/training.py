@@ -9,6 +9,8 @@ reach fitting or selection.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,19 @@ def inner_split(train: DataFrame, salt: str = "7", validation_buckets: int = 200
     return inner, validation
 
 
+# Changes with the saved-model format and the search settings, so a model saved
+# under other settings is never picked up as this job's output.
+MODEL_FORMAT = "1"
+
+
+def _search_fingerprint() -> str:
+    text = repr((MODEL_FORMAT, DEFAULT_CANDIDATES, SEARCH_BUDGET_SECONDS))
+    return hashlib.md5(text.encode("utf-8")).hexdigest()[:10]
+
+
 def model_path(spark: SparkSession, root: str) -> str:
-    """The fixed location of the model trained from the data folder ``root``."""
-    return stable_work_dir(spark, "models", root, "grade_model")
+    """The fixed location of the model the training job saves for the data folder ``root``."""
+    return stable_work_dir(spark, "models", root, f"grade_model_{_search_fingerprint()}")
 
 
 # ------------------------------------------------------------- named queries

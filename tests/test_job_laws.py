@@ -17,11 +17,10 @@ from tests.conftest import data_dir
 
 @pytest.fixture(scope="module")
 def model_dir(spark):
-    """A model trained once for these tests (a capped search keeps it quick)."""
+    """The model the training job saves for the folder (trained here if absent)."""
     root = data_dir("sf0.01")
-    path = training.model_path(spark, root)
-    training.run_training(spark, root, path, max_trials=2)
-    return root, path
+    enrichment.trained_model(spark, root)
+    return root, training.model_path(spark, root)
 
 
 def test_enrichment_job_laws(spark, model_dir):
