@@ -32,10 +32,6 @@ def encode_flag_keep_null(c: str | Column, critical_value: str = "Y") -> Column:
     return F.when(col(c).isNull(), F.lit(None).cast("int")).otherwise(encode_flag(c, critical_value))
 
 
-def is_one_of(c: str | Column, values: list[str]) -> Column:
-    """Exact membership test; null for a null value."""
-    return col(c).isin(values)
-
 
 def inspection_day(c: str | Column) -> Column:
     """The date of an ``MM/dd/yyyy`` text, or null for anything that is not a

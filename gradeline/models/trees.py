@@ -12,7 +12,6 @@ JVM.
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -219,7 +218,3 @@ def fit_boosted_trees(
     finally:
         data.unpersist()
     return BoostedGradeModel(models, labels, vocab, {"iterations": iterations, "depth": depth, "seed": seed})
-
-
-def describe(model) -> str:
-    return json.dumps(model.metadata())

@@ -69,10 +69,6 @@ def stable_work_dir(spark: SparkSession, purpose: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "gradeline", purpose, *safe])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system."""
@@ -128,7 +124,6 @@ __all__ = [
     "shared_dir",
     "new_work_dir",
     "stable_work_dir",
-    "local_path",
     "path_exists",
     "list_dir",
     "write_text",

@@ -14,7 +14,6 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeline.session import list_dir, path_exists, write_text
 from gradeline.sources.csv_io import read_headerless_csv, write_headerless_csv
@@ -108,16 +107,3 @@ def write_derived(df: DataFrame, out_root: str, run_id: int) -> str:
     path = f"{out_root.rstrip('/')}/{run_id}"
     write_headerless_csv(df, path, mode="overwrite")
     return path
-
-
-def derived_runs(spark: SparkSession, out_root: str) -> list[int]:
-    """Run ids that already have a completely written derived output."""
-    return [
-        int(n)
-        for n in list_dir(spark, out_root)
-        if n.isdigit() and path_exists(spark, f"{out_root.rstrip('/')}/{n}/{SUCCESS_MARKER}")
-    ]
-
-
-def with_run_id(df: DataFrame, run_id: int) -> DataFrame:
-    return df.select(F.lit(run_id).cast("bigint").alias("RUN_ID"), *df.columns)

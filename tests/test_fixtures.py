@@ -4,7 +4,6 @@ and metrics on a small scored table."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from gradeline.operators import evaluation as ev
 from gradeline.operators.cleaning import clean_by_dropping, clean_violations
