@@ -1,18 +1,20 @@
 """Budgeted search over candidate grade classifiers.
 
-Candidates from several families are fitted one after another on the
-(cached) inner-train rows and ranked by log loss on a validation part of the
-train rows; test rows never take part. Each fit is itself a distributed
-Spark job. The search checks its wall-clock budget before starting a trial,
-starts none after the deadline and always runs at least one, so it can
-overrun by at most one trial. A trial that fails is recorded with a null
-loss; the search fails only if every trial fails.
+Candidates from several families are fitted on the (cached) inner-train
+rows and ranked by log loss on a validation part of the train rows; test
+rows never take part. Each fit is itself a distributed Spark job, and a few
+trials run at once. A trial checks the wall-clock budget when it starts:
+none starts after the deadline and the first always runs, so the search can
+overrun only by the trials already running. A trial that fails is recorded
+with a null loss; the search fails only if every trial fails.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,14 +98,27 @@ def run_search(
     max_trials: int | None = None,
     on_trial: Callable[[Trial], None] | None = None,
     vocabulary: list[str] | None = None,
+    parallelism: int = 4,
 ) -> SearchResult:
-    """Fit candidates in order until the budget or the trial cap is reached."""
-    result = SearchResult()
+    """Fit candidates until the budget or the trial cap is reached.
+
+    Up to ``parallelism`` trials run at once, each submitting its own Spark
+    jobs from a driver thread, so small fits overlap instead of queueing. A
+    trial checks the deadline when it starts and is skipped once it has
+    passed; the first trial always runs. Trials keep their candidate order
+    as their number, and the winner is the lowest loss with ties to the
+    earlier trial, whatever order the trials finish in.
+    """
     deadline = time.monotonic() + budget_seconds
-    best_loss = None
-    for number, (family, settings) in enumerate(candidates, start=1):
-        if result.trials and (time.monotonic() >= deadline or (max_trials and len(result.trials) >= max_trials)):
-            break
+    chosen = list(enumerate(candidates, start=1))
+    if max_trials:
+        chosen = chosen[:max_trials]
+    lock = threading.Lock()
+    done: list[tuple[Trial, object, tuple[str, dict]]] = []
+
+    def attempt(number: int, family: str, settings: dict) -> None:
+        if number > 1 and time.monotonic() >= deadline:
+            return
         start = time.monotonic()
         try:
             model = fit_candidate(family, settings, inner_train, vocabulary)
@@ -112,14 +127,25 @@ def run_search(
         except Exception as exc:  # a failed trial is recorded, not fatal
             model, loss, error = None, None, f"{type(exc).__name__}: {exc}"[:500]
         trial = Trial(number, trainer_name(family, settings), loss, time.monotonic() - start, error)
+        with lock:
+            done.append((trial, model, (family, settings)))
+            if on_trial:
+                on_trial(trial)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(attempt, n, fam, st) for n, (fam, st) in chosen]:
+            future.result()
+
+    result = SearchResult()
+    for trial, model, candidate in sorted(done, key=lambda d: d[0].trial):
         result.trials.append(trial)
-        if on_trial:
-            on_trial(trial)
-        if loss is not None and loss == loss and (best_loss is None or loss < best_loss):
-            best_loss = loss
-            result.best_index = number
-            result.best_model = model
-            result.best_candidate = (family, settings)
+        loss = trial.log_loss
+        if loss is not None and loss == loss:
+            best = result.trials[result.best_index - 1].log_loss if result.best_index else None
+            if best is None or loss < best:
+                result.best_index = trial.trial
+                result.best_model = model
+                result.best_candidate = candidate
     if result.best_model is None:
         raise RuntimeError("every search trial failed: " + "; ".join(t.error or "" for t in result.trials))
     return result
