@@ -27,7 +27,7 @@ from gradeline.plans.training import (
     model_path,
     naive_bayes_scores_sql,
     run_training,
-    test_rows,
+    split_rows,
     train_rows,
 )
 from gradeline.schemas import UNGRADED_DDL
@@ -175,7 +175,7 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     model = trained_model(spark, root)
     path = save_model(spark, model, new_work_dir(spark, "round_trip"))
     reloaded = load_model(spark.newSession(), path)
-    test = test_rows(spark, root)
+    test = split_rows(spark, root).where(F.col("IS_TEST"))
     before = model.transform(test, prediction="BEFORE", scores="_before")
     after = reloaded.transform(before, prediction="AFTER", scores="_after")
     return after.select("FILE_NAME", "LINE_NO", "BEFORE", "AFTER")

@@ -102,25 +102,29 @@ def logistic_regression_model(spark: SparkSession, root: str) -> DataFrame:
     return params.select("LABEL", "FEATURE", F.col("WEIGHT").alias("VALUE")).unionByName(intercepts)
 
 
-def _scored_test(model, spark: SparkSession, root: str) -> DataFrame:
-    return model.transform(test_rows(spark, root)).select(
+def _fit_and_score_test(fit, spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the train rows and score the test rows of one split (the run is
+    looked up once for both)."""
+    split = split_rows(spark, root)
+    model = fit(split.where(~F.col("IS_TEST")))
+    return model.transform(split.where(F.col("IS_TEST"))).select(
         "FILE_NAME", "LINE_NO", "Label", "PredictedLabel", "Scores"
     )
 
 
 def random_forest_model(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scored by a random forest fitted on the train rows."""
-    return _scored_test(fit_random_forest(train_rows(spark, root)), spark, root)
+    return _fit_and_score_test(fit_random_forest, spark, root)
 
 
 def boosted_trees_model(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scored by one-vs-rest boosted trees fitted on the train rows."""
-    return _scored_test(fit_boosted_trees(train_rows(spark, root)), spark, root)
+    return _fit_and_score_test(fit_boosted_trees, spark, root)
 
 
 def score_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scored by the naive Bayes model: label, prediction and class scores."""
-    return _scored_test(fit_naive_bayes(train_rows(spark, root), 1.0), spark, root)
+    return _fit_and_score_test(lambda train: fit_naive_bayes(train, 1.0), spark, root)
 
 
 def _test_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -235,6 +239,8 @@ def train_from_rows(
         counts = split.groupBy("IS_TEST").count().collect()
         n_test = sum(r["count"] for r in counts if r["IS_TEST"])
         n_train = sum(r["count"] for r in counts if not r["IS_TEST"])
+        # The trial record (trainer, validation log loss, seconds) is kept beside the model.
+        result.leaderboard(spark).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/trials")
         save_model(spark, model, path)
         best = result.trials[result.best_index - 1]
         return {

@@ -194,4 +194,6 @@ def test_training_job_laws(spark, scratch):
     assert out["TEST_MICRO_ACCURACY"] >= _majority_share(test)
     assert math.isfinite(out["TEST_LOG_LOSS"]) and math.isfinite(out["VALIDATION_LOG_LOSS"])
     assert len(out["trials"]) == 3
+    recorded = spark.read.parquet(f"{out['model_path']}/trials")
+    assert recorded.count() == 3 and recorded.where("IS_BEST").count() == 1
     assert load_model(spark, out["model_path"]) is not None
