@@ -45,6 +45,17 @@ def _goes_left_sql(feature: str, threshold: float, t: str, codes: str, f: str, s
     return f"NOT array_contains({codes}, {sql_string(feature[len('code='):])})"
 
 
+# Trees with more nodes than this in total are too large to compile into one expression.
+MAX_COMPILED_NODES = 200_000
+
+
+def check_compilable(trees) -> None:
+    """Refuse ensembles whose expression would grow beyond the node limit."""
+    nodes = sum(int(tr.numNodes) for tr in trees)
+    if nodes > MAX_COMPILED_NODES:
+        raise ValueError(f"{nodes} tree nodes are too many to compile into a SQL function")
+
+
 def tree_sql(java_tree, names: list[str], leaf, t: str, codes: str, f: str, s: str) -> str:
     """A nested CASE expression for one fitted MLlib tree; ``leaf`` renders a leaf node."""
 

@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeline.models.features import INPUT_COLUMNS, feature_names, indicator_vocabulary, present_labels, vectorize
-from gradeline.models.sql_function import argmax_label_sql, codes_sql, register, sql_double, tree_sql
+from gradeline.models.sql_function import (
+    argmax_label_sql,
+    check_compilable,
+    codes_sql,
+    register,
+    sql_double,
+    tree_sql,
+)
 from gradeline.schemas import GRADED_LABELS
 
 
@@ -100,6 +107,7 @@ class ForestGradeModel:
             return "array(" + ", ".join(sql_double(p) for p in probs[:k]) + ")"
 
         codes = codes_sql(c)
+        check_compilable(self.model.trees)
         trees = [tree_sql(tr._java_obj, names, leaf, t, codes, f, s) for tr in self.model.trees]
         zeros = "array(" + ", ".join(["0D"] * k) + ")"
         return f"aggregate(array({', '.join(trees)}), {zeros}, (acc, x) -> zip_with(acc, x, (a, b) -> a + b))"
@@ -154,6 +162,7 @@ class BoostedGradeModel:
         """SQL for the per-label boosting margins (weighted sums of tree outputs)."""
         names = feature_names(self.vocabulary)
         codes = codes_sql(c)
+        check_compilable([tr for model in self.models for tr in model.trees])
         margins = []
         for model in self.models:
             terms = [
