@@ -14,7 +14,7 @@ import hashlib
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeline.models.linear import fit_naive_bayes
@@ -124,6 +124,41 @@ def enrichment_backfill(spark: SparkSession, root: str) -> DataFrame:
     return written.select(F.col("RUN_ID").cast("bigint").alias("RUN_ID"), *ENRICHED_COLUMNS)
 
 
+def enrichment_grade_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted-grade mix of every complete run's enriched Ungraded rows, with
+    the change in each grade's share since the previous complete run.
+
+    Enriches the runs that lack output (the backfill), then aggregates per run
+    and grade; the window over runs works on that small aggregate only.
+    """
+    model = trained_model(spark, root)
+    out_root = stable_work_dir(spark, "enriched_backfill", root, _model_tag(model))
+    backfill(spark, model, read_snapshot_lines(spark, root), out_root)
+    written = read_headerless_csv(spark, out_root, ENRICHED_DDL, file_glob="*.csv")
+    per_grade = written.groupBy(F.col("RUN_ID").cast("bigint").alias("RUN_ID"), "PREDICTEDGRADE").agg(
+        F.count(F.lit(1)).alias("ROWS")
+    )
+    run_total = F.sum("ROWS").over(Window.partitionBy("RUN_ID"))
+    shares = per_grade.withColumn("SHARE", F.col("ROWS") / run_total)
+    runs = shares.select("RUN_ID").distinct()
+    previous_run = runs.withColumn("PREVIOUS_RUN", F.lag("RUN_ID").over(Window.orderBy("RUN_ID")))
+    earlier = shares.select(
+        F.col("RUN_ID").alias("PREVIOUS_RUN"), "PREDICTEDGRADE", F.col("SHARE").alias("PREVIOUS_SHARE")
+    )
+    return (
+        shares.join(previous_run, "RUN_ID")
+        .join(earlier, ["PREVIOUS_RUN", "PREDICTEDGRADE"], "left")
+        .select(
+            "RUN_ID",
+            "PREDICTEDGRADE",
+            "ROWS",
+            "SHARE",
+            F.coalesce("PREVIOUS_SHARE", F.when(F.col("PREVIOUS_RUN").isNotNull(), F.lit(0.0))).alias("PREVIOUS_SHARE"),
+        )
+        .withColumn("SHARE_CHANGE", F.col("SHARE") - F.col("PREVIOUS_SHARE"))
+    )
+
+
 # ------------------------------------------------------ naive Bayes reports
 
 

@@ -138,3 +138,20 @@ def test_approximate_reports_are_within_bounds(spark, folder):
             # Positions are whole numbers, so allow at least one position of slack.
             slack = max(0.01 * n, 1.0)
             assert below + 1 - slack <= q * n <= not_above + slack
+
+
+def test_enrichment_grade_drift(spark, model_dir):
+    root, _ = model_dir
+    rows = enrichment.enrichment_grade_drift(spark, root).collect()
+    lines = read_snapshot_lines(spark, root)
+    runs = sorted(r["run_id"] for r in sl.complete_runs(lines).collect())
+    assert sorted({r["RUN_ID"] for r in rows}) == runs
+    for run in runs:
+        mine = [r for r in rows if r["RUN_ID"] == run]
+        assert abs(sum(r["SHARE"] for r in mine) - 1.0) < 1e-9
+        assert sum(r["ROWS"] for r in mine) == sl.parse_ungraded(lines, run).count()
+        for r in mine:
+            if run == runs[0]:
+                assert r["PREVIOUS_SHARE"] is None and r["SHARE_CHANGE"] is None
+            else:
+                assert abs(r["SHARE_CHANGE"] - (r["SHARE"] - r["PREVIOUS_SHARE"])) < 1e-12
