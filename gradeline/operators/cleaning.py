@@ -40,8 +40,8 @@ def clean_violations(
     ``carry`` names raw columns to keep alongside (upper-cased), for reports
     that need, for example, the establishment id of each clean row.
     """
-    carried = [F.col(c).alias(c.upper()) for c in carry]
-    kept = rename_to_clean_names(raw.select(*CLEAN_NAMES.keys(), *carried))
+    kept = drop_unused_columns(raw, [c for c in UNUSED_RAW_COLUMNS if c not in carry])
+    kept = rename_to_clean_names(kept).withColumnsRenamed({c: c.upper() for c in carry})
     df = kept.select(*CLEAN_COLUMNS, *[c.upper() for c in carry])
     required = [c for c in CLEAN_COLUMNS if not (keep_missing_grades and c == "GRADE")]
     df = df.na.drop("any", subset=required)

@@ -164,3 +164,19 @@ def test_raw_value_audit_has_every_check(spark, raw):
     assert len(rows) == 13
     assert rows[("grade", "null")] == 1 and rows[("critical_flag", "unexpected_value")] == 1
     assert rows[("score", "negative")] == 0
+
+
+def test_catalog_without_complete_run_fails_clearly(spark):
+    from gradeline.sources import snapshot_lines as sl
+    from gradeline.schemas import SNAPSHOT_LINES_SCHEMA
+
+    # Invented lines: run 7 has only its Graded marker.
+    lines = spark.createDataFrame(
+        [(7, "Graded", "_SUCCESS", None, None), (7, "Graded", "part-0.csv", 1, "t,02B,1,9,A")],
+        SNAPSHOT_LINES_SCHEMA,
+    )
+    with pytest.raises(snapshots.NoCompleteRunError, match="no complete snapshot run"):
+        sl.select_run(lines, "latest")
+    row = sl.run_catalog(lines).collect()[0]
+    assert row["GRADED_DONE"] and not row["UNGRADED_DONE"] and not row["COMPLETE"]
+    assert not row["IS_LATEST"] and not row["IS_EARLIEST"]
