@@ -24,7 +24,10 @@ INPUT_COLUMNS = ("InspectionType", "Codes", "CriticalFlag", "InspectionScore")
 def training_rows(parsed: DataFrame, labels: list[str] = GRADED_LABELS) -> DataFrame:
     """Parsed Graded rows usable for training: no null field and a label A, B or C."""
     cols = [*INPUT_COLUMNS, "Label"]
-    return parsed.where(F.col("Label").isin(labels)).na.drop("any", subset=cols)
+    not_null = F.lit(True)
+    for c in cols:
+        not_null = not_null & F.col(c).isNotNull()
+    return parsed.where(F.col("Label").isin(labels) & not_null)
 
 
 def split_bucket(df: DataFrame, salt: str, cols: tuple[str, ...] = INPUT_COLUMNS) -> DataFrame:

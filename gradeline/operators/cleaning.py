@@ -16,6 +16,14 @@ from gradeline.functions.columns import encode_flag, encode_flag_keep_null
 from gradeline.schemas import CLEAN_COLUMNS, CLEAN_NAMES, UNUSED_RAW_COLUMNS
 
 
+def all_not_null(columns: list[str]):
+    """True when none of ``columns`` is null."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def drop_unused_columns(raw: DataFrame, unused: list[str] = UNUSED_RAW_COLUMNS) -> DataFrame:
     """Remove the raw columns the grading work never reads; absent names are ignored."""
     return raw.drop(*unused)
@@ -44,7 +52,8 @@ def clean_violations(
     kept = rename_to_clean_names(kept).withColumnsRenamed({c: c.upper() for c in carry})
     df = kept.select(*CLEAN_COLUMNS, *[c.upper() for c in carry])
     required = [c for c in CLEAN_COLUMNS if not (keep_missing_grades and c == "GRADE")]
-    df = df.na.drop("any", subset=required)
+    # An explicit IS NOT NULL per column (rather than na.drop) reaches the Parquet scan.
+    df = df.where(all_not_null(required))
     return df.withColumn("CRITICALFLAG", encode_flag("CRITICALFLAG", critical_value))
 
 
