@@ -41,13 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when the session names none, a fresh scratch folder is made and set
-    as the checkpoint folder, which is what a local test session needs.
+    Only a local session that names none gets a fresh scratch folder, set as
+    its checkpoint folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and every executor")
         configured = tempfile.mkdtemp(prefix="gradeline-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
