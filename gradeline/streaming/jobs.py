@@ -223,7 +223,10 @@ class ReleasedLines:
         if not any(n.startswith("batch=") for n in list_dir(spark, self.path)):
             return spark.createDataFrame([], INGEST_SCHEMA)
         schema = StructType([*INGEST_SCHEMA.fields]).add("batch", "long")
-        return spark.read.schema(schema).parquet(self.path).select(*INGEST_SCHEMA.fieldNames())
+        released = spark.read.schema(schema).parquet(self.path).select(*INGEST_SCHEMA.fieldNames())
+        # A line delivered again in another file is released again; copies of
+        # one line are identical, so keep one per line.
+        return released.dropDuplicates(["RUN_ID", "TABLE_NAME", "FILE_NAME", "LINE_NO"])
 
 
 def start_snapshot_ingest(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamJob:
