@@ -3,7 +3,7 @@
 Each ``start_*`` function builds and starts one streaming query from a
 streaming source and returns it together with the output it maintains.
 Aggregating jobs use stateful streaming aggregation in update mode with no
-watermark: the contracts drop no row as late, so a group's state lives as
+watermark: these jobs drop no row as late, so a group's state lives as
 long as the group (use the RocksDB state store for large state). The
 ``*_stream`` query functions run a job over a data folder until all
 available input is processed and return the resulting table.
