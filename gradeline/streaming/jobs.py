@@ -11,6 +11,7 @@ available input is processed and return the resulting table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ class StreamJob:
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.queryName(name)
+    writer = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -205,7 +206,7 @@ def start_best_trial(
         table.write_batch(sg.best_trial(mine), batch_id)
 
     query = search_log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
-    query = query.queryName("best_trial")
+    query = query.queryName(f"best_trial_{uuid.uuid4().hex[:8]}")
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
     return StreamJob(query.start(), table)
 
@@ -289,7 +290,7 @@ def start_snapshot_ingest(lines: DataFrame, out_dir: str, available_now: bool =
         write_part(parsed.withColumn("batch", F.lit(batch_id).cast("long")), released.path, ["batch"])
 
     query = lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
-    query = query.queryName("snapshot_ingest")
+    query = query.queryName(f"snapshot_ingest_{uuid.uuid4().hex[:8]}")
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
     return StreamJob(query.start(), released)
 

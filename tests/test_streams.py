@@ -130,3 +130,19 @@ def test_changelog_compaction_keeps_the_current_table(spark, scratch):
     # Replaying the last batch changes nothing.
     log.write_batch(spark.createDataFrame([("a", 5)], schema), 4)
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 4), ("c", 3)]
+
+
+def test_daily_citations_restart(spark, scratch):
+    root = data_dir("odd")
+    pieces_dir = os.path.join(scratch, "pieces")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(pieces_dir)
+    os.makedirs(landing)
+    paths = _land_pieces(root, "violations", pieces_dir, 4, sort_by="record_date")
+    out = os.path.join(scratch, "out")
+    _stage(paths, landing, 0, 2)
+    jobs.start_daily_citations(stream_table(spark, landing, "violations", 1), out).wait()
+    _stage(paths, landing, 2, 4)
+    job = jobs.start_daily_citations(stream_table(spark, landing, "violations", 1), out)
+    job.wait()
+    assert_matches_sql(job.result(spark), root, jobs.STREAM_DAILY_CITATIONS_SQL)
