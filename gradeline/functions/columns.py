@@ -37,14 +37,14 @@ def inspection_day(c: str | Column) -> Column:
     """The date of an ``MM/dd/yyyy`` text, or null for anything that is not a
     real calendar date in that form, and for the not-yet-inspected placeholder."""
     c = col(c)
-    parsed = F.try_to_timestamp(c, F.lit("MM/dd/yyyy")).cast("date")
+    parsed = F.try_to_date(c, "MM/dd/yyyy")
     return F.when(c.rlike(_DATE_TEXT) & (c != F.lit(PLACEHOLDER_DATE)), parsed)
 
 
 def is_real_date_text(c: str | Column) -> Column:
     """True when the text is a real calendar date written ``MM/dd/yyyy``."""
     c = col(c)
-    return c.rlike(_DATE_TEXT) & F.try_to_timestamp(c, F.lit("MM/dd/yyyy")).isNotNull()
+    return c.rlike(_DATE_TEXT) & F.try_to_date(c, "MM/dd/yyyy").isNotNull()
 
 
 def utc_day(ts: str | Column) -> Column:
