@@ -155,3 +155,41 @@ def test_enrichment_grade_drift(spark, model_dir):
                 assert r["PREVIOUS_SHARE"] is None and r["SHARE_CHANGE"] is None
             else:
                 assert abs(r["SHARE_CHANGE"] - (r["SHARE"] - r["PREVIOUS_SHARE"])) < 1e-12
+
+
+def test_grouping_ignores_order_and_partitioning(spark):
+    from gradeline.operators import cleaning, grouping
+
+    raw = read_violations(spark, data_dir("odd"))
+    a = grouping.inspection_code_sets(cleaning.clean_violations(raw))
+    b = grouping.inspection_code_sets(cleaning.clean_violations(raw.repartition(13).orderBy(F.rand(5))))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_no_test_row_reaches_fitting(spark, scratch):
+    import hashlib
+
+    from gradeline.models import features as fe
+    from gradeline.plans.snapshots import parse_graded_lines
+
+    # Invented rows with a type and codes seen nowhere else, kept only if their
+    # stable hash sends them to the test side.
+    injected = []
+    i = 0
+    while len(injected) < 3:
+        row = (f"Invented / Type {i}", f"Q{i}X", 0.0, 5.0, "A")
+        text = f"42|{row[0]}|{row[1]}|0|5"
+        if int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % 10000 < 2000:
+            injected.append(("invented.csv", i, *row))
+        i += 1
+    real = fe.training_rows(parse_graded_lines(spark, data_dir("sf0.01")))
+    rows = real.unionByName(spark.createDataFrame(injected, real.schema))
+    out = training.train_from_rows(
+        spark, rows, os.path.join(scratch, "m"),
+        candidates=[("naive_bayes", {"smoothing": 1.0}), ("logistic_regression", {"l2": 0.005})],
+    )
+    assert out["N_TEST"] == training.split_rows(spark, data_dir("sf0.01")).where("IS_TEST").count() + 3
+    model = load_model(spark, out["model_path"])
+    names = set(getattr(model, "features", None) or model.vocabulary)
+    for _, _, type_, code, *_ in injected:
+        assert f"type={type_}" not in names and f"code={code}" not in names
