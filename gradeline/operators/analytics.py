@@ -212,6 +212,42 @@ def establishment_latest_grade(raw: DataFrame, labels: list[str] = GRADED_LABELS
     )
 
 
+def establishment_grade_changes(raw: DataFrame, labels: list[str] = GRADED_LABELS) -> DataFrame:
+    """Per establishment, every change of letter grade between consecutive graded dates.
+
+    A date's grade is the worst one given that day, as in the latest-grade
+    report. The rows are first reduced to one per establishment and date with
+    partial aggregation, so the window that pairs each date with the previous
+    one sees at most one row per calendar day of an establishment, however many
+    citations a large establishment has.
+    """
+    day = inspection_day("inspection_date")
+    per_day = (
+        raw.where(is_graded("grade", labels))
+        .select("camis", day.alias("day"), "grade")
+        .where(F.col("day").isNotNull())
+        .groupBy("camis", "day")
+        # The worst grade as its character code: an integer maximum keeps the
+        # aggregation hash-based, where a text maximum would sort every row.
+        .agg(F.chr(F.max(F.ascii("grade"))).alias("grade"))
+    )
+    previous = Window.partitionBy("camis").orderBy("day")
+    paired = per_day.select(
+        "camis",
+        "day",
+        "grade",
+        F.lag("day").over(previous).alias("previous_day"),
+        F.lag("grade").over(previous).alias("previous_grade"),
+    )
+    return paired.where(F.col("previous_grade") != F.col("grade")).select(
+        F.col("camis").alias("CAMIS"),
+        F.col("previous_day").alias("PREVIOUS_DATE"),
+        F.col("previous_grade").alias("PREVIOUS_GRADE"),
+        F.col("day").alias("CHANGE_DATE"),
+        F.col("grade").alias("GRADE"),
+    )
+
+
 # Checks of raw values: (column, issue, condition). Conditions are null-safe.
 def _audit_checks() -> list[tuple[str, str, object]]:
     date = F.col("inspection_date")

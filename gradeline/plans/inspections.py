@@ -120,6 +120,11 @@ def establishment_latest_grade(spark: SparkSession, root: str) -> DataFrame:
     return analytics.establishment_latest_grade(read_violations(spark, root))
 
 
+def establishment_grade_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of an establishment's letter grade between consecutive graded dates."""
+    return analytics.establishment_grade_changes(read_violations(spark, root))
+
+
 def raw_value_audit(spark: SparkSession, root: str) -> DataFrame:
     """Counts of raw values failing each validity check."""
     return analytics.raw_value_audit(read_violations(spark, root))
@@ -326,6 +331,19 @@ SELECT camis AS CAMIS, max(day) AS LATEST_DATE,
 FROM k GROUP BY camis
 """
 
+ESTABLISHMENT_GRADE_CHANGES_SQL = f"""
+WITH d AS (SELECT camis, {_DAY_SQL.format(c='inspection_date')} AS day, grade
+           FROM violations WHERE grade IN ('A', 'B', 'C')),
+     g AS (SELECT camis, day, max(grade) AS grade FROM d WHERE day IS NOT NULL GROUP BY camis, day),
+     p AS (SELECT g.camis, g.day, g.grade,
+                  (SELECT max(e.day) FROM g e WHERE e.camis = g.camis AND e.day < g.day) AS previous_day
+           FROM g)
+SELECT p.camis AS CAMIS, p.previous_day AS PREVIOUS_DATE, q.grade AS PREVIOUS_GRADE,
+       p.day AS CHANGE_DATE, p.grade AS GRADE
+FROM p JOIN g q ON q.camis = p.camis AND q.day = p.previous_day
+WHERE q.grade <> p.grade
+"""
+
 RAW_VALUE_AUDIT_SQL = """
 WITH v AS (
   SELECT *,

@@ -46,6 +46,11 @@ CASES = [
         inspections.establishment_latest_grade,
         inspections.ESTABLISHMENT_LATEST_GRADE_SQL,
     ),
+    (
+        "establishment_grade_changes",
+        inspections.establishment_grade_changes,
+        inspections.ESTABLISHMENT_GRADE_CHANGES_SQL,
+    ),
     ("raw_value_audit", inspections.raw_value_audit, inspections.RAW_VALUE_AUDIT_SQL),
     ("duplicate_raw_rows", inspections.duplicate_raw_rows, inspections.DUPLICATE_RAW_ROWS_SQL),
     ("etl_job", etl.etl_job, etl.ETL_JOB_SQL),
