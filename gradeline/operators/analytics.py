@@ -200,15 +200,20 @@ def establishment_inspection_history(raw: DataFrame, labels: list[str] = GRADED_
 def establishment_latest_grade(raw: DataFrame, labels: list[str] = GRADED_LABELS) -> DataFrame:
     """Per establishment, the grade of its latest graded inspection (the worst if they disagree)."""
     day = inspection_day("inspection_date")
+    # Date and grade packed into one integer (days since 1970 times 256 plus the
+    # grade's character code): its maximum is the latest date's worst grade, and an
+    # integer maximum keeps the aggregation hash-based, where a struct would sort.
+    packed = F.unix_date(day).cast("long") * F.lit(256) + F.ascii("grade")
     latest = (
         raw.where(is_graded("grade", labels))
-        .select("camis", day.alias("day"), "grade")
-        .where(F.col("day").isNotNull())
+        .where(day.isNotNull())
         .groupBy("camis")
-        .agg(F.max(F.struct("day", "grade")).alias("latest"))
+        .agg(F.max(packed).alias("latest"))
     )
     return latest.select(
-        F.col("camis").alias("CAMIS"), F.col("latest.day").alias("LATEST_DATE"), F.col("latest.grade").alias("GRADE")
+        F.col("camis").alias("CAMIS"),
+        F.date_from_unix_date(F.floor(F.col("latest") / 256).cast("int")).alias("LATEST_DATE"),
+        F.chr(F.pmod(F.col("latest"), F.lit(256))).alias("GRADE"),
     )
 
 
