@@ -48,6 +48,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def byte_sums(data: np.ndarray, fold: bool = False) -> np.ndarray:
+    """Running sums over bytes from which :func:`span_hash` takes the hash of any span."""
+    values = _BYTE_VALUES[LOWER] if fold else _BYTE_VALUES
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _power(1, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes ``start:end`` of each pair; equal bytes have equal hashes anywhere."""
+    return mix((sums[ends] - sums[starts]) * _power(-1, len(sums))[starts])
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start .. start + length - 1`` of every pair, one after another."""
     before = np.cumsum(lengths) - lengths
@@ -79,7 +92,7 @@ class Words:
 
     def span_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes ``start:end`` of each pair."""
-        return mix((self.sums[ends] - self.sums[starts]) * _power(-1, len(self.sums))[starts])
+        return span_hash(self.sums, starts, ends)
 
 
 def texts_of(batch: pa.RecordBatch, name: str) -> pa.Array:
@@ -123,10 +136,7 @@ def split_words(texts: pa.Array, fold: bool = True) -> Words:
     before_gap[inner[inner > 0] - 1] = True
     starts = np.flatnonzero(~gap & after_gap)
     ends = np.flatnonzero(~gap & before_gap) + 1
-    values = _BYTE_VALUES[LOWER] if fold else _BYTE_VALUES
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _power(1, len(data)), out=sums[1:])
-    return Words(data, bounds, starts, ends, np.searchsorted(bounds, starts, "right") - 1, sums)
+    return Words(data, bounds, starts, ends, np.searchsorted(bounds, starts, "right") - 1, byte_sums(data, fold))
 
 
 def sequences(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
