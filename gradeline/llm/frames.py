@@ -6,11 +6,20 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gradeline.llm.words import runs, texts_of
 from gradeline.session import new_work_dir
 
+#: Up to so many rows of an id and a few numbers (some 50 MB) are sent to every executor.
+MAX_SENT_ROWS = 1_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` (a stored table of ids), to be broadcast in a join if they are few enough, else shuffled."""
+    return F.broadcast(rows) if rows.count() <= MAX_SENT_ROWS else rows
+
 
 def without(df: DataFrame, names: list[str]) -> list[str]:
     """The columns of ``df`` that do not share a name (in any case) with ``names``."""

@@ -20,7 +20,7 @@ component without listing the pairs within one.
 
 Defined results: a null or empty text has no shingles and links with nothing; a text
 shorter than a shingle has its whole word sequence as its one shingle; repeated rows of
-one id count once.
+one id count once; a document without an id only joins those with an equal set.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gradeline.llm.components import connected_components
-from gradeline.llm.frames import map_texts, stored
+from gradeline.llm.frames import map_texts, sent_if_small, stored
 from gradeline.llm.words import mix, ragged, runs, shingle_sets, split_words, texts_of
 
 #: What one entry of an inverted list costs, counted in subset keys: lists of a few
@@ -45,8 +45,6 @@ from gradeline.llm.words import mix, ragged, runs, shingle_sets, split_words, te
 LIST_ENTRY_COST = 8
 #: Keys that one task compares at a time.
 KEYS_PER_BUCKET = 2_000_000
-#: Up to so many ids are sent to all executors instead of shuffling the texts to them.
-MAX_SENT_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -222,7 +220,7 @@ def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold
         found = np.append(False, same) | np.append(same, False) | paired[order]
         return pa.table({"key": keys[found].view(np.int64), "doc_id": owners[found]})
 
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         pack, "bucket long, keys binary, owners binary, paired binary"
     )
     return packed.groupBy("bucket").applyInArrow(compare, "key long, doc_id long")
@@ -272,8 +270,7 @@ def near_duplicates(
     lists = stored(spark, lists, "shingle-lists")
 
     ids = stored(spark, lists.select(F.col("node").alias("doc_id")).distinct(), "shingle-lists")
-    ids = F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
-    texts = stored(spark, docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "shingle-texts")
+    texts = stored(spark, docs.select("doc_id", "text").join(sent_if_small(ids), "doc_id").dropDuplicates(["doc_id"]), "shingle-texts")
 
     leaders = lists.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = lists.join(leaders, "key").where("node != leader").groupBy("node", "leader").count()
