@@ -182,7 +182,8 @@ def learn_rules(
     table: dict[str, np.ndarray],
     junk: np.ndarray,
     min_precision: float = 0.97,
-    min_cover: int = 10,
+    min_cover: int = 8,
+    max_tries: int = 6,
     max_rules: int = 16,
     max_conditions: int = 4,
     seed: int = 1,
@@ -191,17 +192,20 @@ def learn_rules(
 
     A rule is kept if at least ``min_precision`` of what it covers is junk, on the
     rows it was grown on and on those it was pruned on, and it covers ``min_cover``
-    rows of them or more.
+    rows of them or more. A rule that fails is sought again on other parts of the rows,
+    ``max_tries`` times in a row at most.
     """
     rules: list[Rule] = []
     random = np.random.default_rng(seed)
     left = np.ones(len(junk), bool)
-    while len(rules) < max_rules and (left & junk).any() and (left & ~junk).any():
+    tries = 0
+    while len(rules) < max_rules and tries < max_tries and (left & junk).any() and (left & ~junk).any():
         grow = left & (random.random(len(junk)) < 0.67)
         prune = left & ~grow
         part = lambda rows: {k: v[rows] for k, v in table.items()}
+        tries += 1
         if not (grow & junk).any() or not (grow & ~junk).any():
-            break
+            continue
         rule = _grow(part(grow), junk[grow], max_conditions, 65)
         held = part(prune)
 
@@ -218,7 +222,8 @@ def learn_rules(
         found = _covers(rule, table, len(junk)) & left
         exact = lambda rows: (found & rows & junk).sum() >= min_precision * max((found & rows).sum(), 1)
         if not rule or found.sum() < min_cover or not exact(grow) or not exact(prune):
-            break
+            continue
+        tries = 0
         rules.append(rule)
         left &= ~found
     return rules
