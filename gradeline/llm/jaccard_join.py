@@ -14,9 +14,9 @@ The boundary between the two is the one with the least estimated cost over the s
 that occur.
 
 Copies with equal sets count as one node, so a group of them costs no pairs. Each node
-is first checked against the document it shares most keys with; only nodes of a list
-that are not yet connected are then checked against each other. That finds every
-component without listing the pairs within one.
+is first checked against the document it shares most keys with. Nodes of a list that are not yet connected
+are then compared by sketches that bound their difference from below, and the few pairs
+left are checked. That finds every component without listing the pairs within one.
 
 Defined results: a null or empty text has no shingles and links with nothing; a text
 shorter than a shingle has its whole word sequence as its one shingle; repeated rows of
@@ -34,7 +34,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from gradeline.llm.components import connected_components
 from gradeline.llm.frames import map_texts, sent_if_small, stored
@@ -45,6 +45,9 @@ from gradeline.llm.words import mix, ragged, runs, shingle_sets, split_words, te
 LIST_ENTRY_COST = 8
 #: Keys that one task compares at a time.
 KEYS_PER_BUCKET = 2_000_000
+#: List entries with sketches that one task compares at a time, and the longest list compared whole.
+ROWS_PER_GROUP = 20_000
+LIST_PART = 4096
 
 
 @dataclass(frozen=True)
@@ -252,6 +255,74 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: Th
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def sketches(texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
+    """A ``sketch`` of each ``node``'s set: one byte for the shingles of each of equal hash ranges.
+
+    Two sketches differ in no more bytes than the sets differ in shingles. The number of
+    ranges is a power of two, some three times the differences that a link allows, and
+    neighbouring bytes can be added to get the sketch for half as many.
+    """
+
+    def compute(run: pa.Array) -> dict:
+        text, hashes = shingle_sets(split_words(run), shingle)
+        found = [b""] * len(run)
+        begins = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else []
+        values = mix(~hashes).astype(np.uint8)
+        for first, last in zip(begins, [*begins[1:], len(text)]):
+            bits = max(4, (3 * threshold.differences(int(last - first))).bit_length())
+            ranges = (hashes[first:last] >> np.uint64(64 - bits)).astype(np.int64)
+            found[text[first]] = np.bincount(ranges, values[first:last], 1 << bits).astype(np.int64).astype(np.uint8).tobytes()
+        return {"sketch": pa.array(found, pa.binary())}
+
+    sketch = map_texts(texts, "text", StructType([StructField("sketch", BinaryType())]), compute, ["doc_id"])
+    return sketch.withColumnRenamed("doc_id", "node")
+
+
+def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int, longest: int) -> DataFrame:
+    """Pairs ``(a, b)`` of a list, of different components, whose sketches leave room for a link.
+
+    Sketches are compared inside the tasks, so the many pairs of a list that cannot link
+    are never rows. Lists of more than ``LIST_PART`` nodes are compared in parts, each part
+    with each other one in a task of its own.
+    """
+    n_parts = 1 + longest // LIST_PART
+    part = F.pmod(F.xxhash64("node"), F.lit(n_parts))
+    other = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+    dealt = lists.withColumn("part", part).withColumn("other", other)
+    bucket = F.pmod(F.xxhash64("key"), F.lit(1 + n_rows // ROWS_PER_GROUP))
+    cell = [bucket.alias("bucket"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        key, node, size, component, part = (rows[c].to_numpy() for c in ("key", "node", "n_shingles", "component", "part"))
+        sketch = rows["sketch"].to_pylist()
+        across = rows["low"][0].as_py() != rows["high"][0].as_py()
+        cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])).tolist() + [len(key)]
+        found: dict[tuple[int, int], None] = {}
+        for first, last in zip(cuts, cuts[1:]):
+            if component[first:last].min() == component[first:last].max():
+                continue
+            width = min(map(len, sketch[first:last]))
+            table = np.stack([np.frombuffer(x, np.uint8).reshape(width, -1).sum(1, dtype=np.uint8) for x in sketch[first:last]])
+            n = size[first:last]
+            for i in range(last - first - 1):
+                differ = np.count_nonzero(table[i + 1 :] != table[i], axis=1)
+                both = n[i + 1 :] + n[i]
+                common = -(-threshold.percent * both // (threshold.percent + threshold.scale))
+                close = (differ <= both - 2 * common) & (common <= np.minimum(n[i + 1 :], n[i]))
+                close &= component[first + i + 1 : last] != component[first + i]
+                if across:
+                    close &= part[first + i + 1 : last] != part[first + i]
+                for j in (np.flatnonzero(close) + first + i + 1).tolist():
+                    found[min(node[first + i], node[j]), max(node[first + i], node[j])] = None
+        pairs = np.array(list(found), np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    columns = ["key", "node", "n_shingles", "component", "part", "sketch"]
+    grouped = dealt.select(*columns, *cell).groupBy("bucket", "low", "high")
+    return grouped.applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, shingle: int = 5, threshold: Threshold = Threshold(80)
 ) -> DataFrame:
@@ -280,13 +351,11 @@ def near_duplicates(
 
     known = connected_components(spark, links)
     placed = lists.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(spark, placed.join(mixed.select("key"), "key"), "shingle-lists")
-    a, b = placed.alias("a"), placed.alias("b")
-    fits = F.greatest("a.n_shingles", "b.n_shingles") * threshold.percent <= F.least("a.n_shingles", "b.n_shingles") * threshold.scale
-    across = a.join(b, F.col("a.key") == F.col("b.key")).where(F.col("a.component") != F.col("b.component"))
-    across = across.where(F.col("a.node") < F.col("b.node")).where(fits)
-    left = across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    mixed = stored(spark, mixed.where("low < high").select("key", "n"), "shingle-lists")
+    open_lists = placed.join(mixed.select("key"), "key").join(sketches(texts, shingle, threshold), "node")
+    left = close_pairs(open_lists, threshold, *mixed.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
+    left = stored(spark, left.join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
     links = links.union(linked_pairs(left, texts, shingle, threshold))
 
     components = connected_components(spark, links)
