@@ -36,6 +36,8 @@ from gradeline.llm.words import Words, mix, shingle_sets, split_words
 #: Documents of each class that the fit takes, and the longest text among them, in characters.
 MAX_FIT_DOCS = 2_000
 MAX_FIT_CHARS = 8_000
+#: Words that a step of the fit works on at a time, about; this bounds the driver's memory.
+FIT_WORDS = 200_000
 #: Bytes of a word's beginning and end that count as features, beside the whole word.
 PREFIXES, SUFFIXES = (4, 5, 6, 7), (4,)
 SLOTS = 1 << 18
@@ -187,14 +189,23 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, step: float
     at_first = np.bincount(label[first], minlength=2)
     weights = np.zeros(SLOTS)
     squares, other = np.full(SLOTS, 1e-2), [1e-2, np.full((2, 2), 1e-2), np.full(2, 1e-2)]
+    begins = np.flatnonzero(first)
+    cuts = [*begins[np.unique(begins // FIT_WORDS, return_index=True)[1]].tolist(), len(first)]
     for _ in range(rounds):
-        gain = weights[features].sum(0) + field.bias
-        chance, pairs = marginals(gain, first, field.transitions, field.begin)
-        error = label - chance
-        slope = np.bincount(features.ravel(), np.tile(error, N_FEATURES), SLOTS) - decay * len(label) * weights
+        slope = -decay * len(label) * weights
+        slopes = [0.0, seen.copy(), at_first.astype(float)]
+        for part in map(slice, cuts, cuts[1:]):
+            gain = weights[features[:, part]].sum(0) + field.bias
+            chance, pairs = marginals(gain, first[part], field.transitions, field.begin)
+            error = label[part] - chance
+            for slots in features:
+                slope += np.bincount(slots[part], error, SLOTS)
+            toxic_first = chance[first[part]].sum()
+            slopes[0] += error.sum()
+            slopes[1] -= pairs[:, :, inner[part]].sum(2)
+            slopes[2] -= np.array([first[part].sum() - toxic_first, toxic_first])
         squares += slope**2
         weights += step * slope / np.sqrt(squares)
-        slopes = [error.sum(), seen - pairs[:, :, inner].sum(2), at_first - np.array([(1 - chance[first]).sum(), chance[first].sum()])]
         for k, s in enumerate(slopes):
             other[k] = other[k] + s**2
         moves = [step * s / np.sqrt(o) for s, o in zip(slopes, other)]
