@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 # The placeholder date of an establishment that has not been inspected yet.
 PLACEHOLDER_DATE = "01/01/1900"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_CODE_TEXT = r"^[0-9]{2}[A-Z]$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_CODE_TEXT = r"^[0-9]{2}[A-Z]\z"
 
 # One CSV field after a separator: plain characters, or a double-quoted
 # stretch that may hold commas; a quote left open runs to the end of the line.
-_CSV_FIELD = r',((?:[^,"]|"[^"]*(?:"|$))*)'
+# Possessive repeats keep the matcher from going one level deeper per character.
+_CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 
 def col(c: str | Column) -> Column:

@@ -39,9 +39,6 @@ from gradeline.schemas import GRADED_LABELS
 
 _ROWS = "__rows__"
 
-# Above this many weights the model is too large to inline as literals.
-MAX_INLINE_WEIGHTS = 2_000_000
-
 
 class LinearGradeModel:
     """A fitted linear classifier over the inspection features."""
@@ -61,10 +58,6 @@ class LinearGradeModel:
         self.weights = [list(map(float, row)) for row in weights]
         self.biases = [float(b) for b in biases]
         self.settings = dict(settings or {})
-        if len(self.labels) * len(self.features) > MAX_INLINE_WEIGHTS:
-            raise ValueError(
-                f"{len(self.labels) * len(self.features)} weights are too many to compile into a scoring expression"
-            )
 
     # ------------------------------------------------------------ description
 

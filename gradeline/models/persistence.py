@@ -11,6 +11,7 @@ shape fails with a clear message instead of scoring wrongly.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -32,20 +33,31 @@ def _fields(schema: StructType) -> list[tuple[str, str]]:
 
 
 def save_model(spark: SparkSession, model, path: str, input_schema: StructType = MODEL_INPUT_SCHEMA) -> str:
-    """Store ``model`` and the schema of its input rows under ``path``."""
+    """Store ``model`` and the schema of its input rows under ``path``.
+
+    The completion marker holds the saved model's id and is emptied first, so a model
+    whose replacement was interrupted does not load.
+    """
     path = path.rstrip("/")
+    write_text(spark, f"{path}/{COMPLETE_MARKER}", "")
     if isinstance(model, LinearGradeModel):
         write_text(spark, f"{path}/model.json", model.to_json())
     else:
         model.save_parts(path)
         write_text(spark, f"{path}/model.json", json.dumps(model.metadata()))
     write_text(spark, f"{path}/input_schema.json", input_schema.json())
-    write_text(spark, f"{path}/{COMPLETE_MARKER}", "")
+    write_text(spark, f"{path}/{COMPLETE_MARKER}", uuid.uuid4().hex)
     return path
 
 
 def saved_model_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}")
+    return bool(saved_model_id(spark, path))
+
+
+def saved_model_id(spark: SparkSession, path: str) -> str:
+    """The id that the model got when it was saved, or an empty text if none is complete."""
+    marker = f"{path.rstrip('/')}/{COMPLETE_MARKER}"
+    return read_text(spark, marker) if path_exists(spark, marker) else ""
 
 
 def load_model(spark: SparkSession, path: str, input_schema: StructType = MODEL_INPUT_SCHEMA):

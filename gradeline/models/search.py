@@ -125,7 +125,7 @@ def run_search(
             loss = validation_log_loss(model, validation)
             error = None
         except Exception as exc:  # a failed trial is recorded, not fatal
-            model, loss, error = None, None, f"{type(exc).__name__}: {exc}"[:500]
+            model, loss, error = None, None, f"{type(exc).__name__}: {exc}"
         trial = Trial(number, trainer_name(family, settings), loss, time.monotonic() - start, error)
         with lock:
             done.append((trial, model, (family, settings)))

@@ -193,12 +193,21 @@ class BoostedGradeModel:
         return cls(models, meta["labels"], meta["vocabulary"], meta["settings"])
 
 
+def settled(train: DataFrame, partitions: int = 16) -> DataFrame:
+    """The same rows in the same places, however they were dealt before.
+
+    Tree fits draw rows by partition and position, so one seed only repeats a fit then.
+    """
+    place = F.xxhash64(*train.columns)
+    return train.repartition(partitions, place).sortWithinPartitions(place, *train.columns)
+
+
 def fit_random_forest(
     train: DataFrame, trees: int = 20, depth: int = 6, seed: int = 42, vocabulary: list[str] | None = None
 ) -> ForestGradeModel:
     labels = present_labels(train)
     vocab = vocabulary if vocabulary is not None else indicator_vocabulary(train)
-    data = vectorize(train, vocab).withColumn("label_idx", _label_index(labels))
+    data = vectorize(settled(train), vocab).withColumn("label_idx", _label_index(labels))
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label_idx", numTrees=trees, maxDepth=depth, seed=seed
     )
@@ -210,7 +219,7 @@ def fit_boosted_trees(
 ) -> BoostedGradeModel:
     labels = present_labels(train)
     vocab = vocabulary if vocabulary is not None else indicator_vocabulary(train)
-    data = vectorize(train, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    data = vectorize(settled(train), vocab).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_one(label: str) -> GBTClassificationModel:
         one = data.withColumn("is_label", (F.col("Label") == label).cast("double"))

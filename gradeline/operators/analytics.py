@@ -308,21 +308,27 @@ def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_establishments_per_name(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct establishments per business name (HyperLogLog++, 1% standard error)."""
+def _estimate(values, log2_buckets: int = 14):
+    """Estimated distinct values, with a standard error under 1%; exact for small groups,
+    whose sketches also stay small."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, F.lit(log2_buckets))).cast("double")
+
+
+def approx_establishments_per_name(raw: DataFrame) -> DataFrame:
+    """Estimated distinct establishments per business name."""
     return raw.groupBy(F.col("dba").alias("DBA")).agg(
-        F.approx_count_distinct("camis", rsd).cast("double").alias("ESTABLISHMENTS")
+        _estimate("camis").alias("ESTABLISHMENTS")
     )
 
 
-def approx_inspections_per_month(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_inspections_per_month(raw: DataFrame) -> DataFrame:
     """Estimated distinct inspections (establishment, date, type) per inspection month."""
     day = inspection_day("inspection_date")
     return (
-        raw.select(month_start(day).alias("MONTH"), F.struct("camis", day.alias("day"), "inspection_type").alias("k"))
+        raw.select(month_start(day).alias("MONTH"), F.to_json(F.struct("camis", day.alias("day"), "inspection_type")).alias("k"))
         .where(F.col("MONTH").isNotNull())
         .groupBy("MONTH")
-        .agg(F.approx_count_distinct("k", rsd).cast("double").alias("INSPECTIONS"))
+        .agg(_estimate("k").alias("INSPECTIONS"))
     )
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from gradeline.operators.ranking import position_in_group
 
 _NUMBER = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
-_TRIAL = rf"^Trained (\S+) with Log Loss ({_NUMBER}|NaN|∞|Infinity) in ({_NUMBER}) seconds$"
-_ACCURACY = rf"^MicroAccuracy: ({_NUMBER})$"
+_TRIAL = rf"^Trained (\S+) with Log Loss ({_NUMBER}|NaN|∞|Infinity) in ({_NUMBER}) seconds\z"
+_ACCURACY = rf"^MicroAccuracy: ({_NUMBER})\z"
 
 
 def _number(text):
@@ -70,16 +70,18 @@ def trial_leaderboard(log: DataFrame) -> DataFrame:
     )
 
 
-def summarize_experiments(parsed: DataFrame) -> DataFrame:
+def summarize_experiments(parsed: DataFrame, printed: DataFrame) -> DataFrame:
     """Per experiment: trial count, best trial by log loss (ties to the earlier
-    trial) and the last reported micro accuracy. Every aggregate is a
-    mergeable minimum, maximum or count, so it is pre-aggregated map-side."""
+    trial) and the last reported micro accuracy. ``parsed`` has each line once,
+    ``printed`` every line as printed: an accuracy printed again later is the last
+    one. Every aggregate is a mergeable minimum, maximum or count, so it is
+    pre-aggregated map-side."""
     trials = number_trials(parsed)
     best = trials.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("n_trials"),
         F.min(F.when(F.col("log_loss").isNotNull(), F.struct("log_loss", "trial", "trainer"))).alias("best"),
     )
-    accuracy = parsed.groupBy("experiment_id").agg(
+    accuracy = printed.groupBy("experiment_id").agg(
         F.max(F.when(F.col("accuracy").isNotNull(), F.struct("log_id", "accuracy"))).alias("acc")
     )
     return accuracy.join(best, "experiment_id", "left").select(
@@ -94,4 +96,4 @@ def summarize_experiments(parsed: DataFrame) -> DataFrame:
 
 def best_trial(log: DataFrame) -> DataFrame:
     """The best trial of each experiment and the accuracy the search reported."""
-    return summarize_experiments(parse_lines(distinct_lines(log)))
+    return summarize_experiments(parse_lines(distinct_lines(log)), parse_lines(log))

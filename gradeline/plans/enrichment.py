@@ -10,7 +10,6 @@ has no output yet, all pending runs in one job.
 
 from __future__ import annotations
 
-import hashlib
 
 import uuid
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeline.models.linear import fit_naive_bayes
-from gradeline.models.persistence import load_model, save_model, saved_model_exists
+from gradeline.models.persistence import load_model, save_model, saved_model_exists, saved_model_id
 from gradeline.operators import cleaning, grouping
 from gradeline.plans.inspections import UNGRADED_WITH_MISSING_GRADES_SQL
 from gradeline.plans.snapshots import PARSE_UNGRADED_LINES_SQL, parse_ungraded_lines
@@ -42,9 +41,9 @@ ENRICHED_COLUMNS = ["INSPECTIONTYPE", "CODES", "CRITICALFLAG", "INSPECTIONSCORE"
 ENRICHED_DDL = "INSPECTIONTYPE string, CODES string, CRITICALFLAG int, INSPECTIONSCORE int, PREDICTEDGRADE string"
 
 
-def _model_tag(model) -> str:
-    """A short folder name per model, so outputs of different models never mix."""
-    return "model_" + hashlib.md5(model.name.encode("utf-8")).hexdigest()[:10]
+def _model_tag(spark: SparkSession, root: str) -> str:
+    """A folder name for the model saved for ``root``, so a retrained model starts afresh."""
+    return f"model_{saved_model_id(spark, model_path(spark, root))}"
 
 
 def trained_model(spark: SparkSession, root: str):
@@ -77,7 +76,7 @@ def enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_snapshot_lines(spark, root)
     run_id = sl.select_run(lines, "latest")
     rows = sl.parse_ungraded(lines, run_id)
-    enriched_root = stable_work_dir(spark, "enriched", root, _model_tag(model))
+    enriched_root = stable_work_dir(spark, "enriched", root, _model_tag(spark, root))
     path = write_derived(enrich(model, rows, keep=ENRICHED_COLUMNS[:-1]), enriched_root, run_id)
     return read_headerless_csv(spark, path, ENRICHED_DDL)
 
@@ -118,7 +117,7 @@ def backfill(spark: SparkSession, model, lines: DataFrame, out_root: str) -> lis
 def enrichment_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Enrich all complete runs lacking output, each under its own run id; return all outputs."""
     model = trained_model(spark, root)
-    out_root = stable_work_dir(spark, "enriched_backfill", root, _model_tag(model))
+    out_root = stable_work_dir(spark, "enriched_backfill", root, _model_tag(spark, root))
     backfill(spark, model, read_snapshot_lines(spark, root), out_root)
     written = read_headerless_csv(spark, out_root, ENRICHED_DDL, file_glob="*.csv")
     return written.select(F.col("RUN_ID").cast("bigint").alias("RUN_ID"), *ENRICHED_COLUMNS)
@@ -132,7 +131,7 @@ def enrichment_grade_drift(spark: SparkSession, root: str) -> DataFrame:
     and grade; the window over runs works on that small aggregate only.
     """
     model = trained_model(spark, root)
-    out_root = stable_work_dir(spark, "enriched_backfill", root, _model_tag(model))
+    out_root = stable_work_dir(spark, "enriched_backfill", root, _model_tag(spark, root))
     backfill(spark, model, read_snapshot_lines(spark, root), out_root)
     written = read_headerless_csv(spark, out_root, ENRICHED_DDL, file_glob="*.csv")
     per_grade = written.groupBy(F.col("RUN_ID").cast("bigint").alias("RUN_ID"), "PREDICTEDGRADE").agg(
@@ -141,19 +140,29 @@ def enrichment_grade_drift(spark: SparkSession, root: str) -> DataFrame:
     run_total = F.sum("ROWS").over(Window.partitionBy("RUN_ID"))
     shares = per_grade.withColumn("SHARE", F.col("ROWS") / run_total)
     runs = shares.select("RUN_ID").distinct()
+    # Every run gets a row for each grade of any run, so that a grade that vanishes shows.
+    grades = shares.agg(F.collect_set(F.struct("PREDICTEDGRADE")).alias("g"))
+    grid = runs.join(F.broadcast(grades), F.lit(True)).select("RUN_ID", F.explode("g.PREDICTEDGRADE").alias("GRADE"))
+    same = (grid.RUN_ID == shares.RUN_ID) & grid.GRADE.eqNullSafe(shares.PREDICTEDGRADE)
+    shares = grid.join(shares, same, "left").select(
+        grid.RUN_ID,
+        F.col("GRADE").alias("PREDICTEDGRADE"),
+        F.coalesce("ROWS", F.lit(0)).alias("ROWS"),
+        F.coalesce("SHARE", F.lit(0.0)).alias("SHARE"),
+    )
     previous_run = runs.withColumn("PREVIOUS_RUN", F.lag("RUN_ID").over(Window.orderBy("RUN_ID")))
     earlier = shares.select(
-        F.col("RUN_ID").alias("PREVIOUS_RUN"), "PREDICTEDGRADE", F.col("SHARE").alias("PREVIOUS_SHARE")
+        F.col("RUN_ID").alias("BEFORE"), F.col("PREDICTEDGRADE").alias("GRADE"), F.col("SHARE").alias("PREVIOUS_SHARE")
     )
     return (
         shares.join(previous_run, "RUN_ID")
-        .join(earlier, ["PREVIOUS_RUN", "PREDICTEDGRADE"], "left")
+        .join(earlier, (F.col("BEFORE") == F.col("PREVIOUS_RUN")) & F.col("GRADE").eqNullSafe(F.col("PREDICTEDGRADE")), "left")
         .select(
             "RUN_ID",
             "PREDICTEDGRADE",
             "ROWS",
             "SHARE",
-            F.coalesce("PREVIOUS_SHARE", F.when(F.col("PREVIOUS_RUN").isNotNull(), F.lit(0.0))).alias("PREVIOUS_SHARE"),
+            "PREVIOUS_SHARE",
         )
         .withColumn("SHARE_CHANGE", F.col("SHARE") - F.col("PREVIOUS_SHARE"))
     )

@@ -17,20 +17,27 @@ from pyspark.sql import functions as F
 from gradeline.operators.cleaning import clean_violations
 from gradeline.operators.grouping import graded_rows, inspection_rows, ungraded_rows
 from gradeline.schemas import GRADED_LABELS, SNAPSHOT_DDL
-from gradeline.session import new_work_dir
+from gradeline.session import stable_work_dir
 from gradeline.sources.snapshots import read_snapshot_table, write_snapshot
 from gradeline.sources.tables import read_violations
 
 
-def build_snapshot_tables(raw: DataFrame, labels: list[str] = GRADED_LABELS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The grouped table and its Graded and Ungraded parts (not yet written)."""
-    groups = inspection_rows(clean_violations(raw))
-    return groups, graded_rows(groups, labels), ungraded_rows(groups, labels)
+def build_snapshot_tables(
+    raw: DataFrame, labels: list[str] = GRADED_LABELS, keep_missing_grades: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The grouped table and its Graded and Ungraded parts (not yet written).
 
+    With ``keep_missing_grades`` inspections without any grade go to Ungraded.
+    """
+    groups = inspection_rows(clean_violations(raw, keep_missing_grades=keep_missing_grades))
+    return groups, graded_rows(groups, labels), ungraded_rows(groups, labels, include_null=keep_missing_grades)
 
-def run_etl(spark: SparkSession, raw: DataFrame, snapshot_root: str, run_id: int | None = None) -> int:
+
+def run_etl(
+    spark: SparkSession, raw: DataFrame, snapshot_root: str, run_id: int | None = None, keep_missing_grades: bool = False
+) -> int:
     """Clean, group and split ``raw`` and publish it as one snapshot run; returns the run id."""
-    groups, graded, ungraded = build_snapshot_tables(raw)
+    groups, graded, ungraded = build_snapshot_tables(raw, keep_missing_grades=keep_missing_grades)
     groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_snapshot(spark, snapshot_root, {"Graded": graded, "Ungraded": ungraded}, run_id=run_id)
@@ -50,9 +57,9 @@ def read_snapshot_rows(spark: SparkSession, snapshot_root: str, run_id: int) ->
 
 
 def etl_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ETL over the violations table into a new snapshot store under the
-    shared folder, and return the published rows as read back from the files."""
-    snapshot_root = new_work_dir(spark, "snapshots")
+    """Run the ETL over the violations table as a new run of its snapshot store
+    under the shared folder, beside the earlier runs, and return the published rows as read back from the files."""
+    snapshot_root = stable_work_dir(spark, "snapshots", root)
     run_id = run_etl(spark, read_violations(spark, root), snapshot_root)
     return read_snapshot_rows(spark, snapshot_root, run_id)
 

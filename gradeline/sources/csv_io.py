@@ -18,6 +18,7 @@ from gradeline.schemas import VIOLATIONS_SCHEMA
 # must survive), and that keep an empty string apart from a null on read.
 _ROUND_TRIP_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _ROUND_TRIP_READ = {
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",

@@ -165,7 +165,7 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
     f4 = csv_field(fields, 4)
 
     def not_integer(c):
-        return ~F.coalesce(c.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+        return ~F.coalesce(c.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
 
     reason = (
         F.when(F.col("line").isNull() | (F.trim("line") == F.lit("")), F.lit("empty"))

@@ -146,3 +146,11 @@ def test_daily_citations_restart(spark, scratch):
     job = jobs.start_daily_citations(stream_table(spark, landing, "violations", 1), out)
     job.wait()
     assert_matches_sql(job.result(spark), root, jobs.STREAM_DAILY_CITATIONS_SQL)
+
+
+def test_stream_reads_part_files_of_a_table_folder(spark, scratch):
+    source = os.path.join(data_dir("sf0.001"), "violations.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(os.path.join(scratch, "violations.parquet"))
+    from_folder, from_file = (jobs.stream_daily_citations(spark, root) for root in (scratch, data_dir("sf0.001")))
+    assert from_file.count() > 0
+    assert set(map(tuple, from_folder.collect())) == set(map(tuple, from_file.collect()))
