@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from gradeline.llm.frames import map_texts
-from gradeline.llm.words import Words, mix, shingle_sets, split_words
+from gradeline.llm.words import Words, mix, runs, shingle_sets, split_words
 
 #: Documents of each class that the fit takes, and the longest text among them, in characters.
 MAX_FIT_DOCS = 2_000
@@ -169,19 +169,26 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, step: float
     counts, so a passage copied many times does not pass for an offensive phrase.
     """
     field = ToxicField(np.zeros(SLOTS, np.float32), -3.0, np.zeros((2, 2)), np.zeros(2))
-    words = split_words(texts)
-    text, shingles = shingle_sets(words, 4)
-    lead = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, int)
-    chosen = text[lead[np.unique(shingles[lead], return_index=True)[1]]]
-    toxic = toxic[np.sort(chosen)]
+    leads = np.zeros(len(texts), np.uint64)
+    for first, run in runs(texts):
+        text, shingles = shingle_sets(split_words(run), 4)
+        lead = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, int)
+        leads[first + text[lead]] = shingles[lead]
+    chosen = np.unique(leads, return_index=True)[1]
+    chosen = np.sort(chosen[leads[chosen] > 0])
+    toxic = toxic[chosen]
     if toxic.all() or not toxic.any():
         return field
-    words = split_words(texts.take(pa.array(np.sort(chosen))))
-    features = word_features(words)
-    label = toxic_words(features, words.text, toxic)
+    features, text = [], []
+    for first, run in runs(texts.take(pa.array(chosen))):
+        words = split_words(run)
+        features.append(word_features(words))
+        text.append(first + words.text)
+    features, text = np.concatenate(features, axis=1), np.concatenate(text)
+    label = toxic_words(features, text, toxic)
     if not label.any():
         return field
-    first = np.append(True, words.text[1:] != words.text[:-1])
+    first = np.append(True, text[1:] != text[:-1])
     before = np.append(False, label[:-1])
     inner = ~first
     seen = np.zeros((2, 2))
