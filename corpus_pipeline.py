@@ -21,21 +21,21 @@ from gradeline.llm.frames import sent_if_small, stored
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Each document as one ``row`` beside its text, so that no column can clash with a computed one."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """Each document as one ``row``, so that no column can clash with a computed one."""
+    return docs.select(F.struct("*").alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without a span that is more likely toxic than not."""
     field = toxicity.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.tag_toxic(_whole_rows(docs), field, ["row"]).where("score < 0.5").select("row.*")
+    return toxicity.tag_toxic(_whole_rows(docs), field, text="row.text").where("score < 0.5").select("row.*")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that no learned junk rule covers."""
     measured = quality_rules.with_measures(docs, ["doc_id"])
     rules = quality_rules.fit_rules(measured, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_rules.with_measures(_whole_rows(docs), ["row"]).where(quality_rules.as_expression(rules)).select("row.*")
+    return quality_rules.with_measures(_whole_rows(docs), text="row.text").where(quality_rules.as_expression(rules)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from gradeline.session import new_work_dir
 
 #: Up to so many rows of an id and a few numbers (some 50 MB) are sent to every executor.
 MAX_SENT_ROWS = 1_000_000
+#: Bytes of text, about, that a worker computes on and sends back at a time.
+MAPPED_BYTES = 1 << 19
 
 
 def sent_if_small(rows: DataFrame) -> DataFrame:
@@ -37,8 +39,9 @@ def map_texts(
     """``df`` with columns computed from whole texts.
 
     ``compute`` gets a run of texts (nulls as empty texts) and returns an array for
-    each added column. ``carry`` names the columns to keep (all by default); a kept
-    column with the name of an added one gives way to it.
+    each added column. ``text_column`` may be a field of a struct column (``row.text``).
+    ``carry`` names the columns to keep (all by default); a kept column with the name of
+    an added one gives way to it.
     """
     names = [f.name for f in added]
     kept = [c for c in without(df, names) if carry is None or c in carry]
@@ -49,11 +52,12 @@ def map_texts(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            parts = [compute(run) for _, run in runs(texts_of(batch, text_column))]
-            new = [pa.concat_arrays([pa.array(p[n]) for p in parts]) for n in names]
-            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), *new], [*kept, *names])
+            for first, run in runs(texts_of(batch, text_column), MAPPED_BYTES):
+                found, rows = compute(run), batch.slice(first, len(run))
+                old = [rows.column(rows.schema.get_field_index(c)) for c in kept]
+                yield pa.RecordBatch.from_arrays([*old, *(pa.array(found[n]) for n in names)], [*kept, *names])
 
-    needed = list(dict.fromkeys([*kept, text_column]))
+    needed = list(dict.fromkeys([*kept, text_column.split(".")[0]]))
     return df.select(*(f"`{c}`" for c in needed)).mapInArrow(apply, StructType(fields))
 
 

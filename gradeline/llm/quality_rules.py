@@ -258,9 +258,9 @@ def fit_rules(measured: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FI
     return learn_rules(table, rows["quality"].to_numpy() == 0)
 
 
-def with_measures(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def with_measures(docs: DataFrame, carry: list[str] | None = None, text: str = "text") -> DataFrame:
     """``docs`` with the measure columns of its ``text``."""
-    return map_texts(docs, "text", MEASURE_TYPES, measure, carry)
+    return map_texts(docs, text, MEASURE_TYPES, measure, carry)
 
 
 def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:

@@ -252,10 +252,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicField:
 SCORES = StructType([StructField("score", DoubleType()), StructField("spans", ArrayType(ArrayType(IntegerType())))])
 
 
-def tag_toxic(docs: DataFrame, field: ToxicField, carry: list[str] | None = None) -> DataFrame:
-    """``docs`` with each text's toxicity ``score`` and the byte ``spans`` of its toxic words."""
+def tag_toxic(docs: DataFrame, field: ToxicField, carry: list[str] | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with the toxicity ``score`` of each ``text`` and the byte ``spans`` of its toxic words."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
-    return map_texts(docs, "text", SCORES, lambda texts: shared.value.tag(texts), carry)
+    return map_texts(docs, text, SCORES, lambda texts: shared.value.tag(texts), carry)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -96,8 +96,10 @@ class Words:
 
 
 def texts_of(batch: pa.RecordBatch, name: str) -> pa.Array:
-    """A text column with nulls as empty texts."""
-    return pc.fill_null(batch.column(batch.schema.get_field_index(name)), "")
+    """A text column, or a text field of a struct column (``row.text``), with nulls as empty texts."""
+    column, *field = name.split(".")
+    found = batch.column(batch.schema.get_field_index(column))
+    return pc.fill_null(pc.struct_field(found, field) if field else found, "")
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
