@@ -189,3 +189,11 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
         "LICENSE": ("MIT", "notice"), "a/COPYING": ("Apache-2.0", "notice"), "a/b/x.py": ("Apache-2.0", "folder"),
         "c/y.py": ("MIT", "folder"), "a/z.py": ("Proprietary", "notice"), None: (None, None),
     }
+
+
+def test_text_inside_a_row_is_measured_like_a_column(spark):
+    from gradeline.llm.quality_rules import with_measures
+
+    docs = spark.createDataFrame([(1, "one two"), (2, None), (3, ""), (4, "long " * 300_000)], "n_words int, text string")
+    found = with_measures(docs.selectExpr("struct(*) AS row"), text="row.text").selectExpr("row.n_words AS id", "length(row.text) AS size", "n_words")
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 2), (2, None, 0), (3, 0, 0), (4, 1_500_000, 300_000)]
