@@ -43,8 +43,8 @@ from gradeline.llm.words import mix, ragged, runs, shingle_sets, split_words, te
 #: What one entry of an inverted list costs, counted in subset keys: lists of a few
 #: shingles also bring together sets that do not link and must be told apart.
 LIST_ENTRY_COST = 8
-#: Keys that one task compares at a time.
-KEYS_PER_BUCKET = 2_000_000
+#: Keys that a task packs or compares at a time, about.
+KEYS_PER_BUCKET = 1_000_000
 #: List entries with sketches that one task compares at a time, and the longest list compared whole.
 ROWS_PER_GROUP = 20_000
 LIST_PART = 4096
@@ -177,16 +177,30 @@ def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
 def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold, n_buckets: int) -> DataFrame:
     """``(key, doc_id)`` for all keys that two documents or more share.
 
-    Keys travel packed, by bucket. Where a batch holds a key several times, one of its
+    Keys travel packed, by bucket. Where a pack holds a key several times, one of its
     documents stands for it in the bucket; the others, known to have a partner, go to
     buckets of their own, so no group of near copies gathers in one task.
     """
 
+    def packed(owners: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        owners, keys = np.concatenate(owners), np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        owners, keys = owners[order], keys[order]
+        again = np.append(False, keys[1:] == keys[:-1])
+        paired = again | np.append(again[1:], False)
+        route = np.where(again, mix(keys + owners.astype(np.uint64)), keys) % np.uint64(n_buckets)
+        order = np.argsort(route, kind="stable")
+        cuts = np.searchsorted(route[order], np.arange(n_buckets + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(cuts))
+        parts = [order[cuts[b] : cuts[b + 1]] for b in used]
+        cut = lambda array: pa.array([array[p].tobytes() for p in parts], pa.binary())
+        return pa.record_batch({"bucket": used, "keys": cut(keys), "owners": cut(owners), "paired": cut(paired)})
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             seen: set[tuple[int, int]] = set()
-            owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            owners, keys = [], []
             for first, run in runs(texts_of(batch, "text")):
                 text, hashes = shingle_sets(split_words(run), shingle)
                 if not len(text):
@@ -201,18 +215,11 @@ def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold
                 owner, key = set_keys(text[rows], hashes[rows], boundary, threshold)
                 owners.append(ids[first + owner])
                 keys.append(key)
-            owners, keys = np.concatenate(owners), np.concatenate(keys)
-            order = np.argsort(keys, kind="stable")
-            owners, keys = owners[order], keys[order]
-            again = np.append(False, keys[1:] == keys[:-1])
-            paired = again | np.append(again[1:], False)
-            route = np.where(again, mix(keys + owners.astype(np.uint64)), keys) % np.uint64(n_buckets)
-            order = np.argsort(route, kind="stable")
-            cuts = np.searchsorted(route[order], np.arange(n_buckets + 1, dtype=np.uint64))
-            used = np.flatnonzero(np.diff(cuts))
-            parts = [order[cuts[b] : cuts[b + 1]] for b in used]
-            packed = lambda array: pa.array([array[p].tobytes() for p in parts], pa.binary())
-            yield pa.record_batch({"bucket": used, "keys": packed(keys), "owners": packed(owners), "paired": packed(paired)})
+                if sum(map(len, keys)) >= KEYS_PER_BUCKET:
+                    yield packed(owners, keys)
+                    owners, keys = [], []
+            if owners:
+                yield packed(owners, keys)
 
     def compare(bucket: pa.Table) -> pa.Table:
         join = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in bucket[name].to_pylist()])
@@ -223,10 +230,10 @@ def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold
         found = np.append(False, same) | np.append(same, False) | paired[order]
         return pa.table({"key": keys[found].view(np.int64), "doc_id": owners[found]})
 
-    packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    dealt = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         pack, "bucket long, keys binary, owners binary, paired binary"
     )
-    return packed.groupBy("bucket").applyInArrow(compare, "key long, doc_id long")
+    return dealt.groupBy("bucket").applyInArrow(compare, "key long, doc_id long")
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
