@@ -195,14 +195,24 @@ def naive_bayes_sums(train: DataFrame, cols: tuple[str, ...] = INPUT_COLUMNS) ->
 def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0, cols: tuple[str, ...] = INPUT_COLUMNS) -> LinearGradeModel:
     """Multinomial naive Bayes with additive smoothing ``a``:
     prior(k) = ln((n_k + a) / (N + K a)), weight(k, j) = ln((s_kj + a) / (sum_j s_kj + D a))."""
+    return fit_naive_bayes_grid(train, [smoothing], cols)[0]
+
+
+def fit_naive_bayes_grid(
+    train: DataFrame, smoothings: list[float], cols: tuple[str, ...] = INPUT_COLUMNS
+) -> list[LinearGradeModel]:
+    """One naive Bayes model for each smoothing, all from one aggregation of the train rows."""
     sums: dict[str, dict[str, float]] = {}
     for r in naive_bayes_sums(train, cols).collect():
         sums.setdefault(r["feature"], {})[r["Label"]] = r["s"] or 0.0
     counts = sums.pop(_ROWS, {})
+    return [_smoothed(sums, counts, float(a)) for a in smoothings]
+
+
+def _smoothed(sums: dict[str, dict[str, float]], counts: dict[str, float], a: float) -> LinearGradeModel:
     labels = sorted(counts)
     vocab = sorted(f for f in sums if f not in (FLAG_FEATURE, SCORE_FEATURE))
     features = feature_names(vocab)
-    a = float(smoothing)
     n_total = sum(counts.values())
     k_count = len(labels)
     d_count = len(features)

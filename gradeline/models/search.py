@@ -79,6 +79,11 @@ class SearchResult:
     best_model: object = None
     best_candidate: tuple[str, dict] | None = None
 
+    @property
+    def best_trial(self) -> Trial | None:
+        """The winning trial, by its number: skipped trials leave gaps in the list."""
+        return next((t for t in self.trials if t.trial == self.best_index), None)
+
     def leaderboard(self, spark: SparkSession) -> DataFrame:
         rows = [
             (t.trial, t.trainer, t.log_loss, round(t.seconds, 2), t.error, t.trial == self.best_index)
@@ -141,8 +146,7 @@ def run_search(
         result.trials.append(trial)
         loss = trial.log_loss
         if loss is not None and loss == loss:
-            best = result.trials[result.best_index - 1].log_loss if result.best_index else None
-            if best is None or loss < best:
+            if result.best_trial is None or loss < result.best_trial.log_loss:
                 result.best_index = trial.trial
                 result.best_model = model
                 result.best_candidate = candidate

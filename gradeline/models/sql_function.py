@@ -1,15 +1,16 @@
 """Grade models as SQL expressions, and registering them as session functions.
 
 Linear models compile to map lookups (see :mod:`gradeline.models.linear`).
-Tree ensembles compile to nested ``CASE`` expressions, one per tree, read
-from the fitted MLlib model's nodes: a split on an indicator feature becomes
-a test for the type or code, a split on the flag or score a comparison.
+Tree ensembles become an array of nodes, read from the fitted MLlib model,
+that each row is led through from the root to a leaf.
 Either way the registered function runs in the JVM, so SQL callers score
 rows with no Python worker and no per-row round trip.
 """
 
 from __future__ import annotations
 
+import json
+
 from gradeline.models.features import FLAG_FEATURE, SCORE_FEATURE
 
 
@@ -30,43 +31,48 @@ def codes_sql(c: str) -> str:
     return f"array_distinct(filter(transform(split({c}, ','), x -> trim(x)), x -> x <> ''))"
 
 
-def _goes_left_sql(feature: str, threshold: float, t: str, codes: str, f: str, s: str) -> str:
-    """SQL for ``value(feature) <= threshold`` given the row's inputs."""
-    if feature == FLAG_FEATURE:
-        return f"CAST({f} AS DOUBLE) <= {sql_double(threshold)}"
-    if feature == SCORE_FEATURE:
-        return f"CAST({s} AS DOUBLE) <= {sql_double(threshold)}"
-    if threshold >= 1.0:
-        return "true"
-    if threshold < 0.0:
-        return "false"
-    if feature.startswith("type="):
-        return f"NOT ({t} <=> {sql_string(feature[len('type='):])})"
-    return f"NOT array_contains({codes}, {sql_string(feature[len('code='):])})"
-
-
-# Trees with more nodes than this in total are too large to compile into one expression.
-MAX_COMPILED_NODES = 200_000
+_TREES_DDL = "trees ARRAY<ARRAY<STRUCT<feature: STRING, most: DOUBLE, low: INT, high: INT, value: ARRAY<DOUBLE>>>>"
 
 
-def check_compilable(trees) -> None:
-    """Refuse ensembles whose expression would grow beyond the node limit."""
-    nodes = sum(int(tr.numNodes) for tr in trees)
-    if nodes > MAX_COMPILED_NODES:
-        raise ValueError(f"{nodes} tree nodes are too many to compile into a SQL function")
+def tree_nodes(java_tree, names: list[str], leaf) -> list[dict]:
+    """The nodes of one fitted MLlib tree, the root first; ``leaf`` gives a leaf's value per label.
 
+    A row goes on to node ``low`` (1-based) if its ``feature`` is at ``most`` so much, else to ``high``.
+    """
+    nodes: list[dict] = []
 
-def tree_sql(java_tree, names: list[str], leaf, t: str, codes: str, f: str, s: str) -> str:
-    """A nested CASE expression for one fitted MLlib tree; ``leaf`` renders a leaf node."""
-
-    def walk(node) -> str:
+    def add(node) -> int:
+        nodes.append({})
+        at = len(nodes)
         if node.getClass().getSimpleName() == "LeafNode":
-            return leaf(node)
-        split = node.split()
-        cond = _goes_left_sql(names[split.featureIndex()], split.threshold(), t, codes, f, s)
-        return f"CASE WHEN {cond} THEN {walk(node.leftChild())} ELSE {walk(node.rightChild())} END"
-
-    return walk(java_tree.rootNode())
+            nodes[at - 1] = {"value": leaf(node)}
+        else:
+            split = node.split()
+            low, high = add(node.leftChild()), add(node.rightChild())
+            nodes[at - 1] = {"feature": names[split.featureIndex()], "most": split.threshold(), "low": low, "high": high}
+        return at
+
+    add(java_tree.rootNode())
+    return nodes
+
+
+def trees_sql(trees: list[list[dict]], depth: int, n_labels: int, t: str, c: str, f: str, s: str) -> str:
+    """SQL for the per-label sums of the leaf values that a row reaches.
+
+    The trees are one constant array, so the expression stays the same size however
+    many nodes they have. A leaf has no next node, so a row stays there.
+    """
+    data = f"from_json({sql_string(json.dumps({'trees': trees}))}, {sql_string(_TREES_DDL)}).trees"
+    present = f"concat(array(concat('type=', {t})), transform({codes_sql(c)}, x -> concat('code=', x)))"
+    value = (
+        f"CASE nodes[at - 1].feature WHEN '{FLAG_FEATURE}' THEN CAST({f} AS DOUBLE) WHEN '{SCORE_FEATURE}' THEN CAST({s} AS DOUBLE) "
+        "ELSE CAST(array_contains(present, nodes[at - 1].feature) AS DOUBLE) END"
+    )
+    step = f"coalesce(IF({value} <= nodes[at - 1].most, nodes[at - 1].low, nodes[at - 1].high), at)"
+    reached = f"nodes[aggregate(sequence(1, {max(depth, 1)}), 1, (at, level) -> {step}) - 1].value"
+    zeros = "array(" + ", ".join(["0D"] * n_labels) + ")"
+    total = f"aggregate({data}, {zeros}, (sums, nodes) -> zip_with(sums, {reached}, (a, b) -> a + b))"
+    return f"element_at(transform(array({present}), present -> {total}), 1)"
 
 
 def argmax_label_sql(scores: str, labels: list[str], inputs: tuple[str, str, str, str]) -> str:

@@ -27,14 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeline.models.features import INPUT_COLUMNS, feature_names, indicator_vocabulary, present_labels, vectorize
-from gradeline.models.sql_function import (
-    argmax_label_sql,
-    check_compilable,
-    codes_sql,
-    register,
-    sql_double,
-    tree_sql,
-)
+from gradeline.models.sql_function import argmax_label_sql, register, tree_nodes, trees_sql
 from gradeline.schemas import GRADED_LABELS
 
 
@@ -100,17 +93,14 @@ class ForestGradeModel:
         names = feature_names(self.vocabulary)
         k = len(self.labels)
 
-        def leaf(node) -> str:
+        def leaf(node) -> list[float]:
             stats = list(node.impurityStats().stats())
             total = sum(stats)
             probs = [x / total if total else 0.0 for x in stats] + [0.0] * (k - len(stats))
-            return "array(" + ", ".join(sql_double(p) for p in probs[:k]) + ")"
+            return probs[:k]
 
-        codes = codes_sql(c)
-        check_compilable(self.model.trees)
-        trees = [tree_sql(tr._java_obj, names, leaf, t, codes, f, s) for tr in self.model.trees]
-        zeros = "array(" + ", ".join(["0D"] * k) + ")"
-        return f"aggregate(array({', '.join(trees)}), {zeros}, (acc, x) -> zip_with(acc, x, (a, b) -> a + b))"
+        trees = [tree_nodes(tr._java_obj, names, leaf) for tr in self.model.trees]
+        return trees_sql(trees, max(tr.depth for tr in self.model.trees), k, t, c, f, s)
 
     def predicted_label_sql(self, t: str, c: str, f: str, s: str) -> str:
         return argmax_label_sql(self.raw_scores_sql(t, c, f, s), self.labels, (t, c, f, s))
@@ -161,16 +151,14 @@ class BoostedGradeModel:
     def raw_scores_sql(self, t: str, c: str, f: str, s: str) -> str:
         """SQL for the per-label boosting margins (weighted sums of tree outputs)."""
         names = feature_names(self.vocabulary)
-        codes = codes_sql(c)
-        check_compilable([tr for model in self.models for tr in model.trees])
-        margins = []
-        for model in self.models:
-            terms = [
-                f"{sql_double(w)} * ({tree_sql(tr._java_obj, names, lambda n: sql_double(n.prediction()), t, codes, f, s)})"
-                for tr, w in zip(model.trees, model.treeWeights)
-            ]
-            margins.append("(" + " + ".join(terms) + ")")
-        return "array(" + ", ".join(margins) + ")"
+        trees, depth = [], 0
+        for k, model in enumerate(self.models):
+            for tree, weight in zip(model.trees, model.treeWeights):
+                others = [0.0] * len(self.models)
+                leaf = lambda node: [*others[:k], weight * node.prediction(), *others[k + 1 :]]
+                trees.append(tree_nodes(tree._java_obj, names, leaf))
+                depth = max(depth, tree.depth)
+        return trees_sql(trees, depth, len(self.models), t, c, f, s)
 
     def predicted_label_sql(self, t: str, c: str, f: str, s: str) -> str:
         # The positive-class probability rises with the margin, so the largest

@@ -101,19 +101,11 @@ def code_pair_counts(groups: DataFrame) -> DataFrame:
     distinct, so each pair comes out once with CODE_A before CODE_B.
     """
     lists = groups.groupBy("CODE_LIST").agg(F.count(F.lit(1)).alias("n"))
-    pairs = F.flatten(
-        F.transform(
-            F.col("CODE_LIST"),
-            lambda a, i: F.transform(
-                F.slice(F.col("CODE_LIST"), i + 2, F.greatest(F.size("CODE_LIST") - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("CODE_A"), b.alias("CODE_B")),
-            ),
-        )
-    )
+    firsts = lists.where(F.size("CODE_LIST") > 1).select("CODE_LIST", "n", F.posexplode("CODE_LIST").alias("i", "CODE_A"))
+    after = F.slice("CODE_LIST", F.col("i") + 2, F.size("CODE_LIST"))
     return (
-        lists.where(F.size("CODE_LIST") > 1)
-        .select(F.explode(pairs).alias("p"), "n")
-        .groupBy(F.col("p.CODE_A").alias("CODE_A"), F.col("p.CODE_B").alias("CODE_B"))
+        firsts.select("CODE_A", F.explode(after).alias("CODE_B"), "n")
+        .groupBy("CODE_A", "CODE_B")
         .agg(F.sum("n").cast("bigint").alias("GROUPS"))
     )
 
@@ -197,13 +189,23 @@ def establishment_inspection_history(raw: DataFrame, labels: list[str] = GRADED_
     )
 
 
+def _grade_rank(labels: list[str]):
+    """A grade's 1-based place among ``labels`` from best to worst, and the way back.
+
+    An integer maximum keeps an aggregation hash-based, where a text maximum would
+    sort every row.
+    """
+    ordered = F.array(*[F.lit(x) for x in sorted(labels)])
+    return F.array_position(ordered, F.col("grade")), lambda rank: F.element_at(ordered, rank.cast("int"))
+
+
 def establishment_latest_grade(raw: DataFrame, labels: list[str] = GRADED_LABELS) -> DataFrame:
     """Per establishment, the grade of its latest graded inspection (the worst if they disagree)."""
     day = inspection_day("inspection_date")
-    # Date and grade packed into one integer (days since 1970 times 256 plus the
-    # grade's character code): its maximum is the latest date's worst grade, and an
-    # integer maximum keeps the aggregation hash-based, where a struct would sort.
-    packed = F.unix_date(day).cast("long") * F.lit(256) + F.ascii("grade")
+    # Date and grade packed into one integer: its maximum is the latest date's worst grade.
+    rank, grade_at = _grade_rank(labels)
+    step = F.lit(len(labels) + 1)
+    packed = F.unix_date(day).cast("long") * step + rank
     latest = (
         raw.where(is_graded("grade", labels))
         .where(day.isNotNull())
@@ -212,8 +214,8 @@ def establishment_latest_grade(raw: DataFrame, labels: list[str] = GRADED_LABELS
     )
     return latest.select(
         F.col("camis").alias("CAMIS"),
-        F.date_from_unix_date(F.floor(F.col("latest") / 256).cast("int")).alias("LATEST_DATE"),
-        F.chr(F.pmod(F.col("latest"), F.lit(256))).alias("GRADE"),
+        F.date_from_unix_date(F.floor(F.col("latest") / step).cast("int")).alias("LATEST_DATE"),
+        grade_at(F.pmod(F.col("latest"), step)).alias("GRADE"),
     )
 
 
@@ -227,14 +229,13 @@ def establishment_grade_changes(raw: DataFrame, labels: list[str] = GRADED_LABEL
     citations a large establishment has.
     """
     day = inspection_day("inspection_date")
+    rank, grade_at = _grade_rank(labels)
     per_day = (
         raw.where(is_graded("grade", labels))
         .select("camis", day.alias("day"), "grade")
         .where(F.col("day").isNotNull())
         .groupBy("camis", "day")
-        # The worst grade as its character code: an integer maximum keeps the
-        # aggregation hash-based, where a text maximum would sort every row.
-        .agg(F.chr(F.max(F.ascii("grade"))).alias("grade"))
+        .agg(grade_at(F.max(rank)).alias("grade"))
     )
     previous = Window.partitionBy("camis").orderBy("day")
     paired = per_day.select(

@@ -129,7 +129,6 @@ def single_model_summary(cells: DataFrame) -> DataFrame:
 
 def single_model_class_report(cells: DataFrame, classes: list[str] = GRADED_LABELS) -> DataFrame:
     """Per-label report of one model with the confusion counts folded in as columns."""
-    cells = cells.persist()
     report = class_report(cells)
     folded = cells.groupBy("MODEL_NAME", "LABEL").agg(
         *[

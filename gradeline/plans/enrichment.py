@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gradeline.models.linear import fit_naive_bayes
 from gradeline.models.persistence import load_model, save_model, saved_model_exists, saved_model_id
 from gradeline.operators import cleaning, grouping
+from gradeline.plans.etl import run_etl
 from gradeline.plans.inspections import UNGRADED_WITH_MISSING_GRADES_SQL
 from gradeline.plans.snapshots import PARSE_UNGRADED_LINES_SQL, parse_ungraded_lines
 from gradeline.plans.training import (
@@ -27,6 +28,7 @@ from gradeline.plans.training import (
     naive_bayes_scores_sql,
     run_training,
     split_rows,
+    train_from_snapshot_files,
     train_rows,
 )
 from gradeline.schemas import UNGRADED_DDL
@@ -81,6 +83,18 @@ def enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     return read_headerless_csv(spark, path, ENRICHED_DDL)
 
 
+def file_pipeline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run all three jobs on each other's files: publish the violations table as a new
+    snapshot run, train on the store's earliest Graded files, predict the new run's
+    Ungraded files, and return the enriched rows as read back."""
+    store = stable_work_dir(spark, "snapshots", root)
+    run_id = run_etl(spark, read_violations(spark, root), store)
+    model = train_from_snapshot_files(spark, store, new_work_dir(spark, "models"))["model"]
+    enriched = stable_work_dir(spark, "enriched_files", root)
+    enrich_snapshot_files(spark, model, store, enriched, run_id)
+    return read_headerless_csv(spark, f"{enriched}/{run_id}", ENRICHED_DDL)
+
+
 def backfill(spark: SparkSession, model, lines: DataFrame, out_root: str) -> list[int]:
     """Enrich every complete run that has no output under ``out_root`` yet, in one job.
 

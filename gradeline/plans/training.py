@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.models import features as fe
-from gradeline.models.linear import fit_logistic_regression, fit_naive_bayes
+from gradeline.models.linear import fit_logistic_regression, fit_naive_bayes, fit_naive_bayes_grid
 from gradeline.models.persistence import save_model
 from gradeline.models.search import DEFAULT_CANDIDATES, fit_candidate, run_search
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
@@ -147,14 +147,11 @@ def naive_bayes_smoothing_search(spark: SparkSession, root: str) -> DataFrame:
     train = train_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         inner, validation = inner_split(train)
-        results = []
-        for a in SMOOTHING_GRID:
-            model = fit_naive_bayes(inner, a)
-            scored = model.transform(validation)
-            loss = scored.agg(
-                F.avg(ev.log_loss_term(ev.true_class_probability("Scores", "Label"))).alias("l")
-            ).collect()[0]["l"]
-            results.append((float(a), loss))
+        scored, losses = validation, []
+        for i, model in enumerate(fit_naive_bayes_grid(inner, SMOOTHING_GRID)):
+            scored = model.transform(scored, prediction=f"label_{i}", scores=f"scores_{i}")
+            losses.append(F.avg(ev.log_loss_term(ev.true_class_probability(f"scores_{i}", "Label"))))
+        results = list(zip(SMOOTHING_GRID, scored.agg(*losses).first()))
     finally:
         train.unpersist()
     best = min(results, key=lambda r: (r[1] if r[1] is not None else float("inf"), r[0]))
@@ -242,7 +239,7 @@ def train_from_rows(
         # The trial record (trainer, validation log loss, seconds) is kept beside the model.
         result.leaderboard(spark).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/trials")
         save_model(spark, model, path)
-        best = result.trials[result.best_index - 1]
+        best = result.best_trial
         return {
             "BEST_TRAINER": best.trainer,
             "VALIDATION_LOG_LOSS": best.log_loss,

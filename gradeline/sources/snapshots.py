@@ -3,8 +3,8 @@
 A snapshot run publishes several tables at once under one numeric run id:
 ``<root>/<run_id>/<table>/part-*.csv``. A table folder is complete once its
 ``_SUCCESS`` marker exists (Spark's committer writes it after the last task
-commits), and a run is listed in ``<root>/_runs`` only after all its tables
-are complete, so a reader never picks a half-written run. Earlier runs are
+commits), and readers choose only among runs whose tables are all complete,
+so a half-written run is never picked. Earlier runs are
 kept; derived outputs (such as predictions) are written under the run id of
 their input, so a rerun replaces only that run.
 """
@@ -19,7 +19,6 @@ from gradeline.session import list_dir, path_exists, write_text
 from gradeline.sources.csv_io import read_headerless_csv, write_headerless_csv
 
 SUCCESS_MARKER = "_SUCCESS"
-RUNS_TABLE = "_runs"
 
 
 class NoCompleteRunError(RuntimeError):
@@ -50,16 +49,14 @@ def write_snapshot(
 ) -> int:
     """Publish ``tables`` as one run and return its id.
 
-    Each table is written as headerless CSV; the run is listed only once
-    every table folder carries its completion marker.
+    Each table is written as headerless CSV; the run counts as complete only
+    once every table folder carries its completion marker.
     """
     run_id = new_run_id(spark, root) if run_id is None else int(run_id)
     for name, df in tables.items():
         folder = table_folder(root, run_id, name)
         write_headerless_csv(df, folder)
         _mark_complete(spark, folder)
-    listing = spark.createDataFrame([(run_id, sorted(tables))], "run_id bigint, tables array<string>")
-    listing.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{RUNS_TABLE}")
     return run_id
 
 

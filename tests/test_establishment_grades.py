@@ -66,3 +66,13 @@ def test_grade_changes_match_brute_force(spark):
     assert got == expected
     assert (1, date(1965, 3, 1), "B", date(1969, 7, 15), "A") in got
     assert (4, date(2016, 7, 1), "A", date(2016, 8, 1), "B") in got
+
+
+def test_grades_of_several_characters_stay_whole(spark):
+    rows = [(1, "03/01/2016", "Pass"), (1, "04/01/2016", "Poor"), (1, "04/01/2016", "Pass")]
+    raw = spark.createDataFrame(rows, "camis int, inspection_date string, grade string")
+    labels = ["Poor", "Pass"]
+    latest = analytics.establishment_latest_grade(raw, labels).collect()
+    assert [tuple(r) for r in latest] == [(1, date(2016, 4, 1), "Poor")]
+    changes = analytics.establishment_grade_changes(raw, labels).collect()
+    assert [tuple(r) for r in changes] == [(1, date(2016, 3, 1), "Pass", date(2016, 4, 1), "Poor")]

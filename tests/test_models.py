@@ -54,10 +54,11 @@ def test_family_laws(spark, split, family):
     _check_scored(fit(train).transform(test), test)
 
 
-def test_tree_models_are_seeded(spark, split):
+@pytest.mark.parametrize("fit", [fit_random_forest, fit_boosted_trees])
+def test_tree_models_are_seeded(spark, split, fit):
     train, test = split
-    a = fit_random_forest(train, seed=7).transform(test).select("FILE_NAME", "LINE_NO", "Scores").collect()
-    b = fit_random_forest(train, seed=7).transform(test).select("FILE_NAME", "LINE_NO", "Scores").collect()
+    a = fit(train, seed=7).transform(test).select("FILE_NAME", "LINE_NO", "Scores").collect()
+    b = fit(train.repartition(5), seed=7).transform(test).select("FILE_NAME", "LINE_NO", "Scores").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 

@@ -5,8 +5,8 @@ Ungraded folder under the same run id."""
 import os
 
 from gradeline.models.persistence import load_model
-from gradeline.plans.enrichment import ENRICHED_DDL, enrich_snapshot_files
-from gradeline.plans.etl import run_etl
+from gradeline.plans.enrichment import ENRICHED_COLUMNS, ENRICHED_DDL, enrich_snapshot_files, file_pipeline_job
+from gradeline.plans.etl import build_snapshot_tables, run_etl
 from gradeline.plans.training import train_from_snapshot_files
 from gradeline.schemas import UNGRADED_DDL
 from gradeline.sources.csv_io import read_headerless_csv
@@ -33,3 +33,12 @@ def test_jobs_in_sequence(spark, scratch):
     source = read_snapshot_table(spark, store, run, "Ungraded", UNGRADED_DDL)
     assert rows.count() == source.count()
     assert rows.where("PREDICTEDGRADE IS NULL").count() == 0
+
+
+def test_file_pipeline_predicts_every_ungraded_row(spark):
+    root = data_dir("sf0.001")
+    rows = file_pipeline_job(spark, root).select(*ENRICHED_COLUMNS[:-1], "PREDICTEDGRADE")
+    _, _, ungraded = build_snapshot_tables(read_violations(spark, root))
+    expected = ungraded.select("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "SCORE")
+    assert sorted(tuple(r)[:-1] for r in rows.collect()) == sorted(map(tuple, expected.collect()))
+    assert rows.where("PREDICTEDGRADE IS NULL").count() == 0
