@@ -1,7 +1,10 @@
 """Find the licence of every file: from its own notice, or from the nearest licence file above it.
 
 Each sentence of a text is a sparse vector of its words, weighted by how few licence
-notices hold them, and is compared with notice templates by cosine. Files without a
+notices hold them, and is compared with notice templates by cosine. One telling word in
+common is not enough: "mit" is also German for "with". Sentences are read
+across wrapped lines, as file headers and licence texts are wrapped, and line by line, as a
+notice may stand on a line of its own between others. Files without a
 notice of their own take the licence of the licence file (``LICENSE``, ``COPYING``, ...)
 in their folder or in the nearest folder above. Everything is DataFrame expressions and
 joins on folder names.
@@ -12,7 +15,8 @@ are passed over before they are taken apart.
 
 Defined results: a null or empty text has no notice of its own; a null path has no folder
 and inherits nothing; equal scores go to the licence first in the alphabet; if a folder has
-several licence files, the best match counts; repeated rows get equal results.
+several licence files, the best match counts; "all rights reserved" stands beside many
+licences and counts only where no other is found; repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -22,32 +26,64 @@ from math import log, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_GNU_ONLY_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} version {} "
+    "as published by the Free Software Foundation."
+)
+
+
+def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
+    """The notice, both file headers and the title of a GNU licence."""
+    notice = f"This work is licensed under the GNU {name}, version {version}."
+    return notice, _GNU_HEADER.format(name, version), _GNU_ONLY_HEADER.format(name, version), f"GNU {name} Version {version}, {date}"
+
+
 #: Notices by which licences are known, from the licences' own texts and usual file headers.
 TEMPLATES = {
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "The ASF licenses this file to you under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Apache License Version 2.0, January 2004",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
         "Use of this source code is governed by a BSD-style license.",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.", "GNU General Public License Version 2, June 1991"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.", "GNU General Public License Version 3, 29 June 2007"),
-    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3.",),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "MIT": (
         "Released under the MIT License.",
+        "The MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do "
+        "so, subject to the following conditions:",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Proprietary": ("All rights reserved.",),
 }
+#: Stands beside many licences and so gives way to any other.
+RESERVED = "Proprietary"
 LICENSE_FILES = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 #: Words of any prose. They say little about a licence and weigh accordingly.
 EVERYDAY_WORDS = frozenset(
@@ -56,7 +92,12 @@ EVERYDAY_WORDS = frozenset(
 )
 EVERYDAY_WEIGHT = 0.3
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
-SENTENCE_END = r"\n|(?<=[.!?;])\s+"
+#: Where a sentence ends if every line is read by itself.
+LINE_SENTENCE_END = r"\n|(?<=[.!?;])\s+"
+#: Where it ends across wrapped lines: at a line without words, after a full stop (not that of "v. 2.0"), and at a colon before a list.
+SENTENCE_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.!?])(?<!\bv\.)\s+|(?<=:)\s*\n"
+#: Who holds the copyright, often on the line above a notice.
+HOLDER = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|©|\(c\))[ \t]*(?:\(c\)|©|\d|by |the )(?:(?!\.\s).)*"
 
 
 def _words(text: str) -> frozenset[str]:
@@ -81,42 +122,50 @@ class NoticeMatcher:
         return sqrt(sum(self.weight[w] ** 2 for w in words))
 
     def key_words(self) -> list[str]:
-        """Words of which any sentence close enough to a notice has one.
+        """Parts of words of which any sentence close enough to a notice has one.
 
         The words left out of a notice's share weigh too little to reach the least
-        cosine by themselves. Longer words are taken first, as rarer ones in prose.
+        cosine by themselves, or are a single telling word. Words of many notices are taken first.
         """
         keys: set[str] = set()
-        for _, words in self.notices:
-            left = set(words) - keys
-            for word in sorted(left, key=lambda w: (w in EVERYDAY_WORDS, -len(w), w)):
-                if self.norm(frozenset(left)) < self.least * self.norm(words):
-                    break
-                left.discard(word)
-                keys.add(word)
-        return sorted(keys)
+        while True:
+            rests = [(frozenset(w for w in words if not any(k in w for k in keys)), words) for _, words in self.notices]
+            rests = [r for r, words in rests if len(r - EVERYDAY_WORDS) > 1 and self.norm(r) >= self.least * self.norm(words)]
+            if not rests:
+                return sorted(k for k in keys if not any(other in k for other in keys - {k}))
+            gain = lambda w: (w not in EVERYDAY_WORDS, sum(w in rest for rest in rests), len(w), w)
+            keys.add(max(frozenset().union(*rests), key=gain))
 
     def best_notice(self, text: Column) -> Column:
-        """The best-matching licence of a text as ``(score, license)``, or null."""
-        has_key = lambda s: F.exists(F.array(*map(F.lit, self.key_words())), lambda key: F.contains(s, key))
+        """The best-matching licence of a text as ``(reserved, loss, license)``, or null."""
+        keys = F.array(*map(F.lit, self.key_words()))
+        has_key = lambda s: F.exists(keys, lambda key: F.contains(s, key))
         vocabulary = F.array(*map(F.lit, self.weight))
-        weights = F.create_map(*(F.lit(x) for pair in self.weight.items() for x in pair))
+        squares = F.create_map(*(F.lit(x) for word, weight in self.weight.items() for x in (word, weight**2)))
+        square = lambda words: F.aggregate(words, F.lit(0.0), lambda a, w: a + F.element_at(squares, w))
 
-        def compare(sentence: Column) -> Column:
-            words = F.array_distinct(F.regexp_extract_all(sentence, F.lit(f"({WORD})")))
+        def measure(words: Column) -> Column:
             known = F.array_intersect(words, vocabulary)
-            square = F.aggregate(known, F.lit(0.0), lambda a, w: a + F.pow(F.element_at(weights, w), F.lit(2.0)))
-            norm = F.sqrt(square + (F.size(words) - F.size(known)) * self.other**2)
+            norm = F.sqrt(square(known) + (F.size(words) - F.size(known)) * self.other**2)
+            return F.struct(known.alias("known"), norm.alias("norm"))
+
+        def compare(sentence: Column) -> Column:
             scores = []
             for name, notice in self.notices:
-                common = F.array_intersect(known, F.array(*map(F.lit, sorted(notice))))
-                dot = F.aggregate(common, F.lit(0.0), lambda a, w: a + F.pow(F.element_at(weights, w), F.lit(2.0)))
-                scores.append(F.struct((-F.round(dot / norm / self.norm(notice), 6)).alias("loss"), F.lit(name).alias("license")))
-            return F.array_min(F.array(*scores))
-
-        sentences = F.filter(F.split(F.lower(text), SENTENCE_END), has_key)
-        best = F.array_min(F.transform(sentences, compare))
-        return F.when(has_key(F.lower(text)) & (best["loss"] <= -self.least), best)
+                telling = F.size(F.array_intersect(sentence["known"], F.array(*map(F.lit, sorted(notice - EVERYDAY_WORDS)))))
+                dot = F.when(telling > 1, square(F.array_intersect(sentence["known"], F.array(*map(F.lit, sorted(notice)))))).otherwise(0.0)
+                loss = -F.round(dot / sentence["norm"] / self.norm(notice), 6)
+                scores.append(F.struct(F.lit(name == RESERVED).alias("reserved"), loss.alias("loss"), F.lit(name).alias("license")))
+            return F.array_min(F.filter(F.array(*scores), lambda s: s["loss"] <= -self.least))
+
+        def closest(lower: Column) -> Column:
+            wrapped = F.split(F.regexp_replace(lower, HOLDER, "\n\n"), SENTENCE_END)
+            sentences = F.filter(F.array_union(F.split(lower, LINE_SENTENCE_END), wrapped), has_key)
+            words = F.transform(sentences, lambda s: F.array_distinct(F.regexp_extract_all(s, F.lit(f"({WORD})"))))
+            return F.array_min(F.transform(F.transform(words, measure), compare))
+
+        # One-element arrays and steps of their own bind a value once; else it is worked out anew for every use.
+        return F.transform(F.array(F.lower(text)), lambda lower: F.when(has_key(lower), closest(lower)))[0]
 
 
 def folder_of(path: Column) -> Column:

@@ -191,6 +191,58 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_wrapped_headers_and_licence_titles_are_known(spark):
+    # The files and their holders are made up for the test; the notices are the licences' own.
+    gnu = """/* Copyright (C) 2020 Jane Doe. All rights reserved.
+ * {0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2} as published by
+ * the Free Software Foundation{3} either version {4} of the License, or
+ * (at your option) any later version.
+ *
+ * You should have received a copy of the GNU {2}
+ * along with this program.  If not, see <https://www.gnu.org/licenses/>.
+ */
+int main() {{}}
+"""
+    apache = """# Licensed to the Apache Software Foundation (ASF) under one
+# or more contributor license agreements.  See the NOTICE file
+# distributed with this work for additional information
+# regarding copyright ownership.  The ASF licenses this file
+# to you under the Apache License, Version 2.0 (the
+# "License"); you may not use this file except in compliance
+# with the License.  You may obtain a copy of the License at
+#
+#   http://www.apache.org/licenses/LICENSE-2.0
+"""
+    mozilla = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+    title = "                    GNU {} PUBLIC LICENSE\n                       Version {}\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n"
+    lesser = """
+  This version of the GNU Lesser General Public License incorporates
+the terms and conditions of version 3 of the GNU General Public
+License, supplemented by the additional permissions listed below.
+"""
+    texts = {
+        "LICENSE": ("MIT", "MIT License\n\nCopyright (c) 2020 Jane Doe\n"),
+        "gpl3.c": ("GPL-3.0", gnu.format("This program", ":", "General Public License", ",", "3")),
+        "gpl2.c": ("GPL-2.0", gnu.format("Example", ";", "General Public License", ";", "2")),
+        "lgpl3.c": ("LGPL-3.0", gnu.format("Example", ":", "Lesser General Public License", ",", "3")),
+        "lgpl21.c": ("LGPL-2.1", gnu.format("This library", ";", "Lesser General Public License", ";", "2.1")),
+        "agpl3.c": ("AGPL-3.0", gnu.format("This program", ":", "Affero General Public License", ",", "3")),
+        "asf.py": ("Apache-2.0", apache),
+        "mpl.js": ("MPL-2.0", mozilla),
+        "a/COPYING": ("AGPL-3.0", title.format("AFFERO GENERAL", "3, 19 November 2007")),
+        "l/COPYING": ("LGPL-3.0", title.format("LESSER GENERAL", "3, 29 June 2007") + lesser),
+        "g/COPYING": ("GPL-3.0", title.format("GENERAL", "3, 29 June 2007")),
+    }
+    rows = [(path, text) for path, (_, text) in texts.items()] + [("german.txt", "Kommst du\nmit?")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    expected = {path: (name, "notice") for path, (name, _) in texts.items()} | {"german.txt": ("MIT", "folder")}
+    assert {r.path: (r.license, r.found_in) for r in found} == expected
+
+
 def test_text_inside_a_row_is_measured_like_a_column(spark):
     from gradeline.llm.quality_rules import with_measures
 
