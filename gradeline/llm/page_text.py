@@ -3,10 +3,13 @@
 A page is read once into text blocks. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts and reader comments are known by their elements, roles and class
 names. What a site repeats without such names is found by counting: the subtree of every
-other container is hashed, Spark counts on how many differently titled pages of the host
-each subtree stands, and subtrees that recur on many of them are deleted. Paragraphs are
-never deleted for recurring, and copies of one page, which share its title, count once, so
-a popular article is no template.
+other container is hashed, Spark counts on how many different pages of the host each subtree
+stands, and subtrees that recur on many of them are deleted. Paragraphs are never deleted
+for recurring, and copies of one page count once, so a popular article is no template.
+Copies share the title element, all headings and the longest block, though a date or a
+counter may differ; pages without headings are copies if their whole text is equal. A
+template may supply some of these, such as a site name above the article. Pages that have
+all three from it count as one.
 
 If a page has an ``article``, only articles count, else its ``main`` element, else all of
 it. White space in a block becomes one space; blocks are joined by line feeds in page order.
@@ -81,10 +84,16 @@ def unwanted(tag: str, attributes: str) -> str | None:
     return None
 
 
-def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """The text blocks of a page's main part, and (hash, first block, block after the last) of its containers."""
+def digest_of(texts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(texts)) - (1 << 63)
+
+
+def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]], int]:
+    """The text blocks of a page's main part, (hash, first block, block after the last) of its containers, and a hash that its copies share."""
     blocks: list[str] = []
     levels: list[int] = []
+    headings: list[int] = []
+    title = ""
     spans: list[tuple[str, int, int]] = []
     parts: list[str] = []
     opened: list[tuple[str, int, int]] = []
@@ -97,6 +106,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             text = " ".join("".join(parts).split())
             parts.clear()
             if text and (not in_header or heading):
+                if heading:
+                    headings.append(len(blocks))
                 blocks.append(text)
                 levels.append(level)
 
@@ -107,6 +118,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
                 parts.append(unescape(text))
             continue
         tag = token["tag"] or token["tag2"]
+        if not title and (token["raw"] or "").lower() == "title":
+            title = token[0]
         if not tag:
             continue
         tag = tag.lower()
@@ -161,16 +174,17 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     containers = []
     for name, first, last in spans:
         if name not in ("article", "main") and first in place and last - 1 in place and first < last:
-            digest = xxhash.xxh3_64_intdigest("\n".join([name, *blocks[first:last]])) - (1 << 63)
-            containers.append((digest, place[first], place[last - 1] + 1))
-    return [blocks[k] for k in kept], containers
+            containers.append((digest_of([name, *blocks[first:last]]), place[first], place[last - 1] + 1))
+    texts = [blocks[k] for k in kept]
+    named = [blocks[k] for k in headings if k in place]
+    return texts, containers, digest_of([title, *named, max(texts, key=len)] if named else texts)
 
 
-PARSED = "blocks array<string>, containers array<struct<subtree:bigint,first:int,last:int>>, title bigint"
+PARSED = "blocks array<string>, containers array<struct<subtree:bigint,first:int,last:int>>, original bigint"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the blocks, containers and title hash of every page."""
+    """``page_id``, ``url`` and the blocks and containers of every page, and the hash ``original`` that its copies share."""
     kinds = pa.list_(pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +192,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 found = [read_page(html or "") for html in part.column(2).to_pylist()]
-                titles = [xxhash.xxh3_64_intdigest(blocks[0]) - (1 << 63) if blocks else 0 for blocks, _ in found]
-                containers = [[dict(zip(("subtree", "first", "last"), c)) for c in held] for _, held in found]
-                blocks = pa.array([b for b, _ in found], pa.list_(pa.string()))
-                columns = [part.column(0), part.column(1), blocks, pa.array(containers, kinds), pa.array(titles, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "blocks", "containers", "title"])
+                containers = [[dict(zip(("subtree", "first", "last"), c)) for c in held] for _, held, _ in found]
+                blocks = pa.array([b for b, _, _ in found], pa.list_(pa.string()))
+                originals = pa.array([original for _, _, original in found], pa.int64())
+                columns = [part.column(0), part.column(1), blocks, pa.array(containers, kinds), originals]
+                yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "blocks", "containers", "original"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "html").mapInArrow(parse, f"page_id {kind}, url string, {PARSED}")
@@ -196,14 +210,14 @@ def host_of(url: Column) -> Column:
 def template_subtrees(parsed: DataFrame, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
     """``page_id`` and the ``subtrees`` of it that belong to its site's template.
 
-    A subtree belongs to it if it stands on ``min_pages`` differently titled pages of the
+    A subtree belongs to it if it stands on ``min_pages`` different pages of the
     host and on ``min_share`` of them.
     """
-    titled = parsed.select("page_id", host_of(F.col("url")).alias("host"), "title", "containers")
-    held = titled.select("page_id", "host", "title", F.explode("containers.subtree").alias("subtree"))
-    counts = held.select("host", "subtree", "title").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n_pages"))
-    hosts = titled.select("host", "title").distinct().groupBy("host").agg(F.count("*").alias("n_titles"))
-    often = counts.where(F.col("n_pages") >= min_pages).join(hosts, "host").where(F.col("n_pages") >= min_share * F.col("n_titles"))
+    pages = parsed.select("page_id", host_of(F.col("url")).alias("host"), "original", "containers")
+    held = pages.select("page_id", "host", "original", F.explode("containers.subtree").alias("subtree"))
+    counts = held.select("host", "subtree", "original").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n_pages"))
+    hosts = pages.select("host", "original").distinct().groupBy("host").agg(F.count("*").alias("n_all"))
+    often = counts.where(F.col("n_pages") >= min_pages).join(hosts, "host").where(F.col("n_pages") >= min_share * F.col("n_all"))
     return held.join(often.select("host", "subtree"), ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("subtrees"))
 
 

@@ -179,6 +179,20 @@ def test_site_template_is_removed_and_copies_stay(spark):
     assert {r.page_id: r.text for r in found} == {99: ""} | {k: f"Title {k}\nSame line.\nA&B {k}" for k in range(12)}
 
 
+def test_a_site_template_may_come_first(spark):
+    sites = {
+        "div": ("<title>{0} - Our site</title><div>Our site</div><h1>Title {0}</h1><p>Text {0}</p>", "Title {0}\nText {0}"),
+        "kicker": ("<article><div>Our site</div><h1>Title {0}</h1><p>Text {0}</p></article>", "Title {0}\nText {0}"),
+        "bare": ("<title>Our site</title><div>Our site has news</div><p>Text {0}</p>", "Text {0}"),
+        "heading": ("<div><h2>Our site</h2></div><p>The text of page {0}</p>", "The text of page {0}"),
+        # One article under many addresses: only its counter differs.
+        "copies": ("<h1>Title</h1><div>The same long text</div><p>Read {0} times</p>", "Title\nThe same long text\nRead {0} times"),
+    }
+    rows = [(f"{site} {k}", f"http://{site}.org/{k}", page.format(k)) for site, (page, _) in sites.items() for k in range(12)]
+    found = page_text.extract_text(spark, spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {f"{site} {k}": text.format(k) for site, (_, text) in sites.items() for k in range(12)}
+
+
 def test_licenses_are_inherited_from_the_nearest_folder(spark):
     rows = [
         ("LICENSE", "Released under the MIT License."), ("a/COPYING", "Licensed under the Apache License, Version 2.0."),
