@@ -127,10 +127,10 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, pa.
         first = last
 
 
-def split_words(texts: pa.Array, fold: bool = True) -> Words:
-    """Take a run of texts apart; ``fold`` hashes A-Z as a-z."""
+def split_words(texts: pa.Array, fold: bool = True, gaps: np.ndarray = SPACE) -> Words:
+    """Take a run of texts apart at the bytes that ``gaps`` marks; ``fold`` hashes A-Z as a-z."""
     data, bounds = raw_bytes(texts)
-    gap = SPACE[data]
+    gap = gaps[data]
     after_gap = np.concatenate([[True], gap[:-1]]) if len(gap) else gap
     before_gap = np.concatenate([gap[1:], [True]]) if len(gap) else gap
     inner = bounds[1:-1]
