@@ -34,7 +34,7 @@ from gradeline.plans.training import (
 from gradeline.schemas import UNGRADED_DDL
 from gradeline.session import list_dir, new_work_dir, stable_work_dir
 from gradeline.sources import snapshot_lines as sl
-from gradeline.sources.csv_io import read_headerless_csv
+from gradeline.sources.csv_io import ROUND_TRIP_WRITE, read_headerless_csv
 from gradeline.sources.snapshots import read_snapshot_table, select_run, write_derived
 from gradeline.sources.tables import read_snapshot_lines, read_violations
 
@@ -119,9 +119,7 @@ def backfill(spark: SparkSession, model, lines: DataFrame, out_root: str) -> lis
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**ROUND_TRIP_WRITE)
         .partitionBy("RUN_ID")
         .csv(out_root)
     )

@@ -13,11 +13,18 @@ from pyspark.sql.types import StructType
 
 from gradeline.schemas import VIOLATIONS_SCHEMA
 
+# Lines end with a line feed, and nothing else ends one. Left to itself the reader of
+# multi-line files takes the first break it meets for the line end, even a carriage
+# return inside a value. Quotes within a value are doubled, so that a value may also end
+# in a backslash.
+_FORMAT = {"lineSep": "\n", "escape": '"'}
+
 # Options that keep leading and trailing spaces of values on both sides of a
 # round trip (Spark trims them on write by default, and a grade such as ' A'
 # must survive), and that keep an empty string apart from a null on read.
-_ROUND_TRIP_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_ROUND_TRIP_READ = {
+ROUND_TRIP_WRITE = {**_FORMAT, "header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+ROUND_TRIP_READ = {
+    **_FORMAT,
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -58,7 +65,7 @@ def read_raw_violations_csv(
 
 def write_headerless_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write headerless CSV part files; ``overwrite`` replaces the target folder."""
-    df.write.mode(mode).options(**_ROUND_TRIP_WRITE).option("header", "false").csv(path)
+    df.write.mode(mode).options(**ROUND_TRIP_WRITE).csv(path)
 
 
 def read_headerless_csv(
@@ -77,7 +84,7 @@ def read_headerless_csv(
     """
     reader = spark.read.schema(ddl).option("header", "false").option("mode", "PERMISSIVE")
     if exact:
-        reader = reader.options(**_ROUND_TRIP_READ)
+        reader = reader.options(**ROUND_TRIP_READ)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.csv(path)
@@ -88,11 +95,13 @@ def read_training_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
     Only files whose names end in ``csv`` are read (markers, checksums and
     notes are skipped); fields are comma-separated with optional double
-    quotes, surrounding spaces are trimmed, and a malformed number becomes
-    null. Columns bind by position to ``ddl``.
+    quotes, which may hold line breaks; surrounding spaces are trimmed, and a
+    malformed number becomes null. Columns bind by position to ``ddl``.
     """
     return (
         spark.read.schema(ddl)
+        .options(**_FORMAT)
+        .option("multiLine", "true")
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*csv")
