@@ -254,6 +254,20 @@ def establishment_grade_changes(raw: DataFrame, labels: list[str] = GRADED_LABEL
     )
 
 
+#: The scores that earn each grade: the lowest and the highest (none: no upper bound).
+SCORE_BANDS = {"A": (0, 13), "B": (14, 27), "C": (28, None)}
+
+
+def score_grade_agreement(graded: DataFrame, bands: dict[str, tuple[int, int | None]] = SCORE_BANDS) -> DataFrame:
+    """Per inspection type, the share of graded rows whose score lies in the band of their grade."""
+    agrees = F.lit(False)
+    for grade, (low, high) in bands.items():
+        within = (F.col("SCORE") >= low) & (F.lit(True) if high is None else F.col("SCORE") <= high)
+        agrees = agrees | ((F.col("GRADE") == grade) & within)
+    counted = graded.groupBy("INSPECTIONTYPE").agg(F.count("*").alias("GROUPS"), F.count_if(agrees).alias("AGREEING"))
+    return counted.withColumn("AGREEMENT", F.col("AGREEING") / F.col("GROUPS"))
+
+
 # Checks of raw values: (column, issue, condition). Conditions are null-safe.
 def _audit_checks() -> list[tuple[str, str, object]]:
     date = F.col("inspection_date")

@@ -110,6 +110,24 @@ def confusion_matrix(
     )
 
 
+def calibration(scored: DataFrame, bins: int = 10, classes: list[str] = GRADED_LABELS) -> DataFrame:
+    """How often each grade occurs where a model gives it a certain probability.
+
+    Each scored row with a label is a case for every grade. A case's bin is the number of
+    bounds (``1/bins``, ``2/bins``, ...) that the stored probability reaches. Stored as a
+    single-precision number it never lies between a bound and the double nearest to it, so
+    the comparison is exact.
+    """
+    cases = F.array(*[F.struct(F.lit(c).alias("GRADE"), F.try_element_at("scores", F.lit(k + 1)).cast("double").alias("p")) for k, c in enumerate(classes)])
+    used = scored.where("label is not null and scores is not null").select(F.col("model_name").alias("MODEL_NAME"), "label", F.inline(cases))
+    reached = sum((F.when(F.col("p") >= k / bins, 1).otherwise(0) for k in range(1, bins)), F.lit(0))
+    return used.where("p is not null").groupBy("MODEL_NAME", "GRADE", reached.alias("BIN")).agg(
+        F.count("*").alias("CASES"),
+        F.avg("p").alias("MEAN_PROBABILITY"),
+        F.avg((F.col("label") == F.col("GRADE")).cast("double")).alias("OBSERVED_SHARE"),
+    )
+
+
 def best_model(metrics: DataFrame) -> DataFrame:
     """The model with the lowest log loss, ties to the first name in code-point order."""
     return (

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from gradeline.models.linear import fit_naive_bayes
 from gradeline.models.persistence import load_model, save_model, saved_model_exists, saved_model_id
-from gradeline.operators import cleaning, grouping
+from gradeline.operators import cleaning, followup, grouping
 from gradeline.plans.etl import run_etl
-from gradeline.plans.inspections import UNGRADED_WITH_MISSING_GRADES_SQL
+from gradeline.plans.inspections import DAY_SQL, UNGRADED_WITH_MISSING_GRADES_SQL
 from gradeline.plans.snapshots import PARSE_UNGRADED_LINES_SQL, parse_ungraded_lines
 from gradeline.plans.training import (
     TRAIN_TEST_SPLIT_SQL,
@@ -225,6 +225,16 @@ def enrich_missing_grades(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ungraded_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The grade predicted for each ungraded inspection beside the one the establishment got next."""
+    raw = read_violations(spark, root)
+    rows = followup.with_next_grade(followup.ungraded_inspections(raw), raw)
+    scored = naive_bayes(spark, root).transform(
+        rows, cols=("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "SCORE"), prediction="PREDICTEDGRADE", scores="_s"
+    )
+    return scored.select(*rows.columns[:-2], "PREDICTEDGRADE", "NEXT_DATE", "NEXT_GRADE")
+
+
 def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Save the training job's model with its input schema, load it in a new session,
     and show its predictions on the test rows before and after."""
@@ -267,3 +277,24 @@ ENRICH_MISSING_GRADES_SQL = f"""
 SELECT INSPECTIONTYPE, CODES, CRITICALFLAG, SCORE AS INSPECTIONSCORE, GRADE, PredictedLabel AS PREDICTEDGRADE
 FROM ({naive_bayes_scores_sql(_TRAIN_ROWS_SQL, _MISSING_ROWS_SQL, "rid", ("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "SCORE"))}) p
 """
+
+_OUTCOME_ROWS_SQL = f"""
+SELECT row_number() OVER () AS rid, * FROM (
+  SELECT camis AS CAMIS, {DAY_SQL.format(c='inspection_date')} AS INSPECTIONDATE, inspection_type AS INSPECTIONTYPE,
+         CASE WHEN critical_flag = 'Y' THEN 1 ELSE 0 END AS CRITICALFLAG, score AS SCORE, grade AS GRADE,
+         array_to_string(list_sort(list_distinct(list(violation_code))), ',') AS CODES
+  FROM violations
+  WHERE inspection_type IS NOT NULL AND violation_code IS NOT NULL AND critical_flag IS NOT NULL AND score IS NOT NULL
+    AND {DAY_SQL.format(c='inspection_date')} IS NOT NULL AND coalesce(grade NOT IN ('A', 'B', 'C'), true)
+  GROUP BY ALL)
+"""
+
+UNGRADED_OUTCOMES_SQL = f"""
+WITH p AS ({naive_bayes_scores_sql(_TRAIN_ROWS_SQL, _OUTCOME_ROWS_SQL, "rid", ("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "SCORE"))}),
+     g AS (SELECT camis, {DAY_SQL.format(c='inspection_date')} AS day, max(grade) AS grade
+           FROM violations WHERE grade IN ('A', 'B', 'C') GROUP BY ALL)
+SELECT p.CAMIS, p.INSPECTIONDATE, p.INSPECTIONTYPE, p.CRITICALFLAG, p.SCORE, p.GRADE, p.CODES,
+       p.PredictedLabel AS PREDICTEDGRADE, min(g.day) AS NEXT_DATE, arg_min(g.grade, g.day) AS NEXT_GRADE
+FROM p LEFT JOIN g ON g.camis = p.CAMIS AND g.day > p.INSPECTIONDATE
+GROUP BY p.rid, p.CAMIS, p.INSPECTIONDATE, p.INSPECTIONTYPE, p.CRITICALFLAG, p.SCORE, p.GRADE, p.CODES, p.PredictedLabel
+"""

@@ -33,6 +33,11 @@ def best_scored_model(spark: SparkSession, root: str) -> DataFrame:
     return ev.best_model(model_metrics(spark, root))
 
 
+def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often each grade really occurs when a candidate model gives it a certain probability."""
+    return ev.calibration(read_scored_rows(spark, root))
+
+
 def trial_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Model-search progress lines as a table of trials."""
     return sg.trial_leaderboard(read_search_log(spark, root))
@@ -76,6 +81,16 @@ SELECT model_name AS MODEL_NAME, label AS ACTUAL, predicted_label AS PREDICTED,
 FROM scored_rows WHERE label IS NOT NULL AND predicted_label IS NOT NULL GROUP BY ALL
 """
 
+PROBABILITY_CALIBRATION_SQL = """
+WITH c AS (SELECT model_name, label, unnest(['A', 'B', 'C']) AS grade, unnest(scores)::DOUBLE AS p
+           FROM scored_rows WHERE label IS NOT NULL AND scores IS NOT NULL)
+SELECT model_name AS MODEL_NAME, grade AS GRADE,
+       CAST(least(floor(CAST(p AS DECIMAL(38, 30)) * 10), 9) AS INTEGER) AS BIN,
+       count(*) AS CASES, avg(p) AS MEAN_PROBABILITY,
+       avg(CASE WHEN label = grade THEN 1.0 ELSE 0.0 END) AS OBSERVED_SHARE
+FROM c GROUP BY ALL
+"""
+
 BEST_SCORED_MODEL_SQL = f"""
 SELECT MODEL_NAME, LOG_LOSS, MICRO_ACCURACY FROM ({MODEL_METRICS_SQL}) m
 ORDER BY LOG_LOSS, MODEL_NAME LIMIT 1

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeline.operators import analytics, cleaning, grouping
+from gradeline.operators import analytics, cleaning, followup, grouping
 from gradeline.schemas import GROUP_KEYS
 from gradeline.session import new_work_dir
 from gradeline.sources.tables import read_violations, write_and_read_back
@@ -63,6 +63,16 @@ def split_inspections(spark: SparkSession, root: str) -> DataFrame:
     return analytics.split_inspections(cleaning.clean_violations(read_violations(spark, root)))
 
 
+def score_grade_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Share of graded groups whose score lies in the band of their grade, per inspection type."""
+    return analytics.score_grade_agreement(graded_rows(spark, root))
+
+
+def recurring_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Codes cited on two or more successive inspection dates of an establishment."""
+    return followup.recurring_violations(read_violations(spark, root))
+
+
 def repeated_output_rows(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows that repeat because name and date are not output."""
     groups = grouping.inspection_rows(cleaning.clean_violations(read_violations(spark, root)))
@@ -175,7 +185,7 @@ FROM ({_CLEAN_ROWS_SQL}) c
 GROUP BY DBA, INSPECTIONDATE, INSPECTIONTYPE, CRITICALFLAG, SCORE, GRADE
 """
 
-_DAY_SQL = (
+DAY_SQL = (
     "CASE WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') AND {c} <> '01/01/1900' "
     "THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
 )
@@ -284,9 +294,9 @@ GROUP BY a.code, b.code
 """
 
 MONTHLY_GRADE_TREND_SQL = f"""
-SELECT CAST(date_trunc('month', {_DAY_SQL.format(c='INSPECTIONDATE')}) AS DATE) AS MONTH, GRADE, count(*) AS GROUPS
+SELECT CAST(date_trunc('month', {DAY_SQL.format(c='INSPECTIONDATE')}) AS DATE) AS MONTH, GRADE, count(*) AS GROUPS
 FROM ({_GROUPS_SQL}) g
-WHERE GRADE IN ('A', 'B', 'C') AND {_DAY_SQL.format(c='INSPECTIONDATE')} IS NOT NULL
+WHERE GRADE IN ('A', 'B', 'C') AND {DAY_SQL.format(c='INSPECTIONDATE')} IS NOT NULL
 GROUP BY ALL
 """
 
@@ -295,6 +305,26 @@ SELECT GRADE, CAST(floor(SCORE / 5.0) * 5 AS INTEGER) AS SCORE_BAND, count(*) AS
 FROM ({_GROUPS_SQL}) g GROUP BY ALL
 """
 
+SCORE_GRADE_AGREEMENT_SQL = f"""
+SELECT INSPECTIONTYPE, count(*) AS GROUPS,
+       count(*) FILTER (WHERE CASE GRADE WHEN 'A' THEN SCORE BETWEEN 0 AND 13 WHEN 'B' THEN SCORE BETWEEN 14 AND 27
+                                         ELSE SCORE >= 28 END) AS AGREEING,
+       AGREEING / GROUPS AS AGREEMENT
+FROM ({GRADED_ROWS_SQL}) g GROUP BY INSPECTIONTYPE
+"""
+
+RECURRING_VIOLATIONS_SQL = f"""
+WITH r AS (SELECT camis, {DAY_SQL.format(c='inspection_date')} AS day, violation_code AS code FROM violations),
+     d AS (SELECT camis, day, lag(day) OVER (PARTITION BY camis ORDER BY day) AS before
+           FROM (SELECT DISTINCT camis, day FROM r WHERE day IS NOT NULL)),
+     c AS (SELECT DISTINCT camis, day, code FROM r WHERE day IS NOT NULL AND code IS NOT NULL),
+     s AS (SELECT c.*, CASE WHEN p.code IS NULL THEN 1 ELSE 0 END AS starts
+           FROM c JOIN d USING (camis, day) LEFT JOIN c p ON p.camis = c.camis AND p.code = c.code AND p.day = d.before),
+     n AS (SELECT *, sum(starts) OVER (PARTITION BY camis, code ORDER BY day) AS streak FROM s)
+SELECT camis AS CAMIS, code AS VIOLATION_CODE, min(day) AS FIRST_DATE, max(day) AS LAST_DATE, count(*) AS INSPECTION_DATES
+FROM n GROUP BY camis, code, streak HAVING count(*) >= 2
+"""
+
 SHARED_NAME_MERGES_SQL = f"""
 SELECT DBA, INSPECTIONDATE, INSPECTIONTYPE, CRITICALFLAG, SCORE, GRADE,
        count(DISTINCT CAMIS) AS N_ESTABLISHMENTS
@@ -312,7 +342,7 @@ FROM violations WHERE violation_code IS NOT NULL GROUP BY violation_code
 """
 
 ESTABLISHMENT_INSPECTION_HISTORY_SQL = f"""
-WITH r AS (SELECT camis, {_DAY_SQL.format(c='inspection_date')} AS day, inspection_type,
+WITH r AS (SELECT camis, {DAY_SQL.format(c='inspection_date')} AS day, inspection_type,
                   grade IN ('A', 'B', 'C') AS graded, violation_code FROM violations)
 SELECT camis AS CAMIS,
        count(DISTINCT CASE WHEN day IS NOT NULL THEN struct_pack(d := day, t := inspection_type) END) AS INSPECTIONS,
@@ -323,7 +353,7 @@ FROM r GROUP BY camis
 """
 
 ESTABLISHMENT_LATEST_GRADE_SQL = f"""
-WITH r AS (SELECT camis, {_DAY_SQL.format(c='inspection_date')} AS day, grade
+WITH r AS (SELECT camis, {DAY_SQL.format(c='inspection_date')} AS day, grade
            FROM violations WHERE grade IN ('A', 'B', 'C')),
      k AS (SELECT * FROM r WHERE day IS NOT NULL)
 SELECT camis AS CAMIS, max(day) AS LATEST_DATE,
@@ -332,7 +362,7 @@ FROM k GROUP BY camis
 """
 
 ESTABLISHMENT_GRADE_CHANGES_SQL = f"""
-WITH d AS (SELECT camis, {_DAY_SQL.format(c='inspection_date')} AS day, grade
+WITH d AS (SELECT camis, {DAY_SQL.format(c='inspection_date')} AS day, grade
            FROM violations WHERE grade IN ('A', 'B', 'C')),
      g AS (SELECT camis, day, max(grade) AS grade FROM d WHERE day IS NOT NULL GROUP BY camis, day),
      p AS (SELECT g.camis, g.day, g.grade,

@@ -47,6 +47,11 @@ def snapshot_grade_counts(spark: SparkSession, root: str) -> DataFrame:
     return sl.grade_counts(read_snapshot_lines(spark, root))
 
 
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Inspection rows that each complete run gained or lost against the one before it."""
+    return sl.snapshot_changes(read_snapshot_lines(spark, root))
+
+
 # Reference SQL (DuckDB dialect) for the snapshot reports. Fields are split
 # with the same regular expression the Spark code uses.
 _FIELDS_SQL = """regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1)"""
@@ -138,3 +143,22 @@ FROM snapshot_lines
 WHERE run_id IN ({_COMPLETE_SQL}) AND ends_with(file_name, '.csv') AND line <> ''
 GROUP BY ALL
 """
+
+_CODE_SET_SQL = (
+    "nullif(array_to_string(list_sort(list_distinct(list_filter(list_transform("
+    "string_split({c}, ','), lambda x: trim(x, ' ')), lambda x: x <> ''))), ','), '')"
+)
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH runs AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS earlier FROM ({_COMPLETE_SQL})),
+     r AS (SELECT run_id, table_name AS TABLE_NAME, {_field_sql(1)} AS INSPECTIONTYPE,
+                  {_CODE_SET_SQL.format(c=_field_sql(2))} AS CODES,
+                  {_int_sql(3)} AS CRITICALFLAG, {_int_sql(4)} AS SCORE, {_field_sql(5)} AS GRADE
+           FROM snapshot_lines WHERE table_name IN ('Graded', 'Ungraded') AND ends_with(file_name, '.csv') AND line <> ''),
+     both_sides AS (
+       SELECT runs.run_id AS RUN_ID, r.* EXCLUDE (run_id), r.run_id = runs.run_id AS now
+       FROM runs JOIN r ON r.run_id IN (runs.run_id, runs.earlier) WHERE runs.earlier IS NOT NULL)
+SELECT RUN_ID, TABLE_NAME, INSPECTIONTYPE, CODES, CRITICALFLAG, SCORE, GRADE,
+       count(*) FILTER (WHERE NOT now) AS ROWS_BEFORE, count(*) FILTER (WHERE now) AS ROWS_AFTER
+FROM both_sides GROUP BY ALL HAVING ROWS_BEFORE <> ROWS_AFTER
+"""

@@ -15,17 +15,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeline.functions.columns import inspection_day
 from gradeline.models import features as fe
+from gradeline.models.backtest import naive_bayes_backtest
 from gradeline.models.linear import fit_logistic_regression, fit_naive_bayes, fit_naive_bayes_grid
 from gradeline.models.persistence import save_model
 from gradeline.models.search import DEFAULT_CANDIDATES, fit_candidate, run_search
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
 from gradeline.operators import evaluation as ev
+from gradeline.operators.cleaning import clean_violations
+from gradeline.operators.grouping import inspection_rows, is_graded
 from gradeline.plans.snapshots import PARSE_GRADED_LINES_SQL, parse_graded_lines
 from gradeline.schemas import MODEL_INPUT_DDL
 from gradeline.session import stable_work_dir
 from gradeline.sources.csv_io import read_training_csv
 from gradeline.sources.snapshots import select_run, table_folder
+from gradeline.sources.tables import read_violations
 
 SEARCH_BUDGET_SECONDS = 600.0
 SMOOTHING_GRID = [0.1, 0.5, 1.0, 2.0, 5.0]
@@ -159,6 +164,16 @@ def naive_bayes_smoothing_search(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "SMOOTHING double, VALIDATION_LOG_LOSS double, IS_BEST boolean")
 
 
+def grade_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well naive Bayes, knowing only earlier inspections, predicts each quarter's grades."""
+    groups = inspection_rows(clean_violations(read_violations(spark, root))).where(is_graded())
+    rows = groups.select(
+        inspection_day("INSPECTIONDATE").alias("day"), F.col("INSPECTIONTYPE").alias("InspectionType"), F.col("CODES").alias("Codes"),
+        F.col("CRITICALFLAG").alias("CriticalFlag"), F.col("SCORE").alias("InspectionScore"), F.col("GRADE").alias("Label"),
+    )
+    return naive_bayes_backtest(rows.where("day is not null")).withColumnRenamed("PERIOD", "QUARTER")
+
+
 def model_search(spark: SparkSession, root: str) -> DataFrame:
     """Trials of the budgeted search: trainer, validation log loss, seconds, best mark."""
     train = train_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)

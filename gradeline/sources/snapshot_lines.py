@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeline.functions.columns import clean_field, csv_field, csv_fields, decimal_text, integer_text
+from gradeline.functions.columns import clean_field, code_array, csv_field, csv_fields, decimal_text, integer_text
 from gradeline.sources.snapshots import SUCCESS_MARKER, NoCompleteRunError
 
 GRADED = "Graded"
@@ -195,3 +195,32 @@ def grade_counts(lines: DataFrame) -> DataFrame:
         .groupBy(F.col("run_id").alias("RUN_ID"), F.col("table_name").alias("TABLE_NAME"), F.col("f5").alias("GRADE"))
         .agg(F.count(F.lit(1)).alias("LINES"))
     )
+
+
+def snapshot_changes(lines: DataFrame) -> DataFrame:
+    """Rows that each complete run holds more or less often than the complete run before it.
+
+    Rows are compared whole but for the order of their codes, and repeated rows count as
+    often as they occur. Every distinct row is counted once for each run; that count is what
+    the run has, and what the next run had before.
+    """
+    # One row per run: this window spans run metadata only.
+    in_order = Window.orderBy("run_id")
+    runs = complete_runs(lines).select(
+        "run_id", F.lead("run_id").over(in_order).alias("next_run"), (F.row_number().over(in_order) > 1).alias("has_earlier")
+    )
+    picked = lines.where(F.col("table_name").isin(GRADED, UNGRADED) & data_file(".csv")).join(runs, "run_id")
+    codes = F.nullif(F.array_join(F.array_sort(code_array("f2")), ","), F.lit(""))
+    rows = parse_fields(picked, "integer").select(
+        "run_id", "next_run", "has_earlier",
+        F.col("table_name").alias("TABLE_NAME"), F.col("f1").alias("INSPECTIONTYPE"), codes.alias("CODES"),
+        F.col("f3").alias("CRITICALFLAG"), F.col("f4").alias("SCORE"), F.col("f5").alias("GRADE"),
+    )
+    key = rows.columns[3:]
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    none = F.lit(0).cast("long")
+    after = F.struct(F.when(F.col("has_earlier"), F.col("run_id")).alias("RUN_ID"), none.alias("before"), F.col("n").alias("after"))
+    before = F.struct(F.col("next_run").alias("RUN_ID"), F.col("n").alias("before"), none.alias("after"))
+    sides = counted.select(*key, F.inline(F.array(after, before))).where("RUN_ID is not null")
+    compared = sides.groupBy("RUN_ID", *key).agg(F.sum("before").alias("ROWS_BEFORE"), F.sum("after").alias("ROWS_AFTER"))
+    return compared.where("ROWS_BEFORE != ROWS_AFTER")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gradeline.plans import etl, inspections
+from gradeline.plans import enrichment, etl, inspections
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -51,6 +51,9 @@ CASES = [
         inspections.establishment_grade_changes,
         inspections.ESTABLISHMENT_GRADE_CHANGES_SQL,
     ),
+    ("score_grade_agreement", inspections.score_grade_agreement, inspections.SCORE_GRADE_AGREEMENT_SQL),
+    ("recurring_violations", inspections.recurring_violations, inspections.RECURRING_VIOLATIONS_SQL),
+    ("ungraded_outcomes", enrichment.ungraded_outcomes, enrichment.UNGRADED_OUTCOMES_SQL),
     ("raw_value_audit", inspections.raw_value_audit, inspections.RAW_VALUE_AUDIT_SQL),
     ("duplicate_raw_rows", inspections.duplicate_raw_rows, inspections.DUPLICATE_RAW_ROWS_SQL),
     ("etl_job", etl.etl_job, etl.ETL_JOB_SQL),

@@ -111,7 +111,7 @@ def test_approximate_reports_are_within_bounds(spark, folder):
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
-    day = inspections._DAY_SQL.format(c="inspection_date")
+    day = inspections.DAY_SQL.format(c="inspection_date")
     months = dict(
         _duck(
             root,

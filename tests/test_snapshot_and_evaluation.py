@@ -13,6 +13,8 @@ CASES = [
     ("model_input_rows", snapshots.model_input_rows, snapshots.MODEL_INPUT_ROWS_SQL),
     ("snapshot_line_quarantine", snapshots.snapshot_line_quarantine, snapshots.SNAPSHOT_LINE_QUARANTINE_SQL),
     ("snapshot_grade_counts", snapshots.snapshot_grade_counts, snapshots.SNAPSHOT_GRADE_COUNTS_SQL),
+    ("snapshot_changes", snapshots.snapshot_changes, snapshots.SNAPSHOT_CHANGES_SQL),
+    ("probability_calibration", evaluation.probability_calibration, evaluation.PROBABILITY_CALIBRATION_SQL),
     ("model_metrics", evaluation.model_metrics, evaluation.MODEL_METRICS_SQL),
     ("class_report", evaluation.class_report, evaluation.CLASS_REPORT_SQL),
     ("confusion_matrix", evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
