@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeline.models.linear import fit_naive_bayes
-from gradeline.models.persistence import load_model, save_model, saved_model_exists, saved_model_id
+from gradeline.models.persistence import load_model, save_model, saved_model_id
 from gradeline.operators import cleaning, followup, grouping
 from gradeline.plans.etl import run_etl
 from gradeline.plans.inspections import DAY_SQL, UNGRADED_WITH_MISSING_GRADES_SQL
@@ -26,10 +26,10 @@ from gradeline.plans.training import (
     TRAIN_TEST_SPLIT_SQL,
     model_path,
     naive_bayes_scores_sql,
-    run_training,
     split_rows,
     train_from_snapshot_files,
     train_rows,
+    trained_model,
 )
 from gradeline.schemas import UNGRADED_DDL
 from gradeline.session import list_dir, new_work_dir, stable_work_dir
@@ -48,14 +48,6 @@ def _model_tag(spark: SparkSession, root: str) -> str:
     return f"model_{saved_model_id(spark, model_path(spark, root))}"
 
 
-def trained_model(spark: SparkSession, root: str):
-    """The model saved by the training job for ``root``; trains and saves it if absent."""
-    path = model_path(spark, root)
-    if not saved_model_exists(spark, path):
-        run_training(spark, root, path)
-    return load_model(spark, path)
-
-
 def enrich(model, rows: DataFrame, cols: tuple[str, ...] = UNGRADED_INPUTS, keep: list[str] | None = None) -> DataFrame:
     """Add PREDICTEDGRADE to ``rows``; the rows' own grade is not used."""
     scored = model.transform(rows, cols=cols, prediction="PREDICTEDGRADE", scores="_scores")
@@ -95,6 +87,22 @@ def file_pipeline_job(spark: SparkSession, root: str) -> DataFrame:
     return read_headerless_csv(spark, f"{enriched}/{run_id}", ENRICHED_DDL)
 
 
+def full_grading_run(spark: SparkSession, root: str) -> DataFrame:
+    """From raw violations to a grade for every inspection without a letter grade.
+
+    The violations become a new run of a snapshot store, whose Ungraded table also holds
+    inspections without any grade. The model is trained on that run's Graded files, saved,
+    loaded again and applied to its Ungraded files. Returns the enriched rows as read back.
+    """
+    store = stable_work_dir(spark, "full_snapshots", root)
+    run_id = run_etl(spark, read_violations(spark, root), store, keep_missing_grades=True)
+    models = stable_work_dir(spark, "full_models", root)
+    saved = train_from_snapshot_files(spark, store, models, run_id=run_id)["model_path"]
+    enriched = stable_work_dir(spark, "full_enriched", root)
+    enrich_snapshot_files(spark, load_model(spark, saved), store, enriched, run_id)
+    return read_headerless_csv(spark, f"{enriched}/{run_id}", ENRICHED_DDL)
+
+
 def backfill(spark: SparkSession, model, lines: DataFrame, out_root: str) -> list[int]:
     """Enrich every complete run that has no output under ``out_root`` yet, in one job.
 

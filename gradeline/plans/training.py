@@ -19,8 +19,8 @@ from gradeline.functions.columns import inspection_day
 from gradeline.models import features as fe
 from gradeline.models.backtest import naive_bayes_backtest
 from gradeline.models.linear import fit_logistic_regression, fit_naive_bayes, fit_naive_bayes_grid
-from gradeline.models.persistence import save_model
-from gradeline.models.search import DEFAULT_CANDIDATES, fit_candidate, run_search
+from gradeline.models.persistence import load_model, save_model, saved_model_exists
+from gradeline.models.search import DEFAULT_CANDIDATES, fit_candidate, run_search, validation_log_loss
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
 from gradeline.operators import evaluation as ev
 from gradeline.operators.cleaning import clean_violations
@@ -28,9 +28,10 @@ from gradeline.operators.grouping import inspection_rows, is_graded
 from gradeline.plans.snapshots import PARSE_GRADED_LINES_SQL, parse_graded_lines
 from gradeline.schemas import MODEL_INPUT_DDL
 from gradeline.session import stable_work_dir
+from gradeline.sources import snapshot_lines as sl
 from gradeline.sources.csv_io import read_training_csv
 from gradeline.sources.snapshots import select_run, table_folder
-from gradeline.sources.tables import read_violations
+from gradeline.sources.tables import read_snapshot_lines, read_violations
 
 SEARCH_BUDGET_SECONDS = 600.0
 SMOOTHING_GRID = [0.1, 0.5, 1.0, 2.0, 5.0]
@@ -60,7 +61,7 @@ def inner_split(train: DataFrame, salt: str = "7", validation_buckets: int = 200
 
 # Changes with the saved-model format and the search settings, so a model saved
 # under other settings is never picked up as this job's output.
-MODEL_FORMAT = "1"
+MODEL_FORMAT = "2"
 
 
 def _search_fingerprint() -> str:
@@ -206,6 +207,11 @@ def run_training(
     )
 
 
+def read_training_files(spark: SparkSession, snapshot_root: str, run_id: int) -> DataFrame:
+    """The Graded files of one run of a snapshot store as training rows."""
+    return fe.training_rows(read_training_csv(spark, table_folder(snapshot_root, run_id, "Graded"), MODEL_INPUT_DDL))
+
+
 def train_from_snapshot_files(
     spark: SparkSession,
     snapshot_root: str,
@@ -214,11 +220,25 @@ def train_from_snapshot_files(
     budget_seconds: float = SEARCH_BUDGET_SECONDS,
     max_trials: int | None = None,
     on_trial=None,
+    run_id: int | None = None,
 ) -> dict:
-    """Train on the Graded files of the earliest complete run of a snapshot store."""
-    run = select_run(spark, snapshot_root, "earliest")
-    rows = read_training_csv(spark, table_folder(snapshot_root, run, "Graded"), MODEL_INPUT_DDL)
-    return train_from_rows(spark, fe.training_rows(rows), path, candidates, budget_seconds, max_trials, on_trial)
+    """Train on the Graded files of a run of a snapshot store (default: the earliest complete one)."""
+    run = select_run(spark, snapshot_root, "earliest", run_id)
+    rows = read_training_files(spark, snapshot_root, run)
+    return train_from_rows(spark, rows, path, candidates, budget_seconds, max_trials, on_trial)
+
+
+def choose_model(
+    train: DataFrame,
+    candidates: list[tuple[str, dict]] = DEFAULT_CANDIDATES,
+    budget_seconds: float = SEARCH_BUDGET_SECONDS,
+    max_trials: int | None = None,
+    on_trial=None,
+):
+    """Search for the best candidate within the train rows and refit it on all of them: the model and the search's result."""
+    inner, validation = inner_split(train)
+    result = run_search(inner, validation, candidates, budget_seconds, max_trials, on_trial, vocabulary=fe.indicator_vocabulary(inner))
+    return fit_candidate(*result.best_candidate, train), result
 
 
 def train_from_rows(
@@ -234,26 +254,16 @@ def train_from_rows(
 
     ``rows`` are training rows (model input fields and Label). Returns the
     summary (best trainer, validation and test metrics, split sizes), the
-    trials and the saved model's path.
+    trials and the saved version's path.
     """
     split = fe.train_test_split(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = split.where(~F.col("IS_TEST"))
-        test = split.where(F.col("IS_TEST"))
-        inner, validation = inner_split(train)
-        result = run_search(inner, validation, candidates, budget_seconds, max_trials, on_trial,
-                            vocabulary=fe.indicator_vocabulary(inner))
-        family, settings = result.best_candidate
-        model = fit_candidate(family, settings, train)
-        scored = model.transform(test).withColumn("model_name", F.lit(model.name))
+        model, result = choose_model(split.where(~F.col("IS_TEST")), candidates, budget_seconds, max_trials, on_trial)
+        scored = model.transform(split.where(F.col("IS_TEST"))).withColumn("model_name", F.lit(model.name))
         cells = ev.confusion_cells(scored, label="Label", predicted="PredictedLabel", scores="Scores")
         metrics = ev.model_metrics(cells).collect()
-        counts = split.groupBy("IS_TEST").count().collect()
-        n_test = sum(r["count"] for r in counts if r["IS_TEST"])
-        n_train = sum(r["count"] for r in counts if not r["IS_TEST"])
-        # The trial record (trainer, validation log loss, seconds) is kept beside the model.
-        result.leaderboard(spark).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/trials")
-        save_model(spark, model, path)
+        n_train, n_test = _split_sizes(split)
+        version = save_model(spark, model, path, trials=result.leaderboard(spark))
         best = result.best_trial
         return {
             "BEST_TRAINER": best.trainer,
@@ -263,13 +273,69 @@ def train_from_rows(
             "N_TRAIN": n_train,
             "N_TEST": n_test,
             "trials": result.trials,
-            "model_path": path,
+            "model_path": version,
             "model": model,
         }
     finally:
         split.unpersist()
 
 
+def _split_sizes(split: DataFrame) -> tuple[int, int]:
+    """Numbers of train and test rows."""
+    counts = {r["IS_TEST"]: r["count"] for r in split.groupBy("IS_TEST").count().collect()}
+    return counts.get(False, 0), counts.get(True, 0)
+
+
+def trained_model(spark: SparkSession, root: str):
+    """The model saved by the training job for ``root``; trains and saves it if absent."""
+    path = model_path(spark, root)
+    if not saved_model_exists(spark, path):
+        run_training(spark, root, path)
+    return load_model(spark, path)
+
+
+def refresh_model(
+    spark: SparkSession,
+    current,
+    rows: DataFrame,
+    path: str,
+    candidates: list[tuple[str, dict]] = DEFAULT_CANDIDATES,
+    budget_seconds: float = SEARCH_BUDGET_SECONDS,
+    max_trials: int | None = None,
+) -> dict:
+    """Train on ``rows`` and save the new model only if it beats ``current`` on the same held-out rows.
+
+    Both models are compared by log loss on the test rows, which take no part in the new
+    model's fit or choice. Until the new one is saved completely, the old one stays in use.
+    """
+    split = fe.train_test_split(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_train, n_test = _split_sizes(split)
+        if not n_train or not n_test:
+            raise ValueError(f"too few graded rows to compare models: {n_train} to train on, {n_test} to test on")
+        new, result = choose_model(split.where(~F.col("IS_TEST")), candidates, budget_seconds, max_trials)
+        test = split.where(F.col("IS_TEST"))
+        losses = [validation_log_loss(model, test) for model in (current, new)]
+        promoted = losses[1] < losses[0]
+        if promoted:
+            save_model(spark, new, path, trials=result.leaderboard(spark))
+        return {"N_TRAIN": n_train, "N_TEST": n_test, "CURRENT_LOG_LOSS": losses[0], "NEW_LOG_LOSS": losses[1], "PROMOTED": promoted}
+    finally:
+        split.unpersist()
+
+
+def model_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain on the latest complete run and keep the better of the new and the saved model; one summary row."""
+    current = trained_model(spark, root)
+    lines = read_snapshot_lines(spark, root)
+    run_id = sl.select_run(lines, "latest")
+    out = refresh_model(spark, current, fe.training_rows(sl.parse_graded(lines, run_id)), model_path(spark, root))
+    return spark.createDataFrame(
+        [(run_id, *out.values())],
+        "RUN_ID long, N_TRAIN long, N_TEST long, CURRENT_LOG_LOSS double, NEW_LOG_LOSS double, PROMOTED boolean",
+    )
+
+
 def training_job(spark: SparkSession, root: str) -> DataFrame:
     """Train, select, evaluate and save the grade model; one summary row."""
     out = run_training(spark, root)
