@@ -9,6 +9,9 @@ nothing at scoring time.
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from gradeline.schemas import GRADED_LABELS
 
 FLAG_FEATURE = "critical_flag"
 SCORE_FEATURE = "score"
+ROWS_FEATURE = "__rows__"
 INPUT_COLUMNS = ("InspectionType", "Codes", "CriticalFlag", "InspectionScore")
 
 
@@ -79,16 +83,6 @@ def feature_vocabulary(train: DataFrame) -> DataFrame:
     )
 
 
-def indicator_vocabulary(train: DataFrame) -> list[str]:
-    """Sorted type and code feature names of the train rows.
-
-    The vocabulary is model state: it is bounded by the number of distinct
-    types and codes, not by the number of rows, and every scorer needs it.
-    """
-    vocab = train.select(F.explode(tokens()).alias("t")).distinct().orderBy("t").collect()
-    return [r["t"] for r in vocab]
-
-
 def label_index(train: DataFrame) -> DataFrame:
     """Labels present in the train rows, numbered by code-point order, with their row counts."""
     counts = train.groupBy(F.col("Label").alias("LABEL")).agg(F.count(F.lit(1)).alias("TRAIN_ROWS"))
@@ -97,10 +91,6 @@ def label_index(train: DataFrame) -> DataFrame:
     return counts.select("LABEL", (F.row_number().over(order) - 1).cast("int").alias("LABEL_INDEX"), "TRAIN_ROWS")
 
 
-def present_labels(train: DataFrame) -> list[str]:
-    return sorted(r["Label"] for r in train.select("Label").distinct().collect())
-
-
 def vectorize(df: DataFrame, vocabulary: list[str], cols: tuple[str, ...] = INPUT_COLUMNS, out: str = "features") -> DataFrame:
     """Feature vectors for MLlib: indicators in vocabulary order, then flag and score.
 
@@ -118,3 +108,67 @@ def vectorize(df: DataFrame, vocabulary: list[str], cols: tuple[str, ...] = INPU
 
 def feature_names(vocabulary: list[str]) -> list[str]:
     return [*vocabulary, FLAG_FEATURE, SCORE_FEATURE]
+
+
+def feature_sums(train: DataFrame, cols: tuple[str, ...] = INPUT_COLUMNS) -> DataFrame:
+    """Per label and feature, the sum of the feature over the label's train rows, plus a
+    row-count pseudo feature per label: one aggregation with map-side combine, whose
+    result is bounded by labels times features, not by rows."""
+    entries = F.concat(
+        feature_entries(cols), F.array(F.struct(F.lit(ROWS_FEATURE).alias("feature"), F.lit(1.0).alias("value")))
+    )
+    exploded = train.select("Label", F.explode(entries).alias("e")).select("Label", "e.feature", "e.value")
+    return exploded.groupBy("Label", "feature").agg(F.sum("value").alias("s"))
+
+
+class TrainSet:
+    """Train rows, made ready once for any number of fits.
+
+    Sums and vectors are only computed if a fit asks for them.
+    """
+
+    #: Rows of one partition of the vectors, about.
+    PARTITION_ROWS = 100_000
+
+    def __init__(self, rows: DataFrame, cols: tuple[str, ...] = INPUT_COLUMNS):
+        self.rows, self.cols = rows, cols
+
+    @classmethod
+    def of(cls, train: DataFrame | TrainSet, cols: tuple[str, ...] = INPUT_COLUMNS) -> TrainSet:
+        return train if isinstance(train, cls) else cls(train, cols)
+
+    @cached_property
+    def sums(self) -> dict[str, dict[str, float]]:
+        """For each feature, its sum over the rows of each label."""
+        found: dict[str, dict[str, float]] = {}
+        for r in feature_sums(self.rows, self.cols).collect():
+            found.setdefault(r["feature"], {})[r["Label"]] = r["s"] or 0.0
+        return found
+
+    @property
+    def labels(self) -> list[str]:
+        return sorted(self.sums.get(ROWS_FEATURE, {}))
+
+    @property
+    def vocabulary(self) -> list[str]:
+        """Sorted type and code feature names of the rows."""
+        return sorted(set(self.sums) - {FLAG_FEATURE, SCORE_FEATURE, ROWS_FEATURE})
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """``Label``, ``label_idx`` and ``features`` of every row, kept until :meth:`release`.
+
+        Tree fits draw rows by partition and position, so one seed only repeats a fit if
+        equal rows always lie in the same places. These follow from the rows alone: their
+        number sets the number of partitions, their hash the partition and order.
+        """
+        place = F.xxhash64(*self.rows.columns)
+        partitions = 1 + int(sum(self.sums.get(ROWS_FEATURE, {}).values())) // self.PARTITION_ROWS
+        settled = self.rows.repartition(partitions, place).sortWithinPartitions(place, *self.rows.columns)
+        index = F.array_position(F.array(*[F.lit(x) for x in self.labels]), F.col("Label")) - 1
+        data = vectorize(settled, self.vocabulary, self.cols).select("Label", index.cast("double").alias("label_idx"), "features")
+        return data.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        if "vectors" in self.__dict__:
+            self.vectors.unpersist()

@@ -2,9 +2,8 @@
 
 Both score a row as ``bias(k) + sum_j x_j * weight(k, j)`` per label ``k``
 and turn the scores into probabilities with a softmax. The fitted model is
-compiled into one SQL expression: per label, a map from type and code
-feature names to weights (looked up once per type and code of the row) plus
-the two numeric terms. Scoring is therefore a plain projection inside
+compiled into one SQL expression: the weights of the row's type and codes,
+looked up in a constant, plus the two numeric terms. Scoring is therefore a plain projection inside
 whole-stage code generation, with no shuffle, no join against a weight
 table and no Python in the data path. The same expression backs the
 ``PredictGrade`` session function.
@@ -19,26 +18,16 @@ from __future__ import annotations
 
 import json
 import math
+import zlib
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeline.models.features import (
-    FLAG_FEATURE,
-    INPUT_COLUMNS,
-    SCORE_FEATURE,
-    feature_entries,
-    feature_names,
-    indicator_vocabulary,
-    present_labels,
-    vectorize,
-)
-from gradeline.models.sql_function import register, sql_double, sql_string
+from gradeline.models.features import FLAG_FEATURE, INPUT_COLUMNS, ROWS_FEATURE, SCORE_FEATURE, TrainSet, feature_names
+from gradeline.models.sql_function import codes_sql, register, sql_double, sql_string
 from gradeline.schemas import GRADED_LABELS
 
-_ROWS = "__rows__"
-
 
 class LinearGradeModel:
     """A fitted linear classifier over the inspection features."""
@@ -89,38 +78,22 @@ class LinearGradeModel:
     def raw_scores_sql(self, t: str, c: str, f: str, s: str) -> str:
         """SQL for the array of per-label scores, for input expressions ``t, c, f, s``.
 
-        Each type and code of the row costs one map lookup that returns the
-        weights of all labels at once; the map literals are folded into
-        constants by the optimizer.
+        The weights are one constant: a hash table from feature names to a weight for
+        each label. The expression therefore stays the same size however many features
+        there are, and a row looks up each of its features in a short map.
         """
-        k_count = len(self.labels)
-        fi = self.features.index(FLAG_FEATURE)
-        si = self.features.index(SCORE_FEATURE)
-
-        def weight_map(prefix: str) -> str:
-            entries = [(n[len(prefix):], j) for j, n in enumerate(self.features) if n.startswith(prefix)]
-            if not entries:
-                return "CAST(map() AS MAP<STRING, ARRAY<DOUBLE>>)"
-            keys = ", ".join(sql_string(name) for name, _ in entries)
-            vals = ", ".join(
-                "array(" + ", ".join(sql_double(self.weights[k][j]) for k in range(k_count)) + ")"
-                for _, j in entries
-            )
-            return f"map_from_arrays(array({keys}), array({vals}))"
-
-        zeros = "array(" + ", ".join(["0D"] * k_count) + ")"
+        buckets: list[dict] = [{} for _ in range(len(self.features))]
+        for j, name in enumerate(self.features):
+            buckets[zlib.crc32(name.encode()) % len(buckets)][name] = [row[j] for row in self.weights]
+        data = f"from_json({sql_string(json.dumps({'w': buckets}))}, 'w ARRAY<MAP<STRING, ARRAY<DOUBLE>>>').w"
+        of = lambda name: f"try_element_at(({data})[CAST(crc32({name}) % {len(buckets)} AS INT)], {name})"
+        fi, si = self.features.index(FLAG_FEATURE), self.features.index(SCORE_FEATURE)
         base = "array(" + ", ".join(
-            f"{sql_double(self.biases[k])} + {sql_double(self.weights[k][fi])} * CAST({f} AS DOUBLE)"
-            f" + {sql_double(self.weights[k][si])} * CAST({s} AS DOUBLE)"
-            for k in range(k_count)
+            f"{sql_double(bias)} + {sql_double(row[fi])} * CAST({f} AS DOUBLE) + {sql_double(row[si])} * CAST({s} AS DOUBLE)"
+            for bias, row in zip(self.biases, self.weights)
         ) + ")"
-        codes = f"array_distinct(filter(transform(split({c}, ','), x -> trim(x)), x -> x <> ''))"
-        type_w = f"coalesce(try_element_at({weight_map('type=')}, {t}), {zeros})"
-        code_w = (
-            f"aggregate({codes}, {zeros}, (acc, x) -> "
-            f"zip_with(acc, coalesce(try_element_at({weight_map('code=')}, x), {zeros}), (a, b) -> a + b))"
-        )
-        return f"zip_with(zip_with({base}, {type_w}, (a, b) -> a + b), {code_w}, (a, b) -> a + b)"
+        present = f"concat(array(concat('type=', {t})), transform({codes_sql(c)}, x -> concat('code=', x)))"
+        return f"aggregate({present}, {base}, (sums, x) -> coalesce(zip_with(sums, {of('x')}, (a, b) -> a + b), sums))"
 
     def predicted_label_sql(self, t: str, c: str, f: str, s: str) -> str:
         """SQL for the predicted label: the highest score, ties to the first label in
@@ -181,31 +154,18 @@ class LinearGradeModel:
 # ------------------------------------------------------------------- fitting
 
 
-def naive_bayes_sums(train: DataFrame, cols: tuple[str, ...] = INPUT_COLUMNS) -> DataFrame:
-    """Per label and feature, the sum of the feature over the label's train rows, plus a
-    row-count pseudo feature per label: one aggregation with map-side combine, whose
-    result is bounded by labels times features, not by rows."""
-    entries = F.concat(
-        feature_entries(cols), F.array(F.struct(F.lit(_ROWS).alias("feature"), F.lit(1.0).alias("value")))
-    )
-    exploded = train.select("Label", F.explode(entries).alias("e")).select("Label", "e.feature", "e.value")
-    return exploded.groupBy("Label", "feature").agg(F.sum("value").alias("s"))
-
-
-def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0, cols: tuple[str, ...] = INPUT_COLUMNS) -> LinearGradeModel:
+def fit_naive_bayes(train: DataFrame | TrainSet, smoothing: float = 1.0, cols: tuple[str, ...] = INPUT_COLUMNS) -> LinearGradeModel:
     """Multinomial naive Bayes with additive smoothing ``a``:
     prior(k) = ln((n_k + a) / (N + K a)), weight(k, j) = ln((s_kj + a) / (sum_j s_kj + D a))."""
     return fit_naive_bayes_grid(train, [smoothing], cols)[0]
 
 
 def fit_naive_bayes_grid(
-    train: DataFrame, smoothings: list[float], cols: tuple[str, ...] = INPUT_COLUMNS
+    train: DataFrame | TrainSet, smoothings: list[float], cols: tuple[str, ...] = INPUT_COLUMNS
 ) -> list[LinearGradeModel]:
     """One naive Bayes model for each smoothing, all from one aggregation of the train rows."""
-    sums: dict[str, dict[str, float]] = {}
-    for r in naive_bayes_sums(train, cols).collect():
-        sums.setdefault(r["feature"], {})[r["Label"]] = r["s"] or 0.0
-    counts = sums.pop(_ROWS, {})
+    sums = dict(TrainSet.of(train, cols).sums)
+    counts = sums.pop(ROWS_FEATURE, {})
     return [_smoothed(sums, counts, float(a)) for a in smoothings]
 
 
@@ -227,19 +187,16 @@ def _smoothed(sums: dict[str, dict[str, float]], counts: dict[str, float], a: fl
 
 
 def fit_logistic_regression(
-    train: DataFrame,
+    train: DataFrame | TrainSet,
     l2: float = 0.005,
     max_iter: int = 1000,
     tol: float = 1e-10,
     cols: tuple[str, ...] = INPUT_COLUMNS,
-    vocabulary: list[str] | None = None,
 ) -> LinearGradeModel:
     """Multinomial logistic regression minimising mean log loss + ``l2`` * sum of squared
     coefficients (intercepts unpenalised, features unscaled), fitted with MLlib."""
-    labels = present_labels(train)
-    vocab = vocabulary if vocabulary is not None else indicator_vocabulary(train)
-    index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("Label")) - 1
-    data = vectorize(train, vocab, cols).withColumn("label_idx", index.cast("double"))
+    ready = TrainSet.of(train, cols)
+    labels, vocab = ready.labels, ready.vocabulary
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label_idx",
@@ -251,7 +208,11 @@ def fit_logistic_regression(
         maxIter=max_iter,
         tol=tol,
     )
-    fitted = lr.fit(data)
+    try:
+        fitted = lr.fit(ready.vectors)
+    finally:
+        if ready is not train:
+            ready.release()
     coef = fitted.coefficientMatrix.toArray()
     intercepts = list(fitted.interceptVector.toArray())
     if len(labels) == 1:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.functions.columns import log_loss_term
+from gradeline.models.features import TrainSet
 from gradeline.models.linear import fit_logistic_regression, fit_naive_bayes
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
 from gradeline.operators.evaluation import true_class_probability
@@ -38,17 +39,17 @@ DEFAULT_CANDIDATES: list[tuple[str, dict]] = [
 ]
 
 
-def fit_candidate(family: str, settings: dict, train: DataFrame, vocabulary: list[str] | None = None):
+def fit_candidate(family: str, settings: dict, train: DataFrame | TrainSet):
     """Fit one candidate on ``train``."""
-    if family == "naive_bayes":
-        return fit_naive_bayes(train, **settings)
-    if family == "logistic_regression":
-        return fit_logistic_regression(train, vocabulary=vocabulary, **settings)
-    if family == "random_forest":
-        return fit_random_forest(train, vocabulary=vocabulary, **settings)
-    if family == "boosted_trees":
-        return fit_boosted_trees(train, vocabulary=vocabulary, **settings)
-    raise ValueError(f"unknown model family {family!r}")
+    fits = {
+        "naive_bayes": fit_naive_bayes,
+        "logistic_regression": fit_logistic_regression,
+        "random_forest": fit_random_forest,
+        "boosted_trees": fit_boosted_trees,
+    }
+    if family not in fits:
+        raise ValueError(f"unknown model family {family!r}")
+    return fits[family](train, **settings)
 
 
 def trainer_name(family: str, settings: dict) -> str:
@@ -102,7 +103,6 @@ def run_search(
     budget_seconds: float = 600.0,
     max_trials: int | None = None,
     on_trial: Callable[[Trial], None] | None = None,
-    vocabulary: list[str] | None = None,
     parallelism: int = 4,
 ) -> SearchResult:
     """Fit candidates until the budget or the trial cap is reached.
@@ -112,13 +112,16 @@ def run_search(
     trial checks the deadline when it starts and is skipped once it has
     passed; the first trial always runs. Trials keep their candidate order
     as their number, and the winner is the lowest loss with ties to the
-    earlier trial, whatever order the trials finish in.
+    earlier trial, whatever order the trials finish in. All trials share one set of
+    feature sums and vectors.
     """
     deadline = time.monotonic() + budget_seconds
     chosen = list(enumerate(candidates, start=1))
     if max_trials:
         chosen = chosen[:max_trials]
     lock = threading.Lock()
+    shared = TrainSet(inner_train)
+    shared.vectors  # made before the trials start, as they run side by side
     done: list[tuple[Trial, object, tuple[str, dict]]] = []
 
     def attempt(number: int, family: str, settings: dict) -> None:
@@ -126,7 +129,7 @@ def run_search(
             return
         start = time.monotonic()
         try:
-            model = fit_candidate(family, settings, inner_train, vocabulary)
+            model = fit_candidate(family, settings, shared)
             loss = validation_log_loss(model, validation)
             error = None
         except Exception as exc:  # a failed trial is recorded, not fatal
@@ -140,6 +143,7 @@ def run_search(
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for future in [pool.submit(attempt, n, fam, st) for n, (fam, st) in chosen]:
             future.result()
+    shared.release()
 
     result = SearchResult()
     for trial, model, candidate in sorted(done, key=lambda d: d[0].trial):

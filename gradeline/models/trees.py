@@ -14,8 +14,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -26,15 +24,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeline.models.features import INPUT_COLUMNS, feature_names, indicator_vocabulary, present_labels, vectorize
+from gradeline.models.features import INPUT_COLUMNS, TrainSet, feature_names, vectorize
 from gradeline.models.sql_function import argmax_label_sql, register, tree_nodes, trees_sql
 from gradeline.schemas import GRADED_LABELS
 
 
-def _label_index(labels: list[str]):
-    return (F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("Label")) - 1).cast("double")
-
-
 def _finish(
     scored: DataFrame,
     probs,
@@ -181,33 +175,22 @@ class BoostedGradeModel:
         return cls(models, meta["labels"], meta["vocabulary"], meta["settings"])
 
 
-def settled(train: DataFrame, partitions: int = 16) -> DataFrame:
-    """The same rows in the same places, however they were dealt before.
-
-    Tree fits draw rows by partition and position, so one seed only repeats a fit then.
-    """
-    place = F.xxhash64(*train.columns)
-    return train.repartition(partitions, place).sortWithinPartitions(place, *train.columns)
-
-
-def fit_random_forest(
-    train: DataFrame, trees: int = 20, depth: int = 6, seed: int = 42, vocabulary: list[str] | None = None
-) -> ForestGradeModel:
-    labels = present_labels(train)
-    vocab = vocabulary if vocabulary is not None else indicator_vocabulary(train)
-    data = vectorize(settled(train), vocab).withColumn("label_idx", _label_index(labels))
+def fit_random_forest(train: DataFrame | TrainSet, trees: int = 20, depth: int = 6, seed: int = 42) -> ForestGradeModel:
+    ready = TrainSet.of(train)
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label_idx", numTrees=trees, maxDepth=depth, seed=seed
     )
-    return ForestGradeModel(rf.fit(data), labels, vocab, {"trees": trees, "depth": depth, "seed": seed})
+    try:
+        fitted = rf.fit(ready.vectors)
+    finally:
+        if ready is not train:
+            ready.release()
+    return ForestGradeModel(fitted, ready.labels, ready.vocabulary, {"trees": trees, "depth": depth, "seed": seed})
 
 
-def fit_boosted_trees(
-    train: DataFrame, iterations: int = 5, depth: int = 3, seed: int = 42, vocabulary: list[str] | None = None
-) -> BoostedGradeModel:
-    labels = present_labels(train)
-    vocab = vocabulary if vocabulary is not None else indicator_vocabulary(train)
-    data = vectorize(settled(train), vocab).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_boosted_trees(train: DataFrame | TrainSet, iterations: int = 5, depth: int = 3, seed: int = 42) -> BoostedGradeModel:
+    ready = TrainSet.of(train)
+    labels, data = ready.labels, ready.vectors
 
     def fit_one(label: str) -> GBTClassificationModel:
         one = data.withColumn("is_label", (F.col("Label") == label).cast("double"))
@@ -222,5 +205,6 @@ def fit_boosted_trees(
         with ThreadPoolExecutor(max_workers=len(labels) or 1) as pool:
             models = list(pool.map(fit_one, labels))
     finally:
-        data.unpersist()
-    return BoostedGradeModel(models, labels, vocab, {"iterations": iterations, "depth": depth, "seed": seed})
+        if ready is not train:
+            ready.release()
+    return BoostedGradeModel(models, labels, ready.vocabulary, {"iterations": iterations, "depth": depth, "seed": seed})

@@ -181,8 +181,7 @@ def model_search(spark: SparkSession, root: str) -> DataFrame:
     try:
         inner, validation = inner_split(train)
         inner = inner.persist(StorageLevel.MEMORY_AND_DISK)
-        result = run_search(inner, validation, DEFAULT_CANDIDATES, SEARCH_BUDGET_SECONDS,
-                            vocabulary=fe.indicator_vocabulary(inner))
+        result = run_search(inner, validation, DEFAULT_CANDIDATES, SEARCH_BUDGET_SECONDS)
         board = result.leaderboard(spark)
         board = spark.createDataFrame(board.collect(), board.schema)
         inner.unpersist()
@@ -237,7 +236,7 @@ def choose_model(
 ):
     """Search for the best candidate within the train rows and refit it on all of them: the model and the search's result."""
     inner, validation = inner_split(train)
-    result = run_search(inner, validation, candidates, budget_seconds, max_trials, on_trial, vocabulary=fe.indicator_vocabulary(inner))
+    result = run_search(inner, validation, candidates, budget_seconds, max_trials, on_trial)
     return fit_candidate(*result.best_candidate, train), result
 
 

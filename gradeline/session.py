@@ -44,17 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session that names none gets a fresh scratch folder, set as
     its checkpoint folder; on a cluster the setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and every executor")
-        configured = tempfile.mkdtemp(prefix="gradeline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and every executor")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gradeline-"))
+    return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -1,13 +1,14 @@
 """Laws of the model families, the search, persistence and the SQL function."""
 
 import math
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gradeline.models import features as fe
-from gradeline.models.linear import fit_logistic_regression, fit_naive_bayes
+from gradeline.models.linear import LinearGradeModel, fit_logistic_regression, fit_naive_bayes
 from gradeline.models.persistence import SchemaMismatchError, load_model, save_model
 from gradeline.models.search import run_search
 from gradeline.models.trees import fit_boosted_trees, fit_random_forest
@@ -104,7 +105,7 @@ def test_logistic_regression_reaches_the_optimum(spark, split):
     y = np.array([model.labels.index(r["Label"]) for r in rows])
     w = _newton_multinomial(x, y, len(model.labels), 0.005)
     got = np.hstack([np.array(model.weights), np.array(model.biases)[:, None]])
-    assert np.allclose(got, w, rtol=1e-3, atol=1e-4), np.abs(got - w).max()
+    assert np.abs(got - w).max() < 1e-5
 
 
 def test_sql_function_agrees_with_transform(spark, split):
@@ -137,6 +138,20 @@ def test_unseen_values_and_nulls(spark, split):
     assert all(r["PredictedLabel"] is None and r["Scores"] is None for r in out[1:])
 
 
+def test_scoring_with_very_many_features(spark):
+    """A large model is data in the plan, not expressions, so it is planned as fast as a small one."""
+    names = [f"code={k}" for k in range(60_000)] + ["type='é\\"]
+    weights = [[(k * step) % 7 / 10 for k in range(len(names) + 2)] for step in (1, 2, 3)]
+    model = LinearGradeModel("naive_bayes", ["A", "B", "C"], [*names, "critical_flag", "score"], weights, [0.1, 0.2, 0.3])
+    rows = [("'é\\", "5,59999,5,unseen", 1.0, 2.0)]
+    rows = spark.createDataFrame(rows, "InspectionType string, Codes string, CriticalFlag float, InspectionScore float")
+    start = time.perf_counter()
+    found = model.transform(rows).first()
+    assert time.perf_counter() - start < 10
+    raw = np.array([b + w[5] + w[59_999] + w[60_000] + w[60_001] + 2 * w[60_002] for b, w in zip(model.biases, weights)])
+    assert np.allclose(found["Scores"], np.exp(raw) / np.exp(raw).sum(), atol=1e-6)
+
+
 def test_search_records_failures_and_respects_budget(spark, split):
     train, _ = split
     inner, validation = training.inner_split(train)
