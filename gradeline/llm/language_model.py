@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from gradeline.llm.frames import map_texts
 from gradeline.llm.shared_arrays import map_arrays, write_arrays
 from gradeline.llm.words import Words, mix, runs, split_words, texts_of
-from gradeline.session import new_work_dir
+from gradeline.session import list_dir, new_work_dir
 
 END = np.int64(0x0E0D)
 #: Tokens a task gathers before it hands on their counts, and word pairs in one stored shard, about.
@@ -141,6 +141,7 @@ class BigramModel:
     folder: str
     index: WordIndex
     n_shards: int
+    filled_shards: frozenset[int]
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     n_pairs: int
@@ -198,7 +199,7 @@ class BigramModel:
         found = np.zeros(len(keys), np.int64)
         for k in range(self.n_shards):
             here = order[cuts[k] : cuts[k + 1]]
-            if len(here):
+            if len(here) and k in self.filled_shards:
                 stored, counts, large_at, large = map_arrays(f"{self.folder}/pairs-{k}", ("i8", "u1", "i8", "i8"))
                 at = np.minimum(np.searchsorted(stored, keys[here]), len(stored) - 1)
                 n = counts[at].astype(np.int64)
@@ -280,7 +281,9 @@ def fit_bigrams(spark: SparkSession, texts: DataFrame) -> BigramModel:
     of_words = _discounts(*(value[f"before_{i}"] for i in range(1, 5)))
     several = value["before_3"] + value["before_4"] + value["before_5"]
     spare = of_words[1] * value["before_1"] + of_words[2] * value["before_2"] + of_words[3] * several
-    return BigramModel(folder, index, n_shards, of_pairs, of_words, n_pairs, spare / max(n_pairs, 1) / (n_words + 1))
+    # A shard that no pair fell into has no file.
+    filled = frozenset(int(name[6:]) for name in list_dir(spark, folder) if name.startswith("pairs-") and name[6:].isdigit())
+    return BigramModel(folder, index, n_shards, filled, of_pairs, of_words, n_pairs, spare / max(n_pairs, 1) / (n_words + 1))
 
 
 def _roles_of(keys: np.ndarray, n: np.ndarray, n_words: int) -> Iterator[pa.RecordBatch]:

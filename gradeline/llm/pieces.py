@@ -35,8 +35,9 @@ from gradeline.llm.words import byte_sums, ragged, raw_bytes, span_hash
 
 MODEL_NAME = "piece_bpe_32k.model"
 MARK = "▁"
-#: Distinct stretches a worker remembers before it starts afresh.
+#: Distinct stretches, and pairs of pieces, that a worker remembers before it starts afresh.
 MAX_REMEMBERED = 2_000_000
+MAX_PAIRS = 1_000_000
 
 
 def default_model() -> str:
@@ -65,6 +66,7 @@ class PieceCodec:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.ids))
         self.fits: dict[int, bool] = {}
         self.prefixes: dict[int, int] = {}
 
@@ -101,6 +103,8 @@ class PieceCodec:
         """Whether two pieces can stand side by side."""
         key = left << 32 | right
         if key not in self.fits:
+            if len(self.fits) >= MAX_PAIRS:
+                self.fits.clear()
             a, b = self.pieces[left], self.pieces[right]
             self.fits[key] = self.merge(a + b) == [a, b]
         return self.fits[key]
@@ -113,21 +117,24 @@ class PieceCodec:
         return self.prefixes[piece]
 
     def backtrack(self, text: str) -> list[int]:
-        """Encode a text whose characters are all in the vocabulary."""
-        longest = lambda at: next(self.automaton.iter_long(text, at))[1][1]
+        """Encode a text whose characters are all in the vocabulary.
+
+        Each search looks no further than the longest piece, so the time grows with the text's length.
+        """
+        longest = lambda at: next(self.automaton.iter_long(text[at : at + self.longest]))[1][1]
         found: list[int] = []
-        failed, at = 0, 0
+        failed, at = bytearray(len(text) // 8 + 1), 0
         piece = longest(0)
         while at < len(text):
             after = at + len(self.pieces[piece])
-            if not failed >> after & 1 and (not found or self.fit(found[-1], piece)):
+            if not failed[after >> 3] >> (after & 7) & 1 and (not found or self.fit(found[-1], piece)):
                 found.append(piece)
                 at = after
                 piece = longest(at) if at < len(text) else -1
                 continue
             piece = self.shorter(piece)
             while piece < 0:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 last = found.pop()
                 at -= len(self.pieces[last])
                 piece = self.shorter(last)

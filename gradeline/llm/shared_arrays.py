@@ -17,8 +17,20 @@ import numpy as np
 from pyarrow import fs
 
 
+#: Addresses as Spark writes them, and the same places as PyArrow knows them.
+ADDRESSES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def arrow_uri(uri: str) -> str:
+    """The address of a shared folder in PyArrow's form."""
+    for ours, theirs in ADDRESSES.items():
+        if uri.startswith(ours):
+            return theirs + uri[len(ours) :].lstrip("/")
+    return uri
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def write_arrays(uri: str, *arrays: np.ndarray) -> None:

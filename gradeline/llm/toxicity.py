@@ -33,9 +33,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from gradeline.llm.frames import map_texts
 from gradeline.llm.words import Words, mix, runs, shingle_sets, split_words
 
-#: Documents of each class that the fit takes, and the longest text among them, in characters.
+#: Documents of each class that the fit takes.
 MAX_FIT_DOCS = 2_000
-MAX_FIT_CHARS = 8_000
 #: Words that a step of the fit works on at a time, about; this bounds the driver's memory.
 FIT_WORDS = 200_000
 #: Bytes of a word's beginning and end that count as features, beside the whole word.
@@ -230,20 +229,17 @@ def held_out(folds: int = 5) -> Column:
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicField:
     """Fit the field to a sample of the labelled documents outside the held-out fold.
 
-    The sample holds up to ``MAX_FIT_DOCS`` documents of each class, by a hash of
-    their ids, and passes over texts of more than ``MAX_FIT_CHARS`` characters.
+    The sample holds the whole texts of up to ``MAX_FIT_DOCS`` documents of each class,
+    drawn by a hash of their ids from those that have both a text and a label.
     """
     labels = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    usable = docs.where("text != ''").select("doc_id").join(labels, "doc_id")
     chosen = [
-        labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FIT_DOCS) for kind in (0, 1)
+        usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FIT_DOCS) for kind in (0, 1)
     ]
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text").between(1, MAX_FIT_CHARS))
-        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    chosen = chosen[0].unionByName(chosen[1]).dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = rows["text"].combine_chunks()
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
     return fit_field(texts, rows["toxic"].to_numpy() == 1)
