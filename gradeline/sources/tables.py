@@ -43,12 +43,12 @@ def read_search_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
-    """A table read as a stream: files named ``<name>*.parquet`` landing in ``root``,
-    and part files landing in folders of such names, are picked up as they arrive."""
+    """A table read as a stream: files named ``<name>.parquet`` or ``<name>-<anything>.parquet``
+    landing in ``root``, and part files landing in folders of such names, are picked up as they arrive."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

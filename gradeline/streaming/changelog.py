@@ -68,15 +68,33 @@ class ChangeLog:
             return None
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    @property
+    def values(self) -> list[str]:
+        return [c for c in self.schema.fieldNames() if c not in self.keys]
+
+    def merge(self, versions: DataFrame) -> DataFrame:
+        """One row per key: that of the newest batch."""
+        latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), "batch").alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in self.values])
+
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table now: per key, the row of the newest batch."""
+        """The table now."""
         versions = self._versions(spark)
-        if versions is None:
-            return spark.createDataFrame([], self.schema)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        return spark.createDataFrame([], self.schema) if versions is None else self.merge(versions)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Write the current table as the base of version ``batch_id``."""
         self.current(spark).write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+
+
+class SetLog(ChangeLog):
+    """A table whose values are sets that only grow.
+
+    A batch records the members it saw, without knowing the earlier ones, and readers unite
+    them. The stream that writes it therefore keeps no state, and a member seen again
+    changes nothing.
+    """
+
+    def merge(self, versions: DataFrame) -> DataFrame:
+        united = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in self.values]
+        return versions.groupBy(*self.keys).agg(*united)

@@ -2,9 +2,10 @@
 
 Each ``start_*`` function builds and starts one streaming query from a
 streaming source and returns it together with the output it maintains.
-Aggregating jobs use stateful streaming aggregation in update mode with no
-watermark: these jobs drop no row as late, so a group's state lives as
-long as the group (use the RocksDB state store for large state). The
+The grouped inspection table is merged from what each batch saw and needs no state.
+Other aggregating jobs use stateful streaming aggregation in update mode with no
+watermark: they drop no row as late, so a group's state lives as long as the
+group (use the RocksDB state store for large state). The
 ``*_stream`` query functions run a job over a data folder until all
 available input is processed and return the resulting table.
 """
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from gradeline.functions.columns import inspection_day, month_start, utc_day
 from gradeline.operators.cleaning import clean_violations
@@ -26,11 +27,11 @@ from gradeline.schemas import GRADED_LABELS, GROUP_KEYS, simple_schema
 from gradeline.session import list_dir, new_work_dir
 from gradeline.sources import snapshot_lines as sl
 from gradeline.sources.tables import stream_table
-from gradeline.streaming.changelog import ChangeLog
+from gradeline.streaming.changelog import ChangeLog, SetLog
 
-GROUPS_SCHEMA = simple_schema(
-    "DBA string, INSPECTIONDATE string, INSPECTIONTYPE string, CRITICALFLAG int, SCORE int, GRADE string, CODES string"
-)
+CODE_SETS_SCHEMA = simple_schema(
+    "DBA string, INSPECTIONDATE string, INSPECTIONTYPE string, CRITICALFLAG int, SCORE int, GRADE string"
+).add("CODES", ArrayType(StringType()))
 ENRICHED_GROUPS_SCHEMA = simple_schema(
     "DBA string, INSPECTIONDATE string, INSPECTIONTYPE string, CRITICALFLAG int, SCORE int, GRADE string, "
     "CODES string, PREDICTEDGRADE string"
@@ -74,29 +75,40 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, name: s
 # --------------------------------------------------------- inspection groups
 
 
-def inspection_groups_stream(violations: DataFrame, graded: bool | None = None) -> DataFrame:
-    """Streaming aggregation of clean rows into inspection groups with their sorted codes.
+class InspectionTable:
+    """The grouped inspection table, kept as the codes that each batch saw of each group."""
 
-    ``graded`` False keeps only groups whose grade is not exactly A, B or C
-    (filtered before aggregation, so other groups hold no state).
-    """
-    clean = clean_violations(violations)
-    if graded is False:
-        clean = clean.where(~F.col("GRADE").isin(GRADED_LABELS))
-    return clean.groupBy(*GROUP_KEYS).agg(
-        F.array_join(F.array_sort(F.collect_set("VIOLATIONCODE")), ",").alias("CODES")
-    )
+    def __init__(self, path: str):
+        self.code_sets = SetLog(path, GROUP_KEYS, CODE_SETS_SCHEMA)
+
+    def write_batch(self, violations: DataFrame, batch_id: int) -> None:
+        codes = clean_violations(violations).groupBy(*GROUP_KEYS).agg(F.collect_set("VIOLATIONCODE").alias("CODES"))
+        self.code_sets.write_batch(codes, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self.code_sets.current(spark).withColumn("CODES", F.array_join("CODES", ","))
 
 
 def start_etl_stream(violations: DataFrame, out_dir: str, available_now: bool = True) -> StreamJob:
     """Keep the grouped inspection table current as violation rows arrive.
 
-    A group whose codes change is re-emitted and replaces its earlier row;
-    repeated or re-delivered rows change nothing because codes are a set.
+    Each batch is grouped by itself and its codes join those of earlier batches when the
+    table is read or compacted, so the stream holds no state however long it runs.
+    Repeated or re-delivered rows change nothing because codes are a set.
     """
-    table = ChangeLog(f"{out_dir}/table", GROUP_KEYS, GROUPS_SCHEMA)
-    query = _start(inspection_groups_stream(violations), table.write_batch, f"{out_dir}/checkpoint", available_now, "etl_stream")
-    return StreamJob(query, table)
+    table = InspectionTable(f"{out_dir}/table")
+    return StreamJob(_start(violations, table.write_batch, f"{out_dir}/checkpoint", available_now, "etl_stream"), table)
+
+
+def ungraded_groups_stream(violations: DataFrame) -> DataFrame:
+    """Streaming aggregation of clean rows without a letter grade into inspection groups with their sorted codes.
+
+    Other rows are filtered before the aggregation, so their groups hold no state.
+    """
+    clean = clean_violations(violations).where(~F.col("GRADE").isin(GRADED_LABELS))
+    return clean.groupBy(*GROUP_KEYS).agg(
+        F.array_join(F.array_sort(F.collect_set("VIOLATIONCODE")), ",").alias("CODES")
+    )
 
 
 def start_enrichment_stream(violations: DataFrame, model, out_dir: str, available_now: bool = True) -> StreamJob:
@@ -110,8 +122,7 @@ def start_enrichment_stream(violations: DataFrame, model, out_dir: str, availabl
         )
         table.write_batch(scored, batch_id)
 
-    groups = inspection_groups_stream(violations, graded=False)
-    query = _start(groups, handle, f"{out_dir}/checkpoint", available_now, "enrichment_stream")
+    query = _start(ungraded_groups_stream(violations), handle, f"{out_dir}/checkpoint", available_now, "enrichment_stream")
     return StreamJob(query, table)
 
 

@@ -72,6 +72,29 @@ def test_etl_stream_restart_and_repeats(spark, scratch):
     assert_matches_sql(job.result(spark), root, jobs.ETL_STREAM_JOB_SQL)
 
 
+def test_etl_stream_keeps_no_state_and_merges_bases(spark, scratch):
+    columns = "dba string, inspection_date string, inspection_type string, violation_code string, critical_flag string, score int, grade string"
+    row = lambda name, code: (name, "01/02/2020", "Cycle", code, "Y", 3, "A")
+    table = jobs.InspectionTable(os.path.join(scratch, "t"))
+    table.code_sets.compact_every = 2
+    batches = [[row("x", "04L")], [row("x", "02B"), row("y", "02B")], [row("x", "04L"), row("x", "10F")], [row("y", "01A")], [], [row("x", "02B")]]
+    for batch_id, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, columns), batch_id)
+    assert os.path.exists(os.path.join(scratch, "t", "base", "v=4", "_SUCCESS"))
+    assert {r["DBA"]: r["CODES"] for r in table.current(spark).collect()} == {"x": "02B,04L,10F", "y": "01A,02B"}
+    feed = stream_table(spark, data_dir("sf0.001"), "violations")
+    job = jobs.start_etl_stream(feed, os.path.join(scratch, "s"))
+    job.wait()
+    assert job.query.lastProgress.stateOperators == []
+
+
+def test_streams_read_only_their_own_table(spark, scratch):
+    for name in ("violations.parquet", "violations-2.parquet", "violations_old.parquet", "violations2.parquet"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), "violations.parquet"), os.path.join(scratch, name))
+    counted = jobs.stream_daily_citations(spark, scratch).selectExpr("sum(ROWS)").first()[0]
+    assert counted == 2 * spark.read.parquet(os.path.join(scratch, "violations.parquet")).count()
+
+
 def test_snapshot_ingest_markers_arriving_last(spark, scratch):
     """Lines of a folder are withheld until its marker lands, whatever the order."""
     root = data_dir("sf0.01")
