@@ -11,8 +11,9 @@ counter may differ; pages without headings are copies if their whole text is equ
 template may supply some of these, such as a site name above the article. Pages that have
 all three from it count as one.
 
-If a page has an ``article``, only articles count, else its ``main`` element, else all of
-it. White space in a block becomes one space; blocks are joined by line feeds in page order.
+If a page's articles hold most of the text of its ``main`` element, only they count, and in
+the same way ``main`` stands for the whole page. A short article beside a longer text is a
+teaser and replaces nothing. White space in a block becomes one space; blocks are joined by line feeds in page order.
 
 Defined results: a null or empty page, or one without text, has an empty text; markup that
 is cut off or never closed ends with the page; a null address counts as a host of its own.
@@ -55,8 +56,14 @@ SKIPPED_WORDS = frozenset(
     disqus replies reply respond share sharing social related recommended recommendations newsletter subscribe subscription
     signup login search popup modal overlay toolbar pagination pager paywall""".split()
 )
-#: Words that show that a class name describes the layout around the main text.
-LAYOUT_WORDS = frozenset("with has no without main content wrapper wrap container body layout page".split())
+#: Words that may stand beside these. With any other word a name says something else: ``related-work``, ``has-sidebar``.
+BESIDE_WORDS = frozenset(
+    """area articles bar block bottom box button buttons card cards col column form global group header icon icons inner inline item
+    items left link links list main message outer panel popular post posts primary right secondary section site slot small
+    sticky thread top unit widget widgets""".split()
+)
+#: The least part of the surrounding text that an ``article`` or ``main`` element must hold to stand for it.
+LEAST_SHARE = 0.5
 COMMENTS = frozenset("comment comments disqus replies reply respond".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 WORD = re.compile(r"[a-z]+")
@@ -79,7 +86,7 @@ def unwanted(tag: str, attributes: str) -> str | None:
                 words = set(WORD.findall(label))
                 if tag == "article":
                     words = {label} & COMMENTS
-                if words & SKIPPED_WORDS and not words & LAYOUT_WORDS:
+                if words & SKIPPED_WORDS and words <= SKIPPED_WORDS | BESIDE_WORDS:
                     return "comments" if words & COMMENTS else "skip"
     return None
 
@@ -88,6 +95,16 @@ def digest_of(texts: list[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(texts)) - (1 << 63)
 
 
+def main_level(blocks: list[str], levels: list[int]) -> int:
+    """The innermost level (0 the page, 1 ``main``, 2 ``article``) that holds most of the text around it."""
+    sizes = [sum(len(text) for text, at in zip(blocks, levels) if at >= level) for level in range(3)]
+    chosen = 0
+    for level in (1, 2):
+        if sizes[level] and sizes[level] >= LEAST_SHARE * sizes[chosen]:
+            chosen = level
+    return chosen
+
+
 def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]], int]:
     """The text blocks of a page's main part, (hash, first block, block after the last) of its containers, and a hash that its copies share."""
     blocks: list[str] = []
@@ -168,8 +185,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]], int]:
     flush()
     spans += [(name, first, len(blocks)) for name, first, _ in opened]
 
-    top = max(levels, default=0)
-    kept = [k for k, at in enumerate(levels) if at == top]
+    top = main_level(blocks, levels)
+    kept = [k for k, at in enumerate(levels) if at >= top]
     place = {k: n for n, k in enumerate(kept)}
     containers = []
     for name, first, last in spans:

@@ -179,6 +179,24 @@ def test_site_template_is_removed_and_copies_stay(spark):
     assert {r.page_id: r.text for r in found} == {99: ""} | {k: f"Title {k}\nSame line.\nA&B {k}" for k in range(12)}
 
 
+def test_the_main_part_is_the_one_with_the_text():
+    text = lambda html: "\n".join(page_text.read_page(html)[0])
+    long = "The long text of the page goes on and on. " * 5
+    teaser = f"<main><h1>Title</h1><p>{long}</p><article><p>Read next</p></article></main>"
+    assert text(teaser) == f"Title\n{long.strip()}\nRead next"
+    assert text(f"<p>Site</p><main><p>More</p><article><p>{long}</p></article></main>") == long.strip()
+    assert text(f"<article><p>{long}</p></article><p>{long}</p><article><p>b</p></article>").endswith("b")
+    assert text(f"<p>{long}</p><main></main>") == long.strip()
+
+
+def test_one_word_of_a_class_name_drops_nothing():
+    text = lambda name: "\n".join(page_text.read_page(f'<p>a</p><div class="{name}">b</div>')[0])
+    for name in ("related-work", "share-friendly", "has-sidebar", "comment-on-the-law", "no-ads", "content with-banner"):
+        assert text(name) == "a\nb", name
+    for name in ("ad", "ad-slot", "related-posts", "x share-buttons", "cookie_banner", "site-footer", "comments"):
+        assert text(name) == "a", name
+
+
 def test_a_site_template_may_come_first(spark):
     sites = {
         "div": ("<title>{0} - Our site</title><div>Our site</div><h1>Title {0}</h1><p>Text {0}</p>", "Title {0}\nText {0}"),
