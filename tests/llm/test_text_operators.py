@@ -275,6 +275,35 @@ License, supplemented by the additional permissions listed below.
     assert {r.path: (r.license, r.found_in) for r in found} == expected
 
 
+def test_licences_that_differ_little_are_told_apart(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+    bsd += "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n"
+    cc = "This work is licensed under a Creative Commons {} International License."
+    texts = {
+        "LICENSE": ("MIT", "notice", "The MIT License"),
+        "tag.c": ("GPL-2.0-only", "notice", "// SPDX-License-Identifier: GPL-2.0-only\nint x;"),
+        "two.c": ("MIT OR Apache-2.0", "notice", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+        "isc.c": ("ISC", "notice", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, "
+                  "provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        "epl.java": ("EPL-2.0", "notice", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+                     "which is available at https://www.eclipse.org/legal/epl-2.0/"),
+        "un.py": ("Unlicense", "notice", "This is free and unencumbered software released into the public domain."),
+        "bsd2.c": ("BSD-2-Clause", "notice", bsd),
+        "bsd3.c": ("BSD-3-Clause", "notice", bsd + "3. Neither the name of the holder may be used to endorse or\n * promote products."),
+        "sa.md": ("CC-BY-SA-4.0", "notice", cc.format("Attribution-ShareAlike 4.0")),
+        "old.md": (None, "unknown", cc.format("Attribution 3.0")),
+        "not.py": (None, "unknown", "This file is not licensed under the MIT License."),
+        "own.py": (None, "unknown", "Licensed under the Example Corporation Source License. All rights reserved."),
+        "u/LICENSE": (None, "unknown", "Provided under the Example Corporation Source License."),
+        "u/x.py": (None, "unknown", "code"),
+        "x.py": ("MIT", "folder", "code"),
+    }
+    rows = [(path, text, 1, "old") for path, (_, _, text) in texts.items()]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string, score int, License string"))
+    assert found.columns == ["path", "license", "found_in", "score", "license_folder"]
+    assert {r.path: (r.license, r.found_in) for r in found.collect()} == {path: row[:2] for path, row in texts.items()}
+
+
 def test_text_inside_a_row_is_measured_like_a_column(spark):
     from gradeline.llm.quality_rules import with_measures
 
