@@ -120,7 +120,7 @@ VERSION = r"(?:version|\bv\.?|license|\bby[a-z-]*|attribution[a-z-]*) (\d+(?:\.\
 LICENSE_FILES = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 #: Words of any prose. They say little about a licence and weigh accordingly.
 EVERYDAY_WORDS = frozenset(
-    """a all and any are by except file following for form in is may met not of or person source subject terms that the this
+    """a all and any are at available be by can except file following for form in is may met not of or person source subject terms that the this
     to under use v version with without work you""".split()
 )
 EVERYDAY_WEIGHT = 0.3
@@ -166,7 +166,7 @@ class NoticeMatcher:
             rests = [r for r, words in rests if len(r.keys() - EVERYDAY_WORDS) > 1 and self.norm(r) >= self.least * self.norm(words)]
             if not rests:
                 return sorted(k for k in keys if not any(other in k for other in keys - {k}))
-            gain = lambda w: (w not in EVERYDAY_WORDS, sum(w in rest for rest in rests), len(w), w)
+            gain = lambda w: (w not in EVERYDAY_WORDS, len(w) > 5 or w[0].isdigit() and "." in w, sum(w in rest for rest in rests), len(w), w)
             keys.add(max(set().union(*rests), key=gain))
 
     def best_notice(self, text: Column) -> Column:
