@@ -164,12 +164,15 @@ def fit_naive_bayes_grid(
     train: DataFrame | TrainSet, smoothings: list[float], cols: tuple[str, ...] = INPUT_COLUMNS
 ) -> list[LinearGradeModel]:
     """One naive Bayes model for each smoothing, all from one aggregation of the train rows."""
-    sums = dict(TrainSet.of(train, cols).sums)
-    counts = sums.pop(ROWS_FEATURE, {})
-    return [_smoothed(sums, counts, float(a)) for a in smoothings]
+    sums = TrainSet.of(train, cols).sums
+    return [naive_bayes_from_sums(sums, float(a)) for a in smoothings]
 
 
-def _smoothed(sums: dict[str, dict[str, float]], counts: dict[str, float], a: float) -> LinearGradeModel:
+def naive_bayes_from_sums(sums: dict[str, dict[str, float]], a: float) -> LinearGradeModel:
+    """The model of smoothing ``a`` from each feature's sum over the rows of each label,
+    with the number of rows as one more feature."""
+    sums = dict(sums)
+    counts = sums.pop(ROWS_FEATURE, {})
     labels = sorted(counts)
     vocab = sorted(f for f in sums if f not in (FLAG_FEATURE, SCORE_FEATURE))
     features = feature_names(vocab)

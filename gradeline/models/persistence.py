@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gradeline.models.forecast import GradeForecast
 from gradeline.models.linear import LinearGradeModel
 from gradeline.models.trees import BoostedGradeModel, ForestGradeModel
 from gradeline.schemas import MODEL_INPUT_SCHEMA
@@ -104,4 +105,6 @@ def load_model(spark: SparkSession, path: str, input_schema: StructType = MODEL_
         return ForestGradeModel.load_parts(path, meta)
     if kind == "boosted":
         return BoostedGradeModel.load_parts(path, meta)
+    if kind == "forecast":
+        return GradeForecast.from_metadata(meta)
     raise ValueError(f"unknown model kind {kind!r} at {path}")

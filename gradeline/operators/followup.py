@@ -36,8 +36,17 @@ def recurring_violations(raw: DataFrame, min_dates: int = 2) -> DataFrame:
 
 def ungraded_inspections(raw: DataFrame, labels: list[str] = GRADED_LABELS) -> DataFrame:
     """Each establishment's inspection outcomes without a letter grade, with their joined codes."""
+    return _outcomes(raw.where(~F.coalesce(is_graded("grade", labels), F.lit(False))))
+
+
+def graded_inspections(raw: DataFrame, labels: list[str] = GRADED_LABELS) -> DataFrame:
+    """Each establishment's inspection outcomes with a letter grade, with their joined codes."""
+    return _outcomes(raw.where(is_graded("grade", labels)))
+
+
+def _outcomes(raw: DataFrame) -> DataFrame:
     needed = ["inspection_type", "violation_code", "critical_flag", "score"]
-    used = raw.where(" and ".join(f"{c} is not null" for c in needed)).where(~F.coalesce(is_graded("grade", labels), F.lit(False)))
+    used = raw.where(" and ".join(f"{c} is not null" for c in needed))
     outcomes = used.select(
         F.col("camis").alias("CAMIS"),
         inspection_day("inspection_date").alias("INSPECTIONDATE"),

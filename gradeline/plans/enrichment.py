@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from gradeline.models.linear import fit_naive_bayes
 from gradeline.models.persistence import load_model, save_model, saved_model_id
-from gradeline.operators import cleaning, followup, grouping
+from gradeline.models.review import audit_recorded_grades
+from gradeline.models.review import prediction_reasons as reasons_of
+from gradeline.operators import cleaning, followup, grouping, history
 from gradeline.plans.etl import run_etl
 from gradeline.plans.inspections import DAY_SQL, UNGRADED_WITH_MISSING_GRADES_SQL
 from gradeline.plans.snapshots import PARSE_UNGRADED_LINES_SQL, parse_ungraded_lines
 from gradeline.plans.training import (
     TRAIN_TEST_SPLIT_SQL,
     model_path,
+    feature_entries_sql,
     naive_bayes_scores_sql,
+    naive_bayes_sql,
     split_rows,
     train_from_snapshot_files,
     train_rows,
@@ -36,8 +40,9 @@ from gradeline.session import list_dir, new_work_dir, stable_work_dir
 from gradeline.sources import snapshot_lines as sl
 from gradeline.sources.csv_io import ROUND_TRIP_WRITE, read_headerless_csv
 from gradeline.sources.snapshots import read_snapshot_table, select_run, write_derived
-from gradeline.sources.tables import read_snapshot_lines, read_violations
+from gradeline.sources.tables import publish_table, read_snapshot_lines, read_violations
 
+OUTCOME_INPUTS = ("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "SCORE")
 UNGRADED_INPUTS = ("INSPECTIONTYPE", "CODES", "CRITICALFLAG", "INSPECTIONSCORE")
 ENRICHED_COLUMNS = ["INSPECTIONTYPE", "CODES", "CRITICALFLAG", "INSPECTIONSCORE", "PREDICTEDGRADE"]
 ENRICHED_DDL = "INSPECTIONTYPE string, CODES string, CRITICALFLAG int, INSPECTIONSCORE int, PREDICTEDGRADE string"
@@ -243,6 +248,24 @@ def ungraded_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(*rows.columns[:-2], "PREDICTEDGRADE", "NEXT_DATE", "NEXT_GRADE")
 
 
+def current_grade_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one current grade for each establishment: the official one of its latest
+    inspection, or the predicted one where none has been given. Replaces the previous list."""
+    raw = read_violations(spark, root)
+    expected = enrich(naive_bayes(spark, root), followup.ungraded_inspections(raw), cols=OUTCOME_INPUTS)
+    return publish_table(spark, history.current_grades(raw, expected), stable_work_dir(spark, "current_grades", root))
+
+
+def recorded_grade_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded grade with the probability that a model gives it which never saw the establishment."""
+    return audit_recorded_grades(followup.graded_inspections(read_violations(spark, root)), OUTCOME_INPUTS)
+
+
+def prediction_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """What spoke for each predicted grade of the latest run and against the next likeliest."""
+    return reasons_of(naive_bayes(spark, root), parse_ungraded_lines(spark, root), UNGRADED_INPUTS, ["FILE_NAME", "LINE_NO"])
+
+
 def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Save the training job's model with its input schema, load it in a new session,
     and show its predictions on the test rows before and after."""
@@ -306,3 +329,49 @@ SELECT p.CAMIS, p.INSPECTIONDATE, p.INSPECTIONTYPE, p.CRITICALFLAG, p.SCORE, p.G
 FROM p LEFT JOIN g ON g.camis = p.CAMIS AND g.day > p.INSPECTIONDATE
 GROUP BY p.rid, p.CAMIS, p.INSPECTIONDATE, p.INSPECTIONTYPE, p.CRITICALFLAG, p.SCORE, p.GRADE, p.CODES, p.PredictedLabel
 """
+
+CURRENT_GRADE_LIST_SQL = f"""
+WITH d AS (SELECT camis AS CAMIS, {DAY_SQL.format(c='inspection_date')} AS day, 'official' AS source, grade
+           FROM violations WHERE grade IN ('A', 'B', 'C')
+           UNION ALL SELECT CAMIS, INSPECTIONDATE, 'expected', PREDICTEDGRADE FROM ({UNGRADED_OUTCOMES_SQL}) o),
+     best AS (SELECT *, row_number() OVER (PARTITION BY CAMIS ORDER BY day DESC, source DESC, grade DESC) AS n
+              FROM d WHERE day IS NOT NULL)
+SELECT a.CAMIS, b.day AS INSPECTION_DATE, b.grade AS GRADE, b.source AS SOURCE
+FROM (SELECT DISTINCT camis AS CAMIS FROM violations) a LEFT JOIN best b ON b.CAMIS = a.CAMIS AND b.n = 1
+"""
+
+_GRADED_OUTCOMES_SQL = _OUTCOME_ROWS_SQL.replace("coalesce(grade NOT IN ('A', 'B', 'C'), true)", "grade IN ('A', 'B', 'C')")
+
+
+def _audited_fold_sql(k: int) -> str:
+    train = f"""SELECT INSPECTIONTYPE AS InspectionType, CODES AS Codes, CRITICALFLAG AS CriticalFlag,
+                       SCORE AS InspectionScore, GRADE AS Label FROM ({_GRADED_OUTCOMES_SQL}) t WHERE CAMIS % 5 <> {k}"""
+    rows = f"SELECT * FROM ({_GRADED_OUTCOMES_SQL}) f WHERE CAMIS % 5 = {k}"
+    return f"""
+SELECT CAMIS, INSPECTIONDATE, INSPECTIONTYPE, CRITICALFLAG, SCORE, GRADE, CODES, PredictedLabel AS PREDICTEDGRADE,
+       Scores[ascii(GRADE) - 64] AS GRADE_PROBABILITY
+FROM ({naive_bayes_scores_sql(train, rows, "rid", OUTCOME_INPUTS, number="DOUBLE")}) p{k}"""
+
+
+RECORDED_GRADE_AUDIT_SQL = " UNION ALL ".join(_audited_fold_sql(k) for k in range(5))
+
+PREDICTION_REASONS_SQL = f"""
+WITH nb AS ({naive_bayes_sql(_TRAIN_ROWS_SQL, 1.0)}),
+     u AS (SELECT FILE_NAME, LINE_NO, INSPECTIONTYPE AS InspectionType, CODES AS Codes, CRITICALFLAG AS CriticalFlag,
+                  INSPECTIONSCORE AS InspectionScore
+           FROM ({_UNGRADED_ROWS_SQL}) q
+           WHERE INSPECTIONTYPE IS NOT NULL AND CODES IS NOT NULL AND CRITICALFLAG IS NOT NULL AND INSPECTIONSCORE IS NOT NULL),
+     x AS ({feature_entries_sql("SELECT * FROM u", "FILE_NAME, LINE_NO")}
+           UNION ALL SELECT FILE_NAME, LINE_NO, 'prior', 1.0 FROM u),
+     w AS (SELECT LABEL, FEATURE, LOG_WEIGHT AS weight FROM nb
+           UNION ALL SELECT DISTINCT LABEL, 'prior', LOG_PRIOR FROM nb),
+     s AS (SELECT FILE_NAME, LINE_NO, LABEL, sum(v * weight) AS score FROM x JOIN w USING (feature) GROUP BY ALL),
+     o AS (SELECT *, row_number() OVER (PARTITION BY FILE_NAME, LINE_NO ORDER BY score DESC, LABEL) AS n FROM s)
+SELECT x.FILE_NAME, x.LINE_NO, x.feature AS FEATURE, x.v AS VALUE, p.LABEL AS PREDICTEDGRADE, r.LABEL AS RIVALGRADE,
+       x.v * (a.weight - b.weight) AS CONTRIBUTION
+FROM x JOIN o p ON p.FILE_NAME = x.FILE_NAME AND p.LINE_NO = x.LINE_NO AND p.n = 1
+LEFT JOIN o r ON r.FILE_NAME = x.FILE_NAME AND r.LINE_NO = x.LINE_NO AND r.n = 2
+JOIN w a ON a.FEATURE = x.feature AND a.LABEL = p.LABEL
+LEFT JOIN w b ON b.FEATURE = x.feature AND b.LABEL = r.LABEL
+WHERE x.v <> 0
+"""

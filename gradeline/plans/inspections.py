@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeline.operators import analytics, cleaning, followup, grouping
+from gradeline.operators import analytics, cleaning, followup, grouping, history, nearby
 from gradeline.schemas import GROUP_KEYS
 from gradeline.session import new_work_dir
 from gradeline.sources.tables import read_violations, write_and_read_back
@@ -73,6 +73,17 @@ def recurring_violations(spark: SparkSession, root: str) -> DataFrame:
     return followup.recurring_violations(read_violations(spark, root))
 
 
+def inspection_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each graded date with what was already known about the establishment: input for forecasts."""
+    raw = read_violations(spark, root)
+    return history.with_history(history.graded_dates(raw), raw)
+
+
+def nearby_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Citations that other establishments within 500 metres had in the 90 days before."""
+    return nearby.nearby_citations(read_violations(spark, root))
+
+
 def repeated_output_rows(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows that repeat because name and date are not output."""
     groups = grouping.inspection_rows(cleaning.clean_violations(read_violations(spark, root)))
@@ -325,6 +336,35 @@ SELECT camis AS CAMIS, code AS VIOLATION_CODE, min(day) AS FIRST_DATE, max(day)
 FROM n GROUP BY camis, code, streak HAVING count(*) >= 2
 """
 
+INSPECTION_HISTORY_FEATURES_SQL = f"""
+WITH r AS (SELECT *, {DAY_SQL.format(c='inspection_date')} AS day FROM violations),
+     g AS (SELECT camis, day, max(grade) AS grade FROM r WHERE day IS NOT NULL AND grade IN ('A', 'B', 'C') GROUP BY ALL),
+     k AS (SELECT g.camis, g.day AS asked, r.day, r.score, CASE WHEN r.grade IN ('A', 'B', 'C') THEN r.grade END AS grade,
+                  CASE WHEN r.critical_flag = 'Y' AND r.day >= g.day - 365 THEN r.violation_code END AS code
+           FROM g JOIN r ON r.camis = g.camis AND r.day < g.day AND CAST(r.record_date AS TIMESTAMP) < CAST(g.day AS TIMESTAMP)),
+     l AS (SELECT camis, asked, max(day) AS last, max(day) FILTER (WHERE grade IS NOT NULL) AS last_graded,
+                  count(DISTINCT day) AS dates, count(DISTINCT code) AS codes FROM k GROUP BY ALL)
+SELECT g.camis AS CAMIS, g.day AS INSPECTION_DATE, g.grade AS GRADE, coalesce(l.dates, 0) AS DATES_BEFORE,
+       CAST(g.day - l.last AS INTEGER) AS DAYS_SINCE_LAST,
+       (SELECT max(score) FROM k WHERE k.camis = g.camis AND k.asked = g.day AND k.day = l.last) AS LAST_SCORE,
+       (SELECT max(k.grade) FROM k WHERE k.camis = g.camis AND k.asked = g.day AND k.day = l.last_graded) AS LAST_GRADE,
+       coalesce(l.codes, 0) AS CRITICAL_CODES_YEAR
+FROM g LEFT JOIN l ON l.camis = g.camis AND l.asked = g.day
+"""
+
+NEARBY_CITATIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT camis, violation_code AS code, {DAY_SQL.format(c='inspection_date')} AS day,
+                  radians(latitude) AS lat, radians(longitude) AS lon
+           FROM violations WHERE violation_code IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+             AND latitude <> 0 AND longitude <> 0)
+SELECT x.camis AS CAMIS, x.code AS VIOLATION_CODE, x.day AS INSPECTION_DATE,
+       count(DISTINCT y.camis) AS NEARBY_ESTABLISHMENTS, max(y.day) AS LATEST_NEARBY_DATE
+FROM c x JOIN c y ON x.code = y.code AND x.camis <> y.camis AND x.day - y.day BETWEEN 1 AND 90
+WHERE 2 * 6371000 * asin(least(1, sqrt(pow(sin((x.lat - y.lat) / 2), 2)
+                                       + cos(x.lat) * cos(y.lat) * pow(sin((x.lon - y.lon) / 2), 2)))) <= 500
+GROUP BY ALL
+"""
+
 SHARED_NAME_MERGES_SQL = f"""
 SELECT DBA, INSPECTIONDATE, INSPECTIONTYPE, CRITICALFLAG, SCORE, GRADE,
        count(DISTINCT CAMIS) AS N_ESTABLISHMENTS

@@ -376,7 +376,7 @@ _TEST_SQL = f"SELECT * FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE IS_TEST"
 _CODES_SQL = "list_distinct(list_filter(list_transform(string_split(Codes, ','), lambda x: trim(x, ' ')), lambda x: x <> ''))"
 
 
-def _entries_sql(rows: str, extra: str = "Label") -> str:
+def feature_entries_sql(rows: str, extra: str = "Label") -> str:
     """(extra columns, feature, value) entries of the rows of query ``rows``."""
     return f"""
 SELECT {extra}, 'type=' || InspectionType AS feature, 1.0::DOUBLE AS v FROM ({rows}) r0
@@ -392,7 +392,7 @@ SELECT feature AS FEATURE,
        CASE WHEN starts_with(feature, 'type=') THEN 'type' WHEN starts_with(feature, 'code=') THEN 'code'
             ELSE 'numeric' END AS KIND,
        count(*) FILTER (WHERE v <> 0) AS ROWS
-FROM ({_entries_sql(_TRAIN_SQL)}) e GROUP BY feature
+FROM ({feature_entries_sql(_TRAIN_SQL)}) e GROUP BY feature
 """
 
 LABEL_INDEX_SQL = f"""
@@ -405,7 +405,7 @@ def naive_bayes_sql(train: str, smoothing: float) -> str:
     """Naive Bayes parameters (LABEL, FEATURE, LOG_PRIOR, LOG_WEIGHT) fitted on query ``train``."""
     a = repr(float(smoothing))
     return f"""
-WITH e AS ({_entries_sql(train)}),
+WITH e AS ({feature_entries_sql(train)}),
      labels AS (SELECT Label, count(*) AS n FROM ({train}) t GROUP BY Label),
      feats AS (SELECT DISTINCT feature FROM e),
      agg AS (SELECT Label, feature, sum(v) AS s FROM e GROUP BY Label, feature),
@@ -419,23 +419,23 @@ FROM grid g JOIN labels l ON l.Label = g.Label JOIN tot ON tot.Label = g.Label
 """
 
 
-def naive_bayes_scores_sql(train: str, rows: str, key: str, cols: tuple[str, str, str, str], smoothing: float = 1.0) -> str:
+def naive_bayes_scores_sql(train: str, rows: str, key: str, cols: tuple[str, str, str, str], smoothing: float = 1.0, number: str = "FLOAT") -> str:
     """Per row of ``rows`` (identified by ``key``): PredictedLabel and Scores (A, B, C) from
     naive Bayes fitted on ``train``; rows with a null input get nulls."""
     t, c, f, s = cols
     renamed = f"SELECT {key}, {t} AS InspectionType, {c} AS Codes, {f} AS CriticalFlag, {s} AS InspectionScore FROM ({rows}) q"
     return f"""
 WITH nb AS ({naive_bayes_sql(train, smoothing)}),
-     x AS ({_entries_sql(renamed, key)}),
+     x AS ({feature_entries_sql(renamed, key)}),
      sc AS (SELECT {', '.join('x.' + k.strip() for k in key.split(','))}, nb.LABEL,
                    max(nb.LOG_PRIOR) + sum(x.v * nb.LOG_WEIGHT) AS score
             FROM x JOIN nb ON nb.FEATURE = x.feature GROUP BY ALL),
      mx AS (SELECT *, exp(score - max(score) OVER (PARTITION BY {key})) AS e FROM sc),
      pr AS (SELECT *, e / sum(e) OVER (PARTITION BY {key}) AS p FROM mx),
      out AS (SELECT {key}, first(LABEL ORDER BY score DESC, LABEL ASC) AS PredictedLabel,
-                    [CAST(coalesce(max(p) FILTER (WHERE LABEL = 'A'), 0) AS FLOAT),
-                     CAST(coalesce(max(p) FILTER (WHERE LABEL = 'B'), 0) AS FLOAT),
-                     CAST(coalesce(max(p) FILTER (WHERE LABEL = 'C'), 0) AS FLOAT)] AS Scores
+                    [CAST(coalesce(max(p) FILTER (WHERE LABEL = 'A'), 0) AS {number}),
+                     CAST(coalesce(max(p) FILTER (WHERE LABEL = 'B'), 0) AS {number}),
+                     CAST(coalesce(max(p) FILTER (WHERE LABEL = 'C'), 0) AS {number})] AS Scores
              FROM pr GROUP BY {key})
 SELECT r.*, CASE WHEN r.{t} IS NOT NULL AND r.{c} IS NOT NULL AND r.{f} IS NOT NULL AND r.{s} IS NOT NULL
                  THEN out.PredictedLabel END AS PredictedLabel,

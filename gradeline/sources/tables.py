@@ -8,9 +8,12 @@ only the columns and row groups it needs.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeline.schemas import TABLE_SCHEMAS
+from gradeline.session import list_dir, path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -59,3 +62,24 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFr
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it as read back.
+
+    A version counts once Spark has marked it as complete, so readers of
+    :func:`read_published` see the previous list until then, also if the write fails.
+    """
+    newest = max((int(name) for name in list_dir(spark, path) if name.isdigit()), default=0)
+    version = f"{path}/{max(newest + 1, time.time_ns() // 1000)}"
+    df.write.parquet(version)
+    return spark.read.parquet(version)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`publish_table`."""
+    versions = sorted((int(name) for name in list_dir(spark, path) if name.isdigit()), reverse=True)
+    complete = next((v for v in versions if path_exists(spark, f"{path}/{v}/_SUCCESS")), None)
+    if complete is None:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return spark.read.parquet(f"{path}/{complete}")

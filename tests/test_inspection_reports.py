@@ -54,6 +54,11 @@ CASES = [
     ("score_grade_agreement", inspections.score_grade_agreement, inspections.SCORE_GRADE_AGREEMENT_SQL),
     ("recurring_violations", inspections.recurring_violations, inspections.RECURRING_VIOLATIONS_SQL),
     ("ungraded_outcomes", enrichment.ungraded_outcomes, enrichment.UNGRADED_OUTCOMES_SQL),
+    ("inspection_history_features", inspections.inspection_history_features, inspections.INSPECTION_HISTORY_FEATURES_SQL),
+    ("nearby_citations", inspections.nearby_citations, inspections.NEARBY_CITATIONS_SQL),
+    ("current_grade_list_job", enrichment.current_grade_list_job, enrichment.CURRENT_GRADE_LIST_SQL),
+    ("recorded_grade_audit", enrichment.recorded_grade_audit, enrichment.RECORDED_GRADE_AUDIT_SQL),
+    ("prediction_reasons", enrichment.prediction_reasons, enrichment.PREDICTION_REASONS_SQL),
     ("raw_value_audit", inspections.raw_value_audit, inspections.RAW_VALUE_AUDIT_SQL),
     ("duplicate_raw_rows", inspections.duplicate_raw_rows, inspections.DUPLICATE_RAW_ROWS_SQL),
     ("etl_job", etl.etl_job, etl.ETL_JOB_SQL),
