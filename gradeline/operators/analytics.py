@@ -307,10 +307,20 @@ def raw_value_audit(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows delivered more than once (all columns equal, nulls equal to nulls)."""
+def repeated_row_hashes(raw: DataFrame) -> DataFrame:
+    """The hashes that more than one raw row has: those of all repeated rows, and a few by chance."""
+    return raw.groupBy(F.xxhash64(*raw.columns).alias("row_hash")).agg(F.count("*").alias("n")).where("n > 1").select("row_hash")
+
+
+def duplicate_raw_rows(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Raw rows delivered more than once (all columns equal, nulls equal to nulls).
+
+    ``repeated`` are the :func:`repeated_row_hashes`, stored, so that Spark knows their size
+    and can leave out all other rows before it compares whole ones.
+    """
+    suspects = raw.withColumn("row_hash", F.xxhash64(*raw.columns)).join(repeated, "row_hash", "left_semi")
     return (
-        raw.groupBy(*raw.columns)
+        suspects.groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("COPIES"))
         .where(F.col("COPIES") > 1)
         .select(

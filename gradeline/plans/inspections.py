@@ -153,7 +153,9 @@ def raw_value_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows delivered more than once."""
-    return analytics.duplicate_raw_rows(read_violations(spark, root))
+    raw = read_violations(spark, root)
+    repeated = write_and_read_back(spark, analytics.repeated_row_hashes(raw), new_work_dir(spark, "repeated_rows"))
+    return analytics.duplicate_raw_rows(raw, repeated)
 
 
 def approx_establishments_per_name(spark: SparkSession, root: str) -> DataFrame:
