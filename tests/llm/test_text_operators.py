@@ -158,6 +158,18 @@ def test_top_k_equals_full_scan(spark):
     assert set(map(tuple, found)) == expected
 
 
+def test_top_k_ranks_large_scores_exactly(spark):
+    chance = np.random.default_rng(6)
+    vectors = [[10**8 + int(x) for x in chance.integers(0, 3, 6)] for _ in range(120)]
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
+    usable = top_k.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 1)
+    expected = set()
+    for q in range(0, 120, 50):
+        best = sorted((-sum(a * b for a, b in zip(vectors[q], v)), k) for k, v in enumerate(vectors) if k != q)[:5]
+        expected |= {(q, r, k, -s) for r, (s, k) in enumerate(best, 1)}
+    assert set(map(tuple, top_k.top_k(usable, F.col("vec_id") % 50 == 0).collect())) == expected
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("www.example.com/en/", "allow"),
