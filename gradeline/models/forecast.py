@@ -89,6 +89,16 @@ def held_out_from(rows: DataFrame, share: float = 0.2):
     return per_date[-2][0] if len(per_date) > 1 else None
 
 
+def count_steps(rows: DataFrame, late: Column, thresholds: dict[str, list] = STEPS) -> DataFrame:
+    """How many ``rows`` share their steps, grade and side of the split, sorted in one partition.
+
+    Only the finished counts move there. Counting in that one task would keep the memory of
+    every shuffle partition's count until its end.
+    """
+    counted = rows.groupBy(late.alias("late"), steps_of(thresholds).alias("steps"), "GRADE").agg(F.count("*").cast("double").alias("n"))
+    return counted.repartition(1).sortWithinPartitions("late", "steps", "GRADE")
+
+
 def fit_forecast(rows: DataFrame, thresholds: dict[str, list] = STEPS, penalties: tuple[float, ...] = PENALTIES) -> tuple[GradeForecast, list[tuple[str, float]]]:
     """The candidate that forecasts the latest fifth of ``rows`` best, fitted on the others.
 
@@ -98,8 +108,7 @@ def fit_forecast(rows: DataFrame, thresholds: dict[str, list] = STEPS, penalties
     """
     since = held_out_from(rows)
     late = F.lit(False) if since is None else F.col("INSPECTION_DATE") >= F.lit(since)
-    counted = rows.groupBy(late.alias("late"), steps_of(thresholds).alias("steps"), "GRADE").agg(F.count("*").cast("double").alias("n"))
-    counted = counted.coalesce(1).sortWithinPartitions("late", "steps", "GRADE").persist(StorageLevel.MEMORY_AND_DISK)
+    counted = count_steps(rows, late, thresholds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted, held_out = counted.where("not late"), counted.where("late")
         totals = {r["GRADE"]: r["n"] for r in fitted.groupBy("GRADE").agg(F.sum("n").alias("n")).collect()} or dict.fromkeys(GRADED_LABELS, 1.0)

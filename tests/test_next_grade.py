@@ -4,6 +4,9 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import functions as F
+
+from gradeline.models.forecast import count_steps
 from gradeline.models.persistence import current_version, load_model
 from gradeline.operators import history, nearby
 from gradeline.plans import forecast
@@ -105,6 +108,16 @@ def test_forecast_learns_where_there_is_something_to_learn(spark, scratch):
     assert again.metadata() == model.metadata()
 
 
+def test_steps_are_counted_before_they_meet_in_one_task(spark, capsys):
+    raw = spark.createDataFrame(inspections(False), RAW)
+    counted = count_steps(history.with_history(history.graded_dates(raw), raw), F.lit(False))
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "Coalesce" not in plan
+    assert plan.index("Exchange SinglePartition") < plan.index("HashAggregate")
+    assert counted.rdd.getNumPartitions() == 1 and counted.agg(F.sum("n")).first()[0] == history.graded_dates(raw).count()
+
+
 def test_forecast_without_rows_or_with_a_single_date(spark, scratch):
     for k, rows in enumerate(([row(1, day("2019-01-01"))], [row(1, day("2019-01-01"), grade="B")])):
         raw = spark.createDataFrame(rows, RAW)
