@@ -66,6 +66,28 @@ def test_nearby_across_the_date_line_and_at_a_pole(spark):
     assert found == {2: (1, "2019-01-01"), 4: (1, "2019-01-01"), 10: (1, "2019-02-01"), 11: (1, "2019-04-01")}
 
 
+def test_nearby_equals_all_pairs_and_makes_no_rows_of_them(spark, capsys):
+    chance = random.Random(8)
+    rows = []
+    for _ in range(1500):
+        place = (40 + chance.randrange(40) / 1000, -74 + chance.randrange(40) / 1000)
+        rows.append(row(chance.randrange(200), day("2018-01-01") + dt.timedelta(days=chance.randrange(900)), chance.choice(["02A", "04L"]), place=place))
+    rows += [row(camis, day("2018-05-01"), place=(40.01, -74 + k / 200)) for camis in range(40) for k in range(3)]
+    cases = {(r[0], r[3], dt.datetime.strptime(r[1], "%m/%d/%Y").date(), r[7], r[8]) for r in rows}
+    expected = {}
+    for a in cases:
+        for b in cases:
+            if a[1] == b[1] and a[0] != b[0] and 1 <= (a[2] - b[2]).days <= 90:
+                u, v, w, x = map(math.radians, (*a[3:], *b[3:]))
+                half = math.sin((u - w) / 2) ** 2 + math.cos(u) * math.cos(w) * math.sin((v - x) / 2) ** 2
+                if 2 * 6_371_000 * math.asin(math.sqrt(half)) <= 500:
+                    expected.setdefault(a[:3], []).append((b[2], b[0]))
+    found = nearby.nearby_citations(spark.createDataFrame(rows, RAW))
+    assert {tuple(r) for r in found.collect()} == {(*k, len({c for _, c in v}), max(v)[0]) for k, v in expected.items()}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_a_broken_write_leaves_the_published_table(spark, scratch):
     path = f"{scratch}/list"
     publish_table(spark, spark.range(3), path)
