@@ -285,16 +285,16 @@ def sketches(texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
     return sketch.withColumnRenamed("doc_id", "node")
 
 
-def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int, longest: int) -> DataFrame:
+def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int) -> DataFrame:
     """Pairs ``(a, b)`` of a list, of different components, whose sketches leave room for a link.
 
     Sketches are compared inside the tasks, so the many pairs of a list that cannot link
-    are never rows. Lists of more than ``LIST_PART`` nodes are compared in parts, each part
-    with each other one in a task of its own.
+    are never rows. A list of more than ``LIST_PART`` nodes (its length is ``n``) is compared
+    in parts, each part with each other one in a task of its own.
     """
-    n_parts = 1 + longest // LIST_PART
-    part = F.pmod(F.xxhash64("node"), F.lit(n_parts))
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+    n_parts = 1 + F.floor(F.col("n") / LIST_PART)
+    part = F.pmod(F.xxhash64("node"), n_parts)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
     dealt = lists.withColumn("part", part).withColumn("other", other)
     bucket = F.pmod(F.xxhash64("key"), F.lit(1 + n_rows // ROWS_PER_GROUP))
     cell = [bucket.alias("bucket"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
@@ -358,10 +358,13 @@ def near_duplicates(
 
     known = connected_components(spark, links)
     placed = lists.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    mixed = stored(spark, mixed.where("low < high").select("key", "n"), "shingle-lists")
-    open_lists = placed.join(mixed.select("key"), "key").join(sketches(texts, shingle, threshold), "node")
-    left = close_pairs(open_lists, threshold, *mixed.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
+    # Texts with much in common share many lists. Of lists with the same nodes, one is compared.
+    members = [F.bit_xor(F.xxhash64("node", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *members)
+    mixed = mixed.where("low < high").groupBy("low", "high", "n", "members_1", "members_2").agg(F.min("key").alias("key"))
+    mixed = stored(spark, mixed.select("key", "n"), "shingle-lists")
+    open_lists = placed.join(mixed, "key").join(sketches(texts, shingle, threshold), "node")
+    left = close_pairs(open_lists, threshold, mixed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     left = stored(spark, left.join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
     links = links.union(linked_pairs(left, texts, shingle, threshold))
 

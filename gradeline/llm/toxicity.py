@@ -134,6 +134,13 @@ class ToxicField:
         return {"score": score, "spans": pa.ListArray.from_arrays(pa.array(bounds), pair)}
 
 
+def parts(text: np.ndarray) -> list[slice]:
+    """Cut the words of a run of texts into parts of about ``FIT_WORDS``, each of whole texts."""
+    begins = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+    cuts = [*begins[np.unique(begins // FIT_WORDS, return_index=True)[1]].tolist(), len(text)]
+    return list(map(slice, cuts, cuts[1:]))
+
+
 def toxic_words(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words of toxic documents carry the label.
 
@@ -142,13 +149,20 @@ def toxic_words(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np
     toxic documents without an offensive word so far, whose common features (those
     of a rarer language, say) stand out once the others are explained.
     """
-    held = np.unique(features.astype(np.int64) << 32 | text)
-    slot, holder = held >> 32, held & 0xFFFFFFFF
-    clean = np.bincount(slot[~toxic[holder]], minlength=SLOTS)
+    held = []
+    for part in parts(text):
+        pairs = np.unique(features[:, part].astype(np.int64) << 32 | text[part])
+        held.append(((pairs >> 32).astype(np.int32), pairs.astype(np.int32)))
+
+    def holders(chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen documents hold each feature."""
+        return sum(np.bincount(slot[chosen[holder]], minlength=SLOTS) for slot, holder in held)
+
+    clean = holders(~toxic)
     offensive = np.zeros(SLOTS, bool)
     unexplained = toxic.copy()
     while unexplained.any():
-        found = np.bincount(slot[unexplained[holder]], minlength=SLOTS)
+        found = holders(unexplained)
         rate = unexplained.sum() / (unexplained.sum() + (~toxic).sum())
         expected = rate * (found + clean)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -157,7 +171,8 @@ def toxic_words(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np
         if not new.any():
             break
         offensive |= new
-        unexplained[holder[new[slot]]] = False
+        for slot, holder in held:
+            unexplained[holder[new[slot]]] = False
     return offensive[features].any(0) & toxic[text]
 
 
@@ -182,7 +197,7 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, step: float
     for first, run in runs(texts.take(pa.array(chosen))):
         words = split_words(run)
         features.append(word_features(words))
-        text.append(first + words.text)
+        text.append((first + words.text).astype(np.int32))
     features, text = np.concatenate(features, axis=1), np.concatenate(text)
     label = toxic_words(features, text, toxic)
     if not label.any():
@@ -195,12 +210,10 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, step: float
     at_first = np.bincount(label[first], minlength=2)
     weights = np.zeros(SLOTS)
     squares, other = np.full(SLOTS, 1e-2), [1e-2, np.full((2, 2), 1e-2), np.full(2, 1e-2)]
-    begins = np.flatnonzero(first)
-    cuts = [*begins[np.unique(begins // FIT_WORDS, return_index=True)[1]].tolist(), len(first)]
     for _ in range(rounds):
         slope = -decay * len(label) * weights
         slopes = [0.0, seen.copy(), at_first.astype(float)]
-        for part in map(slice, cuts, cuts[1:]):
+        for part in parts(text):
             gain = weights[features[:, part]].sum(0) + field.bias
             chance, pairs = marginals(gain, first[part], field.transitions, field.begin)
             error = label[part] - chance
