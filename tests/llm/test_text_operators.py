@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -170,6 +171,22 @@ def test_top_k_ranks_large_scores_exactly(spark):
     assert set(map(tuple, top_k.top_k(usable, F.col("vec_id") % 50 == 0).collect())) == expected
 
 
+def test_toxic_words_are_found_in_parts(monkeypatch):
+    chance = np.random.default_rng(2)
+    features = chance.integers(0, toxicity.SLOTS, (toxicity.N_FEATURES, 400_000), dtype=np.int32)
+    text = np.repeat(np.arange(4000), 100)
+    toxic = np.arange(4000) % 2 == 0
+    features[0, np.flatnonzero(toxic[text])[::100]] = 7
+    whole = toxicity.toxic_words(features, text, toxic)
+    monkeypatch.setattr(toxicity, "FIT_WORDS", 20_000)
+    tracemalloc.start()
+    found = toxicity.toxic_words(features, text, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.any() and (found == whole).all()
+    assert peak < 2 * features.nbytes + features.shape[1] * 40
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("www.example.com/en/", "allow"),
