@@ -38,15 +38,17 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from gradeline.llm.components import connected_components
 from gradeline.llm.frames import map_texts, sent_if_small, stored
-from gradeline.llm.words import mix, ragged, runs, shingle_sets, split_words, texts_of
+from gradeline.llm.words import mix, ragged, raw_bytes, runs, shingle_sets, split_words, texts_of
 
 #: What one entry of an inverted list costs, counted in subset keys: lists of a few
 #: shingles also bring together sets that do not link and must be told apart.
 LIST_ENTRY_COST = 8
-#: Keys that a task packs or compares at a time, about.
+#: Keys that a task compares at a time, and that it packs at a time, about. These and the
+#: next bound the memory of a Python worker, which it hardly gives back between steps.
 KEYS_PER_BUCKET = 1_000_000
+KEYS_PER_PACK = 250_000
 #: List entries with sketches that one task compares at a time, and the longest list compared whole.
-ROWS_PER_GROUP = 20_000
+ROWS_PER_GROUP = 5_000
 LIST_PART = 4096
 
 
@@ -174,6 +176,38 @@ def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return map_texts(docs, "text", SETS, compute, ["doc_id"])
 
 
+def packed(owners: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One row for each bucket with keys; keys, owners and whether a key is known to be paired lie in it as bytes."""
+    order = np.argsort(keys, kind="stable")
+    owners, keys = owners[order], keys[order]
+    again = np.append(False, keys[1:] == keys[:-1])
+    paired = again | np.append(again[1:], False)
+    route = np.where(again, mix(keys + owners.astype(np.uint64)), keys) % np.uint64(n_buckets)
+    order = np.argsort(route, kind="stable")
+    used, begins = np.unique(route[order], return_index=True)
+    bounds = np.append(begins, len(keys))
+
+    def cut(array: np.ndarray) -> pa.Array:
+        ends = pa.py_buffer((bounds * array.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(used), [None, ends, pa.py_buffer(array[order])])
+
+    return pa.record_batch({"bucket": used.astype(np.int64), "keys": cut(keys), "owners": cut(owners), "paired": cut(paired)})
+
+
+def shared_keys(bucket: pa.Table) -> pa.Table:
+    """The entries of a bucket's packs whose key occurs twice or more, or is known to be paired."""
+
+    def join(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([raw_bytes(chunk)[0].view(kind) for chunk in bucket[name].chunks])
+
+    keys = join("keys", np.uint64)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    same = keys[1:] == keys[:-1]
+    found = np.append(False, same) | np.append(same, False) | join("paired", bool)[order]
+    return pa.table({"key": keys[found].view(np.int64), "doc_id": join("owners", np.int64)[order[found]]})
+
+
 def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold, n_buckets: int) -> DataFrame:
     """``(key, doc_id)`` for all keys that two documents or more share.
 
@@ -182,20 +216,6 @@ def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold
     buckets of their own, so no group of near copies gathers in one task.
     """
 
-    def packed(owners: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-        owners, keys = np.concatenate(owners), np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        owners, keys = owners[order], keys[order]
-        again = np.append(False, keys[1:] == keys[:-1])
-        paired = again | np.append(again[1:], False)
-        route = np.where(again, mix(keys + owners.astype(np.uint64)), keys) % np.uint64(n_buckets)
-        order = np.argsort(route, kind="stable")
-        cuts = np.searchsorted(route[order], np.arange(n_buckets + 1, dtype=np.uint64))
-        used = np.flatnonzero(np.diff(cuts))
-        parts = [order[cuts[b] : cuts[b + 1]] for b in used]
-        cut = lambda array: pa.array([array[p].tobytes() for p in parts], pa.binary())
-        return pa.record_batch({"bucket": used, "keys": cut(keys), "owners": cut(owners), "paired": cut(paired)})
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -215,29 +235,20 @@ def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold
                 owner, key = set_keys(text[rows], hashes[rows], boundary, threshold)
                 owners.append(ids[first + owner])
                 keys.append(key)
-                if sum(map(len, keys)) >= KEYS_PER_BUCKET:
-                    yield packed(owners, keys)
+                if sum(map(len, keys)) >= KEYS_PER_PACK:
+                    yield packed(np.concatenate(owners), np.concatenate(keys), n_buckets)
                     owners, keys = [], []
-            if owners:
-                yield packed(owners, keys)
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in bucket[name].to_pylist()])
-        keys, owners, paired = join("keys", np.uint64), join("owners", np.int64), join("paired", bool)
-        order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], owners[order]
-        same = keys[1:] == keys[:-1]
-        found = np.append(False, same) | np.append(same, False) | paired[order]
-        return pa.table({"key": keys[found].view(np.int64), "doc_id": owners[found]})
+            if sum(map(len, keys)):
+                yield packed(np.concatenate(owners), np.concatenate(keys), n_buckets)
 
     dealt = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         pack, "bucket long, keys binary, owners binary, paired binary"
     )
-    return dealt.groupBy("bucket").applyInArrow(compare, "key long, doc_id long")
+    return dealt.groupBy("bucket").applyInArrow(shared_keys, "key long, doc_id long")
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose texts link, by counting their common shingles."""
+    """Those of the stored pairs ``(a, b)`` whose texts link, by counting their common shingles."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,7 +268,11 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: Th
                 keep = pa.array(np.concatenate(linked))
                 yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    def side(name: str) -> DataFrame:
+        """The texts that the pairs name; no other text is shuffled."""
+        named = sent_if_small(pairs.select(F.col(name).alias("doc_id")).distinct())
+        return texts.join(named, "doc_id", "left_semi").select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
@@ -300,17 +315,18 @@ def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int) -> DataFram
     cell = [bucket.alias("bucket"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        key, node, size, component, part = (rows[c].to_numpy() for c in ("key", "node", "n_shingles", "component", "part"))
-        sketch = rows["sketch"].to_pylist()
+        order = np.argsort(rows["key"].to_numpy(), kind="stable")
+        key, node, size, component, part = (rows[c].to_numpy()[order] for c in ("key", "node", "n_shingles", "component", "part"))
+        sketched = rows["sketch"].combine_chunks()
         across = rows["low"][0].as_py() != rows["high"][0].as_py()
         cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])).tolist() + [len(key)]
-        found: dict[tuple[int, int], None] = {}
+        found = [np.zeros((0, 2), np.int64)]
         for first, last in zip(cuts, cuts[1:]):
             if component[first:last].min() == component[first:last].max():
                 continue
-            width = min(map(len, sketch[first:last]))
-            table = np.stack([np.frombuffer(x, np.uint8).reshape(width, -1).sum(1, dtype=np.uint8) for x in sketch[first:last]])
+            sketch = sketched.take(pa.array(order[first:last])).to_pylist()
+            width = min(map(len, sketch))
+            table = np.stack([np.frombuffer(x, np.uint8).reshape(width, -1).sum(1, dtype=np.uint8) for x in sketch])
             n = size[first:last]
             for i in range(last - first - 1):
                 differ = np.count_nonzero(table[i + 1 :] != table[i], axis=1)
@@ -320,9 +336,10 @@ def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int) -> DataFram
                 close &= component[first + i + 1 : last] != component[first + i]
                 if across:
                     close &= part[first + i + 1 : last] != part[first + i]
-                for j in (np.flatnonzero(close) + first + i + 1).tolist():
-                    found[min(node[first + i], node[j]), max(node[first + i], node[j])] = None
-        pairs = np.array(list(found), np.int64).reshape(-1, 2)
+                if close.any():
+                    others = node[first + i + 1 : last][close]
+                    found.append(np.stack([np.minimum(others, node[first + i]), np.maximum(others, node[first + i])], 1))
+        pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     columns = ["key", "node", "n_shingles", "component", "part", "sketch"]

@@ -56,6 +56,19 @@ def test_components_equal_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == [(k, len(sets[k]), low[k]) for k in range(len(texts))]
 
 
+def test_shared_keys_take_little_memory():
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 400_000, dtype=np.uint64)
+    keys[300_000:300_100] = keys[:100]
+    parts = [slice(0, 200_000), slice(200_000, 400_000)]
+    bucket = pa.Table.from_batches([jaccard_join.packed(np.arange(400_000)[p], keys[p], 1) for p in parts])
+    tracemalloc.start()
+    found = jaccard_join.shared_keys(bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["doc_id"].to_pylist()) == [*range(100), *range(300_000, 300_100)]
+    assert peak < 2 * bucket.nbytes
+
+
 def test_no_documents(spark):
     empty = documents(spark, [])
     assert jaccard_join.near_duplicates(spark, empty).count() == 0
