@@ -14,9 +14,10 @@ The boundary between the two is the one with the least estimated cost over the s
 that occur.
 
 Copies with equal sets count as one node, so a group of them costs no pairs. Each node
-is first checked against the document it shares most keys with. Nodes of a list that are not yet connected
-are then compared by sketches that bound their difference from below, and the few pairs
-left are checked. That finds every component without listing the pairs within one.
+is first compared with the document it shares most keys with, then with the nodes of its
+lists that are not yet connected to it. Sketches, which bound the difference of two sets from
+below, rule out most pairs; only the texts of the few pairs left are moved and checked. That
+finds every component without listing the pairs within one.
 
 Defined results: a null or empty text has no shingles and links with nothing; a text
 shorter than a shingle has its whole word sequence as its one shingle; repeated rows of
@@ -155,11 +156,31 @@ def set_keys(text: np.ndarray, hashes: np.ndarray, boundary: int, threshold: Thr
     return np.concatenate(owners), np.concatenate(keys)
 
 
-SETS = StructType([StructField(c, LongType()) for c in ("n_shingles", "set_a", "set_b", "size_class")])
+SETS = StructType([StructField(c, LongType()) for c in ("n_shingles", "set_a", "set_b", "size_class")] + [StructField("sketch", BinaryType())])
 
 
-def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Each document's number of distinct shingles, and a 128-bit digest of the set."""
+def sketches(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, threshold: Threshold) -> pa.Array:
+    """A sketch of each set of a run: one bit for each of some classes of hashes, set if an odd number is in it.
+
+    A shingle that only one of two sets has changes one bit, so sketches differ in no more
+    bits than the sets differ in shingles. The number of classes is a power of two, some six
+    times the differences that a link allows or more (see :func:`folded` for unequal ones).
+    """
+    widths = np.where(counts > 0, 1 << np.maximum(6, np.frexp(6.0 * threshold.differences(counts))[1].astype(np.int64)), 0)
+    ends = np.cumsum(widths)
+    places = (mix(~hashes) & (widths[text] - 1).astype(np.uint64)).astype(np.int64) + (ends - widths)[text]
+    bits = np.packbits(np.bincount(places, minlength=int(widths.sum())) & 1 == 1)
+    bounds = np.append(0, ends // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(bits)])
+
+
+def folded(sketch: bytes, width: int) -> np.ndarray:
+    """A sketch as it would be with only ``width`` bytes, as 64-bit numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width // 8), axis=0)
+
+
+def describe_sets(docs: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
+    """Each document's number of distinct shingles, a 128-bit digest of the set, and its sketch."""
 
     def compute(texts: pa.Array) -> dict:
         words = split_words(texts)
@@ -171,7 +192,8 @@ def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
             ends = np.cumsum(counts)
             digests.append((running[ends] - running[ends - counts]).view(np.int64))
         classes = np.searchsorted(size_classes(int(counts.max(initial=1))), counts, "right") - 1
-        return {"n_shingles": counts, "set_a": digests[0], "set_b": digests[1], "size_class": classes}
+        sketch = sketches(text, hashes, counts, threshold)
+        return {"n_shingles": counts, "set_a": digests[0], "set_b": digests[1], "size_class": classes, "sketch": sketch}
 
     return map_texts(docs, "text", SETS, compute, ["doc_id"])
 
@@ -247,7 +269,29 @@ def key_lists(docs: DataFrame, shingle: int, boundary: int, threshold: Threshold
     return dealt.groupBy("bucket").applyInArrow(shared_keys, "key long, doc_id long")
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
+def may_link(differ: np.ndarray, n: np.ndarray, m: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """Whether sets of ``n`` and ``m`` shingles can link if they differ in ``differ`` shingles at least."""
+    common = threshold.overlap(n, m)
+    return (differ <= n + m - 2 * common) & (common <= np.minimum(n, m))
+
+
+def promising_pairs(pairs: DataFrame, sketched: DataFrame, threshold: Threshold) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose sketches leave room for a link."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())
+            widths = ((x, y, min(len(x), len(y))) for x, y in both)
+            differ = np.array([int(np.bitwise_count(folded(x, w) ^ folded(y, w)).sum()) for x, y, w in widths], np.int64)
+            keep = pa.array(may_link(differ, batch.column(2).to_numpy(), batch.column(3).to_numpy(), threshold))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
+
+    side = lambda name: sketched.toDF(name, f"n_{name}", f"sketch_{name}")
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(check, "a long, b long")
+
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
     """Those of the stored pairs ``(a, b)`` whose texts link, by counting their common shingles."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,35 +315,13 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: Th
     def side(name: str) -> DataFrame:
         """The texts that the pairs name; no other text is shuffled."""
         named = sent_if_small(pairs.select(F.col(name).alias("doc_id")).distinct())
-        return texts.join(named, "doc_id", "left_semi").select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return texts.toDF(name, f"text_{name}")
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def sketches(texts: DataFrame, shingle: int, threshold: Threshold) -> DataFrame:
-    """A ``sketch`` of each ``node``'s set: one byte for the shingles of each of equal hash ranges.
-
-    Two sketches differ in no more bytes than the sets differ in shingles. The number of
-    ranges is a power of two, some three times the differences that a link allows, and
-    neighbouring bytes can be added to get the sketch for half as many.
-    """
-
-    def compute(run: pa.Array) -> dict:
-        text, hashes = shingle_sets(split_words(run), shingle)
-        found = [b""] * len(run)
-        begins = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else []
-        values = mix(~hashes).astype(np.uint8)
-        for first, last in zip(begins, [*begins[1:], len(text)]):
-            bits = max(4, (3 * threshold.differences(int(last - first))).bit_length())
-            ranges = (hashes[first:last] >> np.uint64(64 - bits)).astype(np.int64)
-            found[text[first]] = np.bincount(ranges, values[first:last], 1 << bits).astype(np.int64).astype(np.uint8).tobytes()
-        return {"sketch": pa.array(found, pa.binary())}
-
-    sketch = map_texts(texts, "text", StructType([StructField("sketch", BinaryType())]), compute, ["doc_id"])
-    return sketch.withColumnRenamed("doc_id", "node")
-
-
 def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int) -> DataFrame:
     """Pairs ``(a, b)`` of a list, of different components, whose sketches leave room for a link.
 
@@ -326,13 +348,11 @@ def close_pairs(lists: DataFrame, threshold: Threshold, n_rows: int) -> DataFram
                 continue
             sketch = sketched.take(pa.array(order[first:last])).to_pylist()
             width = min(map(len, sketch))
-            table = np.stack([np.frombuffer(x, np.uint8).reshape(width, -1).sum(1, dtype=np.uint8) for x in sketch])
+            table = np.stack([folded(x, width) for x in sketch])
             n = size[first:last]
             for i in range(last - first - 1):
-                differ = np.count_nonzero(table[i + 1 :] != table[i], axis=1)
-                both = n[i + 1 :] + n[i]
-                common = -(-threshold.percent * both // (threshold.percent + threshold.scale))
-                close = (differ <= both - 2 * common) & (common <= np.minimum(n[i + 1 :], n[i]))
+                differ = np.bitwise_count(table[i + 1 :] ^ table[i]).sum(1, dtype=np.int64)
+                close = may_link(differ, n[i + 1 :], n[i], threshold)
                 close &= component[first + i + 1 : last] != component[first + i]
                 if across:
                     close &= part[first + i + 1 : last] != part[first + i]
@@ -351,7 +371,7 @@ def near_duplicates(
     spark: SparkSession, docs: DataFrame, shingle: int = 5, threshold: Threshold = Threshold(80)
 ) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``, the smallest id it is linked with."""
-    sets = stored(spark, describe_sets(docs, shingle), "shingle-sets")
+    sets = stored(spark, describe_sets(docs, shingle, threshold), "shingle-sets")
     by_class = sets.where("n_shingles > 0").groupBy("size_class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).collect()
     boundary = choose_boundary({r.size_class: r.n for r in by_class}, threshold)
     total = sum(r.s for r in by_class)
@@ -365,13 +385,15 @@ def near_duplicates(
     lists = stored(spark, lists, "shingle-lists")
 
     ids = stored(spark, lists.select(F.col("node").alias("doc_id")).distinct(), "shingle-lists")
-    texts = stored(spark, docs.select("doc_id", "text").join(sent_if_small(ids), "doc_id").dropDuplicates(["doc_id"]), "shingle-texts")
+    sketched = sets.select("doc_id", "n_shingles", "sketch").where("n_shingles > 0").join(sent_if_small(ids), "doc_id", "left_semi")
+    sketched = stored(spark, sketched.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), "shingle-sketches")
 
     leaders = lists.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = lists.join(leaders, "key").where("node != leader").groupBy("node", "leader").count()
     closest = shared.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
     tried = stored(spark, closest.select(F.col("leader").alias("a"), F.col("node").alias("b")), "shingle-pairs")
-    links = stored(spark, linked_pairs(tried, texts, shingle, threshold), "shingle-links")
+    promising = stored(spark, promising_pairs(tried, sketched, threshold), "shingle-pairs")
+    links = stored(spark, linked_pairs(promising, docs, shingle, threshold), "shingle-links")
 
     known = connected_components(spark, links)
     placed = lists.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -380,10 +402,10 @@ def near_duplicates(
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *members)
     mixed = mixed.where("low < high").groupBy("low", "high", "n", "members_1", "members_2").agg(F.min("key").alias("key"))
     mixed = stored(spark, mixed.select("key", "n"), "shingle-lists")
-    open_lists = placed.join(mixed, "key").join(sketches(texts, shingle, threshold), "node")
+    open_lists = placed.join(mixed, "key").join(sketched.select("node", "sketch"), "node")
     left = close_pairs(open_lists, threshold, mixed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     left = stored(spark, left.join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
-    links = links.union(linked_pairs(left, texts, shingle, threshold))
+    links = links.union(linked_pairs(left, docs, shingle, threshold))
 
     components = connected_components(spark, links)
     return nodes.join(components, "node", "left").select(

@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from gradeline.llm import jaccard_join, language_model, license_scan, mixing, page_text, pieces, quality_rules, top_k, toxicity, url_filter
+from gradeline.session import shared_dir
 
 ODD_TEXTS = [None, "", " ", "\n", "a", "a b", "A  b\tc", "x y z " * 400, "naïve “quoted” 漢字 🙂", "a b\n\na b\n", "▁ a"]
 
@@ -69,6 +71,34 @@ def test_shared_keys_take_little_memory():
     assert peak < 2 * bucket.nbytes
 
 
+def test_sketches_differ_no_more_than_their_sets():
+    chance, threshold = np.random.default_rng(2), jaccard_join.Threshold(80)
+    for n, m, common in [(1, 1, 0), (40, 44, 40), (500, 520, 480), (900, 300, 290), (2000, 2000, 1500), (2000, 2100, 0)]:
+        shingles = chance.integers(0, 1 << 63, n + m - common, dtype=np.uint64)
+        hashes = np.concatenate([shingles[:n], shingles[n - common :]])
+        text, counts = np.repeat([0, 2], [n, m]), np.array([n, 0, m])
+        a, empty, b = jaccard_join.sketches(text, hashes, counts, threshold).to_pylist()
+        width = min(len(a), len(b))
+        differ = np.bitwise_count(jaccard_join.folded(a, width) ^ jaccard_join.folded(b, width)).sum()
+        assert differ <= n + m - 2 * common and not empty
+        assert bool(jaccard_join.may_link(differ, n, m, threshold)) == (5 * common >= 4 * (n + m - common))
+
+
+def test_join_stores_no_texts(spark):
+    """Texts with much in common that do not link are told apart without a copy of them."""
+    chance = random.Random(3)
+    made = lambda n: [str(chance.randrange(10**6)) for _ in range(n)]
+    texts = []
+    for _ in range(60):
+        shared = made(1200)
+        texts += [" ".join(shared + made(500)), " ".join(shared + made(500))]
+    taken = lambda: sum(p.stat().st_size for p in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = taken()
+    found = jaccard_join.near_duplicates(spark, documents(spark, texts)).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == len(texts)
+    assert taken() - before < sum(map(len, texts)) / 3
+
+
 def test_no_documents(spark):
     empty = documents(spark, [])
     assert jaccard_join.near_duplicates(spark, empty).count() == 0
