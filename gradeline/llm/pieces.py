@@ -186,11 +186,10 @@ class PieceCodec:
 
         if len(self.known) + len(hashes) > MAX_REMEMBERED:
             self._forget()
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.id_starts = np.concatenate([self.id_starts, id_starts + len(self.all_ids)])[order]
-        self.id_counts = np.concatenate([self.id_counts, counts])[order]
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.id_starts = np.insert(self.id_starts, at, id_starts + len(self.all_ids))
+        self.id_counts = np.insert(self.id_counts, at, counts)
         self.all_ids = np.concatenate([self.all_ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +205,9 @@ class PieceCodec:
         starts = np.flatnonzero(starts)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         hashes, first, which = np.unique(span_hash(byte_sums(data), starts, ends), return_index=True, return_inverse=True)
-        new = ~np.isin(hashes, self.known, assume_unique=True)
+        at = np.searchsorted(self.known, hashes)
+        new = at == len(self.known)
+        new[~new] = self.known[at[~new]] != hashes[~new]
         if new.any() and len(self.known) + new.sum() > MAX_REMEMBERED:
             self._forget()
             new[:] = True

@@ -117,6 +117,18 @@ def test_pieces_equal_the_library():
     assert [t.decode() for t in codec.decode(ids, bounds)] == model.decode(expected)
 
 
+def test_new_stretches_join_the_known_in_little_memory():
+    codec, n = pieces.PieceCodec(pieces.default_model()), 1_000_000
+    codec.known = np.sort(np.random.default_rng(4).integers(0, 1 << 63, n, dtype=np.uint64))
+    codec.id_starts, codec.id_counts = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    tracemalloc.start()
+    ids, _ = codec.encode(pa.array(["a new text"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == pieces.codec(pieces.default_model()).encode(pa.array(["a new text"]))[0].tolist()
+    assert peak < 32 * n
+
+
 def test_model_probabilities_sum_to_one(spark):
     model = language_model.fit_bigrams(spark, documents(spark, [*ODD_TEXTS, "a b a c", "b a d"]))
     n = model.index.n_words
