Score backtested inspections where they lie (grade_model_backtest)

Symptom: the backtest shuffled 269 MB and read back 292 MB over 2.2 million raw violations.
Evidence: the grouped inspections were scanned and shuffled twice, since only the scoring side filtered null quarters, and every feature of every inspection was shuffled (110 MB) to meet its weight.
Fix: both sides now read the same shuffled rows. Each quarter's weights, one entry for each inspection type and violation code, are broadcast as a map, and a row adds up its features in place.
Effect: at 1 GB of input CPU 574 -> 332 s, shuffle 2.34 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.14 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2319 -> 1292 s, shuffle 13.82 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.85 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 641 -> 428 s, shuffle 2.34 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.14 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -4,6 +4,9 @@ Naive Bayes needs nothing but sums over its train rows, so no period is fitted o
 the rows are summed once for each period, and a running total up to a period is the model
 that was known when it began. A feature that occurs in a period has a row of sums there,
 which is where its running total is read, so no table of all features in all periods is made.
+
+A period's weights are one map with an entry for each inspection type and violation code, however
+many inspections there are. So the maps are sent to the rows, and each row is scored where it lies.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from gradeline.models.features import INPUT_COLUMNS, feature_entries
 from gradeline.schemas import GRADED_LABELS
 
 _ROWS = "rows"
+#: A day before the year 0, counted from 1970.
+BEFORE_ALL = -1_000_000
 
 
 def _each(labels: list[str], of) -> Column:
@@ -30,8 +35,11 @@ def naive_bayes_backtest(rows: DataFrame, period: str = "quarter", smoothing: fl
     train rows of a period, its own are the test rows. A label that training lacked has the
     probability 0. Later rows never change the result of an earlier period.
     """
-    # Equal rows are scored once and weigh as many as they are.
-    rows = rows.select(F.trunc("day", period).alias("period"), *INPUT_COLUMNS, "Label").groupBy("period", *INPUT_COLUMNS, "Label").agg(F.count("*").alias("n"))
+    # Rows without a day come before all periods. As no period is null, the joins below filter
+    # none, and the sums and the scores read the same shuffled rows.
+    begin = F.coalesce(F.trunc("day", period), F.date_from_unix_date(F.lit(BEFORE_ALL)))
+    # Equal rows are scored once and weigh as many as they are. Those without codes have no features.
+    rows = rows.where("Codes is not null").select(begin.alias("period"), *INPUT_COLUMNS, "Label").groupBy("period", *INPUT_COLUMNS, "Label").agg(F.count("*").alias("n"))
 
     counted = F.array(F.struct(F.lit(_ROWS).alias("feature"), F.lit(1.0).alias("value")))
     entries = rows.select("period", "Label", "n", F.inline(F.concat(feature_entries(), counted)))
@@ -72,14 +80,17 @@ def naive_bayes_backtest(rows: DataFrame, period: str = "quarter", smoothing: fl
         )
         return F.log(checked / (total + F.col("n_features") * smoothing))
 
-    weights = known.where(~counts & ~F.col("is_new")).join(models, "period").select("period", "feature", F.zip_with("past", "totals", weight).alias("weight"))
+    # Filtering here instead would give this use of `known` a computation of its own.
+    weighted = F.when(~counts, F.struct("feature", F.zip_with("past", "totals", weight)))
+    weights = known.where(~F.col("is_new")).join(F.broadcast(models), "period").groupBy("period").agg(F.map_from_entries(F.collect_list(weighted)).alias("weights"))
 
     # A row's score is the sum over its features; those that training lacked find no weight.
-    key = ["period", *INPUT_COLUMNS, "Label", "n"]
-    tested = rows.select(*key, F.inline(feature_entries())).join(weights, ["period", "feature"])
-    tested = tested.groupBy(*key).agg(*(F.sum(F.col("value") * F.col("weight")[k]).alias(f"w{k}") for k in range(len(labels))))
-    scores = F.zip_with(_each(labels, lambda k, _: F.col(f"w{k}")), "prior", lambda a, b: a + b)
-    scored = tested.join(models, "period").withColumn("scores", scores).withColumn("best", F.array_max("scores"))
+    tested = rows.withColumn("entries", feature_entries()).join(F.broadcast(models.join(weights, "period")), "period")
+    found = F.transform("entries", lambda e: F.struct(e["value"].alias("value"), F.col("weights")[e["feature"]].alias("weight")))
+    tested = tested.select("period", "Label", "n", "N_TRAIN", "n_rows", "prior", found.alias("found"))
+    total = lambda k: F.aggregate("found", F.lit(0.0), lambda a, e: a + F.coalesce(e["value"] * e["weight"][k], F.lit(0.0)))
+    scores = F.zip_with(_each(labels, lambda k, _: total(k)), "prior", lambda a, b: a + b)
+    scored = tested.withColumn("scores", scores).withColumn("best", F.array_max("scores"))
     powers = F.transform("scores", lambda s: F.coalesce(F.exp(s - F.col("best")), F.lit(0.0)))
     place = F.array_position(_each(labels, lambda _, label: F.lit(label)), F.col("Label")).cast("int")
     chance = F.element_at(powers, place) / F.aggregate(powers, F.lit(0.0), lambda a, x: a + x)

@@ -6,6 +6,7 @@ All rows are made up.
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 from gradeline.models.backtest import naive_bayes_backtest
@@ -144,3 +145,23 @@ def test_backtest_equals_a_fit_for_each_quarter(spark):
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(found[start], values)), (start, found[start], values)
     early = naive_bayes_backtest(spark.createDataFrame([r for r in rows if r[0].year < 2020], columns)).collect()
     assert all(math.isclose(a, b) for r in early for a, b in zip(tuple(r)[1:], found[r[0]]))
+
+
+def test_backtest_shares_its_rows_and_keeps_odd_ones(spark, capsys):
+    columns = "day date, InspectionType string, Codes string, CriticalFlag int, InspectionScore int, Label string"
+    first, later = dt.date(2018, 1, 5), dt.date(2018, 5, 5)
+    rows = [
+        (None, "x", "1", 1, 9, "B"), (first, "x", "1,2", 0, 3, "A"), (first, None, "2", 1, 4, "A"), (first, "y", None, 1, 4, "C"),
+        (later, None, "2", 0, 3, "A"), (later, "x", "", 0, 3, "B"), (later, "x", None, 0, 3, "B"), (later, "new", "new", 0, 3, "A"),
+    ]
+    found = naive_bayes_backtest(spark.createDataFrame(rows + rows[-1:], columns))
+    # Rows without a day come first, those without codes do not count.
+    assert [(str(r[0]), *r[1:3], *(round(x, 6) for x in r[3:])) for r in found.orderBy("PERIOD").collect()] == [
+        ("2018-01-01", 1, 2, 0.0, 34.538776, 0.0), ("2018-04-01", 3, 4, 0.5, 0.649491, 0.75),
+    ]
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(period#\d+, InspectionType", line)]
+    assert len([line for line in shuffles if "Reused" not in line]) == 1 < len(shuffles)
+    assert "hashpartitioning(period" in plan and "SortMergeJoin" not in plan
