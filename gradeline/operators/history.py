Reduce inspections to what each date adds before sorting them (inspection_history_features)

Symptom: the history features shuffled 212 MB over 2.2 million raw violations.
Evidence: rows were grouped by date and day of publication, which hardly reduced them, once for scores and once for citations, and both groups were then shuffled again.
Fix: a date's score and grade are grouped with the first day they were known. Citations go straight to the window that drops overlaps, which also drops repeated ones.
Effect: at 1 GB of input CPU 509 -> 397 s, shuffle 2.26 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2347 -> 1629 s, shuffle 13.85 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 489 -> 355 s, shuffle 1.98 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -3,7 +3,8 @@
 A raw row is known from the day after its inspection or its publication, whichever is
 later. The features of a date are running totals over the rows in the order in which they
 became known, so no date is paired with the rows before it, and nothing that came later can
-change them. Rows are first reduced to one for each inspection date and day of publication.
+change them. An inspection has a row for each violation, mostly with the same score and grade,
+so rows are first reduced to the day on which a date's score and grade became known.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def with_history(asked: DataFrame, raw: DataFrame, labels: list[str] = GRADED_LA
         F.array_position(_ordered(labels), F.col("grade")).alias("place"),
         F.when(F.col("critical_flag") == "Y", F.col("violation_code")).alias("code"),
     ).where("day is not null and published is not null")
-    facts = dated.groupBy("CAMIS", "day", "known").agg(F.max("score").alias("score"), F.max("place").alias("place"), F.collect_set("code").alias("codes"))
+    facts = dated.groupBy("CAMIS", "day", "score", "place").agg(F.min("known").alias("known"))
 
     is_new = F.row_number().over(Window.partitionBy("CAMIS", "day").orderBy("known")) == 1
     seen = facts.select(
@@ -51,8 +52,8 @@ def with_history(asked: DataFrame, raw: DataFrame, labels: list[str] = GRADED_LA
     )
 
     # A citation counts from the day it is known until it is too old. Where citations of one
-    # code overlap, each adds only the days that the earlier ones leave open.
-    cited = facts.select("CAMIS", "known", (F.col("day") + recent_days).alias("until"), F.explode("codes").alias("code"))
+    # code overlap, each adds only the days that the earlier ones leave open: a repeated one adds none.
+    cited = dated.where("code is not null").select("CAMIS", "known", (F.col("day") + recent_days).alias("until"), "code")
     earlier = Window.partitionBy("CAMIS", "code").orderBy("known", "until").rowsBetween(Window.unboundedPreceding, -1)
     counted = cited.withColumn("since", F.greatest("known", F.max("until").over(earlier) + 1)).where("since <= until")
     change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("codes"))

@@ -53,6 +53,41 @@ def test_history_counts_only_what_was_known(spark):
     }
 
 
+def test_history_equals_a_look_back_from_each_date(spark, capsys):
+    chance = random.Random(5)
+    start = day("2018-01-01")
+    rows = []
+    for _ in range(600):
+        at = start + dt.timedelta(days=60 * chance.randrange(14) + chance.randrange(2))
+        published = at + dt.timedelta(days=chance.choice([-3, 0, 1, 40, 200]), hours=5)
+        rows.append(row(
+            chance.randrange(12), at, chance.choice(["02A", "04L", "06C", None]), chance.choice(["Y", "Y", "N", None]),
+            chance.choice([None, 3, 9, 20]), chance.choice(["A", "B", "C", "Z", None]), published=published,
+        ))
+    rows += rows[:100] + [(3, None, start, "02A", "Y", 5, "A", 40.0, -74.0), (3, "02/30/2018", start, "02A", "Y", 5, "A", 40.0, -74.0)]
+    dated = [(r[0], dt.datetime.strptime(r[1], "%m/%d/%Y"), *r[2:7]) for r in rows[:600]]
+    expected = {}
+    for camis, at in {r[:2] for r in dated if r[6] in ("A", "B", "C")}:
+        known = [r for r in dated if r[0] == camis and r[1] < at and r[2] < at]
+        graded = [r for r in known if r[6] in ("A", "B", "C")]
+        last = max((r[1] for r in known), default=None)
+        expected[camis, at.date()] = (
+            max(r[6] for r in dated if r[:2] == (camis, at) and r[6] in ("A", "B", "C")),
+            len({r[1] for r in known}),
+            (at - last).days if known else None,
+            max((r[5] for r in known if r[1] == last and r[5] is not None), default=None),
+            max(r[6] for r in graded if r[1] == max(g[1] for g in graded)) if graded else None,
+            len({r[3] for r in known if r[3] and r[4] == "Y" and (at - r[1]).days <= 365}),
+        )
+    raw = spark.createDataFrame(rows, RAW)
+    found = history.with_history(history.graded_dates(raw), raw)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == expected
+    # Citations are shuffled once before they become changes over time.
+    history.with_history(history.graded_dates(raw), raw).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 5 and "collect_set" not in plan
+
+
 def test_nearby_across_the_date_line_and_at_a_pole(spark):
     step = 400 / 111_194.9
     first, later = day("2019-01-01"), day("2019-02-01")
