@@ -34,7 +34,7 @@ def nearby_citations(raw: DataFrame, metres: float = 500.0, days: int = 90) -> D
     cases = cases.repartition(*case).distinct().withColumn("places", F.count("*").over(Window.partitionBy(*case)))
     lat, lon = F.radians("latitude"), F.radians("longitude")
     cases = cases.select(
-        *case, (F.col("places") > 1).alias("moved"), (F.cos(lat) * F.cos(lon) * EARTH_RADIUS).alias("x"),
+        *case, (F.col("places") > 1).alias("moved"), "latitude", "longitude", (F.cos(lat) * F.cos(lon) * EARTH_RADIUS).alias("x"),
         (F.cos(lat) * F.sin(lon) * EARTH_RADIUS).alias("y"), (F.sin(lat) * EARTH_RADIUS).alias("z"),
     )
 
@@ -47,9 +47,14 @@ def nearby_citations(raw: DataFrame, metres: float = 500.0, days: int = 90) -> D
     dealt = cases.withColumn("period", touched(F.col("day"), F.col("day") + days, 8 * days))
     own = F.col("period") == cell(F.col("day"), 8 * days)
     for c in "xyz":
-        dealt = dealt.withColumn(f"cell_{c}", touched(F.col(c) - metres, F.col(c) + metres, 16 * metres))
+        # Others lie on the surface too, so they are nearer along an axis that points out of it.
+        # The last term is how far the surface bends away.
+        flat = F.sqrt(F.greatest(1 - F.pow(F.col(c) / EARTH_RADIUS, F.lit(2)), F.lit(0.0)))
+        reach = metres * flat + metres**2 / (2 * EARTH_RADIUS)
+        dealt = dealt.withColumn(f"cell_{c}", touched(F.col(c) - reach, F.col(c) + reach, 16 * metres))
         own = own & (F.col(f"cell_{c}") == cell(F.col(c), 16 * metres))
-    dealt = dealt.withColumn("own", own)
+    # Two coordinates say as much as three, and each row is sent several times.
+    dealt = dealt.withColumn("own", own).drop("x", "y", "z")
 
     found = dealt.groupBy("VIOLATION_CODE", "period", "cell_x", "cell_y", "cell_z").applyInArrow(
         lambda block: count_earlier(block, metres, days),
@@ -71,7 +76,9 @@ def count_earlier(block: pa.Table, metres: float, days: int) -> pa.Table:
     two points grows with the one along the surface, so it decides exactly.
     """
     camis, day, own, moved = (block[c].to_numpy() for c in ("CAMIS", "day", "own", "moved"))
-    points, day = np.stack([block[c].to_numpy() for c in "xyz"]), day.astype(np.int64)
+    lat, lon = (np.radians(block[c].to_numpy()) for c in ("latitude", "longitude"))
+    points = EARTH_RADIUS * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    day = day.astype(np.int64)
     straight = 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2))
 
     # Cubes as wide as a ball of the distance: it touches its first one and the next in each

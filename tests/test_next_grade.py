@@ -101,6 +101,32 @@ def test_nearby_across_the_date_line_and_at_a_pole(spark):
     assert found == {2: (1, "2019-01-01"), 4: (1, "2019-01-01"), 10: (1, "2019-02-01"), 11: (1, "2019-04-01")}
 
 
+def test_nearby_finds_all_within_reach_anywhere_on_the_globe(spark, capsys):
+    chance = random.Random(11)
+    first, later = day("2019-01-01"), day("2019-02-01")
+    places = [(0.001, 0.001), (0.001, 90.0), (0.001, 179.999), (-0.001, -90.0), (89.999, 5.0), (-89.999, 5.0)] * 20
+    places += [(math.degrees(math.asin(chance.uniform(-1, 1))), chance.uniform(-180, 180)) for _ in range(600)]
+    rows, expected = [], set()
+    for k, place in enumerate(places):
+        metres = chance.choice([499.9, 500.1])
+        lat, lon = map(math.radians, place)
+        turn, far = chance.uniform(0, 2 * math.pi), metres / nearby.EARTH_RADIUS
+        other = math.asin(math.sin(lat) * math.cos(far) + math.cos(lat) * math.sin(far) * math.cos(turn))
+        east = math.atan2(math.sin(turn) * math.sin(far) * math.cos(lat), math.cos(far) - math.sin(lat) * math.sin(other))
+        there = (math.degrees(other), (math.degrees(lon + east) + 180) % 360 - 180)
+        rows += [row(2 * k, first, f"c{k}", place=place), row(2 * k + 1, later, f"c{k}", place=there)]
+        if metres < 500:
+            expected.add(2 * k + 1)
+    rows += [row(9001, first, "c0", place=(None, 0.001)), row(9002, later, None, place=places[0]), row(9003, first, "c0", place=(0.0, 0.001))]
+    found = nearby.nearby_citations(spark.createDataFrame(rows, RAW))
+    assert {r["CAMIS"] for r in found.collect()} == expected
+    assert {r["NEARBY_ESTABLISHMENTS"] for r in found.collect()} == {1}
+    # Citations are sent to their blocks with the two coordinates they came with.
+    found.explain()
+    sent = next(line for line in capsys.readouterr().out.splitlines() if "FlatMapGroupsInArrow" in line)
+    assert "latitude#" in sent and " x#" not in sent
+
+
 def test_nearby_equals_all_pairs_and_makes_no_rows_of_them(spark, capsys):
     chance = random.Random(8)
     rows = []
